@@ -342,3 +342,44 @@ def export_anomalies_csv(spark, root):
     return a.select("id", tp.offset_text("timestamp").alias("timestamp"), "sensor", "value", "z_score").orderBy("id")
 
 
+
+
+# ---------------------------------------------------------------- CSV import
+
+
+def _lines(spark, root):
+    return read_table(ensure_utc(spark), root, "import_lines")
+
+
+def import_rejects(spark, root):
+    from fleetpulse.sources import csv_import
+
+    return csv_import.import_rejects(_lines(spark, root))
+
+
+def import_readings_csv(spark, root):
+    """The rows an import of every backup line would append, with their ids."""
+    from fleetpulse.sources import csv_import
+
+    max_id = int(_raw(spark, root).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
+    return csv_import.import_readings(_lines(spark, root), max_id)
+
+
+def replace_readings(spark, root):
+    """The raw table a reload from the backups would leave (device unknown)."""
+    from fleetpulse.functions.rules import METRICS
+
+    imported = import_readings_csv(spark, root)
+    return imported.select(
+        "id", F.lit(None).cast("long").alias("device_id"), "timestamp", *METRICS, "compressor_status"
+    )
+
+
+# ---------------------------------------------------------------- detection run
+
+
+def detect_and_log_anomalies(spark, root):
+    """The findings one detector run at the fixed run time would log."""
+    from fleetpulse.plans.pipeline import RUN_TIME, new_findings
+
+    return new_findings(_processed(spark, root), _anomalies(spark, root), RUN_TIME)
