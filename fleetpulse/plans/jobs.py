@@ -383,3 +383,39 @@ def detect_and_log_anomalies(spark, root):
     from fleetpulse.plans.pipeline import RUN_TIME, new_findings
 
     return new_findings(_processed(spark, root), _anomalies(spark, root), RUN_TIME)
+
+
+# ---------------------------------------------------------------- reports written to files
+
+
+def export_summary_reports(spark, root):
+    """Write the nine export reports below the checkpoint root and list them.
+
+    Returns one row per report: its name, the folder written and the rows
+    read back from the CSV files.
+    """
+    from fleetpulse.plans.pipeline import export_reports
+    from fleetpulse.session import scratch_path
+
+    out = scratch_path(spark, "reports")
+    written = export_reports(spark, root, out)
+    rows = [(name, f"{out}/{name}.csv", n) for name, n in sorted(written.items())]
+    return spark.createDataFrame(rows, "report string, path string, rows long")
+
+
+def create_tables(spark, root):
+    """Create empty raw, processed and anomaly tables in a fresh folder.
+
+    Returns one row per table: whether it was created, its column count and
+    whether its schema reads the tables under ``root`` (their row counts).
+    """
+    from fleetpulse.session import scratch_path
+    from fleetpulse.sources.tables import OWNED_TABLES, SCHEMAS, create_tables as create
+
+    target = scratch_path(spark, "tables")
+    created = create(ensure_utc(spark), target)
+    rows = []
+    for name in OWNED_TABLES:
+        given = read_table(spark, root, name).count()
+        rows.append((name, created[name], len(SCHEMAS[name].fields), read_table(spark, target, name).count(), given))
+    return spark.createDataFrame(rows, "table string, created boolean, columns int, rows long, given_rows long")

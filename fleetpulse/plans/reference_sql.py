@@ -479,6 +479,19 @@ SELECT id, device_id, pressure,
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 1) AS INTEGER) AS expected_status
 FROM s"""
 
+# ---------------------------------------------------------------- streams
+
+STREAM_ALERTS = "\nUNION ALL\n".join(
+    f"SELECT id, device_id, timestamp, '{m}' AS sensor, {_nn(m)} AS value, '{msg}' AS message "
+    f"FROM sensor_logs WHERE {_nn(m)} {cmp}"
+    for m, (cmp, msg) in _ALERT.items()
+)
+
+STREAM_ROLLUPS = _PROCESSED + """
+SELECT device_id, strftime(e, '%Y-%m-%d %H:00:00') AS hour_block, count(*) AS readings, """ + ", ".join(
+    f"avg({_nn(m)}) AS {m}" for m in _METRICS
+) + " FROM p GROUP BY ALL"
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "avg_pressure_by_hour_of_day": AVG_PRESSURE_BY_HOUR_OF_DAY,
@@ -546,4 +559,11 @@ BY_QUERY = {
     "late_readings": LATE_READINGS,
     "duplicate_readings": DUPLICATE_READINGS,
     "hysteresis_state": HYSTERESIS_STATE,
+    "stream_enrich": ENRICH_READINGS,
+    "stream_alerts": STREAM_ALERTS,
+    "stream_rollups": STREAM_ROLLUPS,
+    "stream_live_status": LIVE_STATUS,
+    "stream_anomalies": ROLLING_ANOMALIES,
+    "stream_transitions": STATE_TRANSITIONS,
+    "stream_hysteresis": HYSTERESIS_STATE,
 }
