@@ -220,37 +220,82 @@ def _transition_state_fn(key, pdfs, state):
     if state.exists:
         last_ts, last_id, last_status, _ = state.get
         last_ts = pd.Timestamp(last_ts)
-    else:
-        last_ts, last_id, last_status = None, None, None
-    status = new["compressor_status"].astype("Int64")
-    prev = status.shift(1)
-    if last_id is not None:
-        prev.iloc[0] = last_status if last_status is not None else pd.NA
         behind = (new["timestamp"] < last_ts) | ((new["timestamp"] == last_ts) & (new["id"] < last_id))
     else:
+        last_id, last_status = None, None
         behind = pd.Series(False, index=new.index)
+    status = new["compressor_status"].astype("Int64")
     is01 = status.isin([0, 1]).fillna(False).astype(bool)
-    differs = (prev.isna() | (prev != status)).fillna(True).astype(bool)
-    first_ever = pd.Series(False, index=new.index)
-    if last_id is None and len(new):
-        first_ever.iloc[0] = True
-    hit = is01 & (differs | first_ever)
-    rows = new[hit]
-    tail = new.iloc[-1]
-    if last_id is None or (tail["timestamp"], tail["id"]) > (last_ts, last_id):
-        st_status = None if pd.isna(tail["compressor_status"]) else int(tail["compressor_status"])
-        state.update((tail["timestamp"].to_pydatetime(), int(tail["id"]), st_status, True))
-    if len(rows):
-        yield pd.DataFrame(
-            {
-                "id": rows["id"].astype("int64"),
-                "device_id": key[0],
-                "timestamp": rows["timestamp"],
-                "prev_status": prev[hit].astype("Int64"),
-                "status_change": np.where(status[hit] == 1, "Turned ON", "Turned OFF"),
-                "late": behind[hit].astype(bool),
-            }
+    out = []
+
+    # Rows after the device's last row chain on from the state.
+    on_time = new[~behind]
+    if len(on_time):
+        st = status[~behind]
+        prev = st.shift(1)
+        first = pd.Series(False, index=on_time.index)
+        if last_id is None:
+            first.iloc[0] = True
+        else:
+            prev.iloc[0] = last_status if last_status is not None else pd.NA
+        differs = (prev.isna() | (prev != st)).fillna(True).astype(bool)
+        hit = is01[~behind] & (differs | first)
+        rows = on_time[hit]
+        out.append(
+            pd.DataFrame(
+                {
+                    "id": rows["id"].astype("int64"),
+                    "device_id": key[0],
+                    "timestamp": rows["timestamp"],
+                    "prev_status": prev[hit].astype("Int64"),
+                    "status_change": np.where(st[hit] == 1, "Turned ON", "Turned OFF"),
+                    "late": False,
+                }
+            )
         )
+        tail = on_time.iloc[-1]
+        tail_status = None if pd.isna(tail["compressor_status"]) else int(tail["compressor_status"])
+        state.update((tail["timestamp"].to_pydatetime(), int(tail["id"]), tail_status, True))
+
+    # Rows behind it are reported as late, for a batch repair from their time on.
+    late = new[behind & is01]
+    if len(late):
+        out.append(
+            pd.DataFrame(
+                {
+                    "id": late["id"].astype("int64"),
+                    "device_id": key[0],
+                    "timestamp": late["timestamp"],
+                    "prev_status": pd.array([pd.NA] * len(late), dtype="Int64"),
+                    "status_change": np.where(status[behind & is01] == 1, "Turned ON", "Turned OFF"),
+                    "late": True,
+                }
+            )
+        )
+    if out:
+        yield pd.concat(out, ignore_index=True)
+
+
+def repair_transitions(stream_rows: DataFrame, processed: DataFrame, keys: Sequence[str] = ("device_id",)) -> DataFrame:
+    """Streamed transitions with late arrivals repaired by a batch recompute.
+
+    For each device with a late row, transitions from the earliest late time
+    on are recomputed over the device's whole history; everything before it
+    is kept as streamed.  Devices without late rows are untouched.
+    """
+    from fleetpulse.operators.states import state_transitions
+
+    keys = list(keys)
+    since = stream_rows.where("late").groupBy(*keys).agg(F.min("timestamp").alias("_from"))
+    kept = (
+        stream_rows.where(~F.col("late"))
+        .join(since, keys, "left")
+        .where(F.col("_from").isNull() | (F.col("timestamp") < F.col("_from")))
+        .drop("_from", "late")
+    )
+    affected = processed.join(since.select(*keys), keys, "left_semi")
+    redo = state_transitions(affected, keys).join(since, keys).where(F.col("timestamp") >= F.col("_from")).drop("_from")
+    return kept.unionByName(redo.select(*kept.columns))
 
 
 def start_transitions(processed_stream: DataFrame, sink: str, checkpoint: str, trigger=None) -> StreamingQuery:
