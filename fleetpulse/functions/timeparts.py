@@ -34,33 +34,28 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around timestamp text.
+WHITE_SPACE = " \t\n\r\f"
+
+
 def strip_space(c) -> Column:
-    """Remove surrounding white space of any kind."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove surrounding white space."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_timestamp(c) -> Column:
     """Text to a UTC instant, null unless the text is a full ISO-8601 timestamp.
 
-    Each row is parsed on its own.  The text is normalised to one layout with
-    an explicit offset (none means UTC), so a time alone or a year alone never
-    picks up today's or January's date, and an impossible date or time is null.
+    Each row is parsed on its own.  The regular expression decides the
+    layout (so a time alone or a year alone never picks up today's or
+    January's date); the parser then rejects impossible dates and times.
+    Text without an offset gets 'Z', so the result never depends on the
+    session time zone.
     """
     t = strip_space(c)
-    date = F.regexp_extract(t, ISO_TIMESTAMP_REGEX, 1)
-    clock = F.regexp_extract(t, ISO_TIMESTAMP_REGEX, 2)
-    frac = F.rpad(
-        F.coalesce(F.nullif(F.regexp_extract(t, ISO_TIMESTAMP_REGEX, 3), F.lit("")), F.lit(".")),
-        7,
-        "0",
-    )
-    off = F.regexp_extract(t, ISO_TIMESTAMP_REGEX, 4)
-    off = F.when((off == "") | (off == "Z"), F.lit("+00:00")).otherwise(off)
-    normalised = F.concat(date, F.lit(" "), clock, frac, off)
-    return F.when(
-        t.rlike(ISO_TIMESTAMP_REGEX),
-        F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")),
-    )
+    has_offset = (F.substring(t, -1, 1) == "Z") | F.substring(t, -6, 1).isin("+", "-")
+    text = F.translate(F.when(has_offset, t).otherwise(F.concat(t, F.lit("Z"))), "T", " ")
+    return F.when(t.rlike(ISO_TIMESTAMP_REGEX), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX")))
 
 
 def parse_timestamp_strict(c) -> Column:

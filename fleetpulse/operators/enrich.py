@@ -40,9 +40,16 @@ def parse_timestamps(raw: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def with_parsed_time(raw: DataFrame, out: str = "ts") -> DataFrame:
-    """Add the parsed instant as ``out`` and keep only rows where it is valid."""
-    return raw.withColumn(out, parse_timestamp("timestamp")).where(F.col(out).isNotNull())
+def with_parsed_time(raw: DataFrame, out: str = "ts", source: str = "timestamp") -> DataFrame:
+    """Add the parsed instant as ``out`` and keep only rows where it is valid.
+
+    The parse is produced by a one-element ``explode``: a filter on a
+    generated column stays above the generator, so the text is parsed once
+    per row instead of once in the filter and again in the projection.
+    """
+    cols = [c for c in raw.columns if c != out]
+    parsed = raw.select(*cols, F.explode(F.array(parse_timestamp(source))).alias(out))
+    return parsed.where(F.col(out).isNotNull())
 
 
 def clean_metrics(df: DataFrame) -> DataFrame:
@@ -66,8 +73,7 @@ def enrich_readings(raw: DataFrame) -> DataFrame:
     date, the pressure class and the flow flag.  Late and repeated readings
     stay.
     """
-    d = clean_metrics(raw.withColumn("timestamp", parse_timestamp("timestamp")))
-    d = d.where(F.col("timestamp").isNotNull())
+    d = clean_metrics(with_parsed_time(raw, out="_ts").drop("timestamp").withColumnRenamed("_ts", "timestamp"))
     d = d.withColumns(
         {
             "pressure_status": rules.classify_pressure("pressure"),

@@ -25,7 +25,7 @@ from fleetpulse.operators import (
     timefeatures,
 )
 from fleetpulse.session import ensure_utc
-from fleetpulse.sources.tables import read_table, read_table_or_empty
+from fleetpulse.sources.tables import read_table, read_table_or_empty, spread
 
 DASHBOARD_AS_OF = dt.datetime(2025, 10, 31, 0, 0, 0)
 
@@ -34,6 +34,11 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(ensure_utc(spark), root, "sensor_logs")
 
 
+def _raw_text(spark: SparkSession, root: str, columns=None) -> DataFrame:
+    """The raw table for jobs that parse its time text: spread over the cores."""
+    return spread(read_table(ensure_utc(spark), root, "sensor_logs", columns))
+
+
 def _processed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(ensure_utc(spark), root, "processed_logs")
 
@@ -46,11 +51,11 @@ def _anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_timestamps(spark, root):
-    return enrich.parse_timestamps(_raw(spark, root))
+    return enrich.parse_timestamps(_raw_text(spark, root))
 
 
 def enrich_readings(spark, root):
-    return enrich.enrich_readings(_raw(spark, root))
+    return enrich.enrich_readings(_raw_text(spark, root))
 
 
 def clamp_readings(spark, root):
@@ -85,31 +90,31 @@ def time_features(spark, root):
 
 
 def avg_pressure_by_hour_of_day(spark, root):
-    return rollups.avg_pressure_by_hour_of_day(_raw(spark, root))
+    return rollups.avg_pressure_by_hour_of_day(_raw_text(spark, root))
 
 
 def avg_flow_rate_by_hour_of_day(spark, root):
-    return rollups.avg_flow_rate_by_hour_of_day(_raw(spark, root))
+    return rollups.avg_flow_rate_by_hour_of_day(_raw_text(spark, root))
 
 
 def avg_pressure_by_minute_utc(spark, root):
-    return rollups.avg_pressure_by_minute_utc(_raw(spark, root))
+    return rollups.avg_pressure_by_minute_utc(_raw_text(spark, root))
 
 
 def avg_humidity_by_day_utc(spark, root):
-    return rollups.avg_humidity_by_day_utc(_raw(spark, root))
+    return rollups.avg_humidity_by_day_utc(_raw_text(spark, root))
 
 
 def max_temperature_by_day_utc(spark, root):
-    return rollups.max_temperature_by_day_utc(_raw(spark, root))
+    return rollups.max_temperature_by_day_utc(_raw_text(spark, root))
 
 
 def avg_vibration_by_weekday_padded(spark, root):
-    return rollups.avg_vibration_by_weekday_padded(_raw(spark, root))
+    return rollups.avg_vibration_by_weekday_padded(_raw_text(spark, root))
 
 
 def state_counts_by_day(spark, root):
-    return rollups.state_counts_by_day(_raw(spark, root))
+    return rollups.state_counts_by_day(_raw_text(spark, root))
 
 
 def avg_temperature_by_hour_utc(spark, root):
@@ -304,7 +309,7 @@ def approx_metric_profile(spark, root):
 
 
 def late_readings(spark, root):
-    return quality.late_readings(_raw(spark, root))
+    return quality.late_readings(_raw_text(spark, root))
 
 
 def duplicate_readings(spark, root):
@@ -348,7 +353,7 @@ def export_anomalies_csv(spark, root):
 
 
 def _lines(spark, root):
-    return read_table(ensure_utc(spark), root, "import_lines")
+    return spread(read_table(ensure_utc(spark), root, "import_lines"))
 
 
 def import_rejects(spark, root):

@@ -88,6 +88,18 @@ def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataF
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row work (text parsing) at least one task per core.
+
+    A table stored in a few large row groups scans in a few tasks; when the
+    scan has fewer partitions than the default parallelism, rows are spread
+    round-robin first.  A large table already has more splits than cores,
+    and then this is a no-op: nothing is shuffled.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
