@@ -15,18 +15,28 @@ Two snapshot modes:
 
 ``rolling_zscores`` is the backfill form: every reading against the 100
 readings up to and including it, computed in bounded blocks with a halo of
-the 99 preceding rows so a hot device is spread over many tasks.
+the 99 preceding rows so a hot device is spread over many tasks; the
+per-block arithmetic is vectorised numpy in a pandas task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.rules import METRICS, ZSCORE_LIMITS, nan_to_null
-from fleetpulse.operators.ordering import ID_BLOCK_WIDTH, dense_position, id_block, top_n, trailing_rows_window
+from fleetpulse.functions.stats import zscores
+from fleetpulse.operators.ordering import (
+    ID_BLOCK_WIDTH,
+    POSITION_BLOCK_ROWS,
+    dense_position,
+    id_block,
+    top_n,
+)
 from fleetpulse.operators.rollups import DEVICE
 
 WINDOW = 100
@@ -125,23 +135,50 @@ def rolling_zscores(
     window: int = WINDOW,
     keys: Sequence[str] = DEVICE,
     id_block_width: int = ID_BLOCK_WIDTH,
-    block_rows: int = 1 << 18,
+    block_rows: int = POSITION_BLOCK_ROWS,
     keep_values: bool = False,
 ) -> DataFrame:
-    """z of every reading's metrics against the ``window`` rows up to it, by id."""
+    """z of every reading's metrics against the ``window`` rows up to it, by id.
+
+    Spark numbers each series densely by id, cuts the numbers into blocks of
+    ``block_rows`` and copies the last ``window - 1`` rows of every block into
+    the next; a pandas task then computes the trailing statistics of one
+    block with vectorised numpy.  A series of any size is spread over many
+    tasks and each task holds at most ``block_rows + window - 1`` rows.
+    """
+    if block_rows < window:
+        raise ValueError("block_rows must be at least the window length")
     keys = list(keys)
     base = processed.select(*keys, "id", *[nan_to_null(m).alias(m) for m in METRICS])
     d = dense_position(base, keys, "id", id_block("id", id_block_width), out="_pos")
-    aggs = {}
-    for m in METRICS:
-        aggs[f"_n_{m}"] = F.count(m)
-        aggs[f"_mean_{m}"] = F.avg(m)
-        aggs[f"_std_{m}"] = F.stddev_samp(m)
-    d = trailing_rows_window(d, keys, "_pos", window, aggs, block_rows)
-    z = {f"z_{m}": zscore(F.col(m), F.col(f"_mean_{m}"), F.col(f"_std_{m}"), F.col(f"_n_{m}")) for m in METRICS}
-    out = d.withColumns(z)
-    cols = ["id", *keys, *z.keys()] + (list(METRICS) if keep_values else [])
-    return out.select(*cols)
+    pos0 = F.col("_pos") - 1
+    home = F.floor(pos0 / F.lit(block_rows)).cast("long")
+    halo = (pos0 % F.lit(block_rows)) >= F.lit(block_rows - (window - 1))
+    d = d.withColumn("_home", home).withColumn(
+        "_blk", F.explode(F.when(halo, F.array(home, home + 1)).otherwise(F.array(home)))
+    )
+    key_types = {f.name: f.dataType.simpleString() for f in d.schema.fields if f.name in keys}
+    out_fields = [f"id long", *[f"{k} {key_types[k]}" for k in keys], *[f"z_{m} double" for m in METRICS]]
+    if keep_values:
+        out_fields += [f"{m} double" for m in METRICS]
+    schema = ", ".join(out_fields)
+
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_pos", kind="stable")
+        own = (pdf["_home"] == pdf["_blk"]).to_numpy()
+        out = pd.DataFrame({"id": pdf["id"].to_numpy()[own]})
+        for k in keys:
+            out[k] = pdf[k].to_numpy()[own]
+        for m in METRICS:
+            x = pdf[m].to_numpy(dtype="float64", na_value=np.nan)
+            out[f"z_{m}"] = zscores(x, window)[own]
+        if keep_values:
+            for m in METRICS:
+                out[m] = pdf[m].to_numpy(dtype="float64", na_value=np.nan)[own]
+        return out
+
+    cols = ["id", *keys, "_pos", "_home", "_blk", *METRICS]
+    return d.select(*cols).groupBy(*keys, "_blk").applyInPandas(score, schema)
 
 
 def rolling_anomalies(

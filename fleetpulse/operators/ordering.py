@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 # rows than this) and seconds of event time.
 ID_BLOCK_WIDTH = 1 << 20
 TIME_BLOCK_SECONDS = 3600
+# Rows per block of a trailing-rows window; the window's preceding rows are
+# copied into the next block, so the copy overhead is (window - 1) / this.
+POSITION_BLOCK_ROWS = 1 << 14
 
 _BLK = "_blk"
 _SENT = "_sentinel"
@@ -152,7 +155,7 @@ def trailing_rows_window(
     position: str,
     rows: int,
     aggregates: dict[str, Column],
-    block_rows: int = 1 << 18,
+    block_rows: int = POSITION_BLOCK_ROWS,
 ) -> DataFrame:
     """Aggregates over each row's trailing ``rows`` rows (itself included).
 

@@ -9,7 +9,6 @@ written twice.
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -22,6 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from fleetpulse.functions import rules
 from fleetpulse.functions import timeparts as tp
 from fleetpulse.functions.rules import METRICS, ZSCORE_LIMITS
+from fleetpulse.functions.stats import zscores
 from fleetpulse.operators import alerts, enrich
 from fleetpulse.operators.dashboard import live_status
 
@@ -124,24 +124,6 @@ ROLLING_OUT = "id long, device_id long, sensor string, value double, z_score dou
 ROLLING_STATE = "ids array<long>, " + ", ".join(f"{m} array<double>" for m in METRICS)
 
 
-def _trailing_stats(x: np.ndarray, window: int):
-    """Count, mean and sample std of the non-NaN values among each row's trailing ``window`` rows.
-
-    A window whose values are all equal has std exactly 0, as the batch
-    operator's aggregate gives, rather than a rounding residue.
-    """
-    padded = np.concatenate([np.full(window - 1, np.nan), x])
-    frames = np.lib.stride_tricks.sliding_window_view(padded, window)
-    with np.errstate(divide="ignore", invalid="ignore"), warnings.catch_warnings():
-        warnings.simplefilter("ignore", RuntimeWarning)
-        n = np.sum(~np.isnan(frames), axis=1)
-        mean = np.nanmean(frames, axis=1)
-        std = np.nanstd(frames, axis=1, ddof=1)
-        constant = np.nanmax(frames, axis=1) == np.nanmin(frames, axis=1)
-    std = np.where(constant & (n >= 2), 0.0, std)
-    return n, mean, std
-
-
 def _rolling_state_fn(window: int, limits: dict[str, float]):
     def fn(key, pdfs, state):
         new = pd.concat(list(pdfs), ignore_index=True)
@@ -160,10 +142,8 @@ def _rolling_state_fn(window: int, limits: dict[str, float]):
         is_new = both["_new"].to_numpy(dtype=bool)
         for m in METRICS:
             x = both[m].to_numpy(dtype="float64", na_value=np.nan)
-            n, mean, std = _trailing_stats(x, window)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                z = (x - mean) / std
-            valid = (n >= 2) & (std != 0) & ~np.isnan(x) & ~np.isnan(z)
+            z = zscores(x, window)
+            valid = ~np.isnan(z)
             hit = is_new & valid & (np.abs(np.where(valid, z, 0.0)) > limits[m])
             if hit.any():
                 out.append(

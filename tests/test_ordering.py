@@ -79,3 +79,17 @@ def test_top_n_by_id(spark, rows, n, width):
     want = rows.withColumn("rank", F.row_number().over(Window.partitionBy("k").orderBy(F.desc("id"))).cast("int"))
     want = want.where(F.col("rank") <= n)
     assert_same_rows(got.select("id", "rank").collect(), want.select("id", "rank").collect())
+
+
+@pytest.mark.parametrize("block_rows,width", [(100, 1000), (137, 1 << 20)])
+def test_rolling_zscores_blocks(spark, data_dir, block_rows, width):
+    import os
+
+    from fleetpulse.operators import detector
+    from fleetpulse.sources.tables import read_table
+
+    p = read_table(spark, os.path.join(data_dir, "odd"), "processed_logs")
+    got = detector.rolling_zscores(p, block_rows=block_rows, id_block_width=width)
+    want = detector.rolling_zscores(p)
+    cols = got.columns
+    assert_same_rows(got.collect(), want.select(*cols).collect(), cols, {c: 1e-9 for c in cols})
