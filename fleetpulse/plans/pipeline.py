@@ -24,6 +24,7 @@ RUN_TIME = dt.datetime(2025, 12, 1, 0, 0, 0)
 
 __all__ = [
     "create_tables",
+    "append_readings",
     "enrich_new",
     "import_backups",
     "replace_from_backups",
@@ -61,6 +62,29 @@ def _max_id(df: DataFrame) -> int:
     return int(df.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
 
 
+def append_readings(
+    spark: SparkSession, root: str, readings: DataFrame, order_by=("timestamp",), block=None
+) -> int:
+    """Append readings to the raw table, numbering them after its highest id.
+
+    Ids follow ``order_by`` (ties keep no particular order unless the columns
+    make them unique).  ``block`` is a column monotone in that order that
+    bounds the rows numbered in one task; by default the first order column.
+    Returns the rows appended.
+    """
+    ensure_utc(spark)
+    create_tables(spark, root)
+    start = _max_id(read_table(spark, root, "sensor_logs", ["id"]))
+    order = list(order_by)
+    blk = block if block is not None else F.col(order[0])
+    numbered = dense_position(readings.drop("id") if "id" in readings.columns else readings, [], order, blk, out="_rank")
+    numbered = numbered.withColumn("id", (F.lit(start) + F.col("_rank")).cast("long"))
+    for c in ("device_id", "timestamp", *METRICS, "compressor_status"):
+        if c not in numbered.columns:
+            numbered = numbered.withColumn(c, F.lit(None))
+    return sinks.append_table(numbered, root, "sensor_logs")
+
+
 def import_backups(spark: SparkSession, root: str, lines: DataFrame) -> dict[str, int]:
     """Load accepted backup lines into the raw table; quarantine the rest.
 

@@ -202,3 +202,17 @@ def test_incremental_pass(spark, root, tmp_path):
     assert len(result["reports"]) == 9
     again = pipeline.run_incremental_pass(spark, root, str(tmp_path / "out"))
     assert again["enriched"] == 0 and again["logged"] == 0
+
+
+def test_append_readings_numbers_after_max(spark, tmp_path):
+    root = str(tmp_path / "t")
+    # made-up readings
+    first = spark.createDataFrame(
+        [(1, "2025-10-30T00:00:02Z", 100.0), (1, "2025-10-30T00:00:01Z", 101.0)],
+        "device_id long, timestamp string, pressure double",
+    )
+    assert pipeline.append_readings(spark, root, first, ["timestamp"]) == 2
+    second = spark.createDataFrame([(2, "2025-10-30T00:00:00Z", 99.0)], "device_id long, timestamp string, pressure double")
+    assert pipeline.append_readings(spark, root, second, ["timestamp"]) == 1
+    got = [(r.id, r.timestamp) for r in read_table(spark, root, "sensor_logs").orderBy("id").collect()]
+    assert got == [(1, "2025-10-30T00:00:01Z"), (2, "2025-10-30T00:00:02Z"), (3, "2025-10-30T00:00:00Z")]
