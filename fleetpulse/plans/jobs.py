@@ -424,3 +424,18 @@ def create_tables(spark, root):
         given = read_table(spark, root, name).count()
         rows.append((name, created[name], len(SCHEMAS[name].fields), read_table(spark, target, name).count(), given))
     return spark.createDataFrame(rows, "table string, created boolean, columns int, rows long, given_rows long")
+
+
+def backup_readings_csv(spark, root):
+    """Back up the raw table to CSV below the checkpoint root and load it back.
+
+    Returns the backup's readings as the import reads them (line order is
+    id order), which equal the raw rows with NaN as NULL.
+    """
+    from fleetpulse.session import scratch_path
+    from fleetpulse.sources import csv_import, sinks
+
+    path = scratch_path(spark, "backup")
+    sinks.backup_readings_csv(_raw(spark, root), path)
+    lines = csv_import.read_text_lines(spark, path)
+    return csv_import.accepted_readings(lines).drop("file_name", "line_no")

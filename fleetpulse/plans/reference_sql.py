@@ -492,6 +492,9 @@ SELECT device_id, strftime(e, '%Y-%m-%d %H:00:00') AS hour_block, count(*) AS re
     f"avg({_nn(m)}) AS {m}" for m in _METRICS
 ) + " FROM p GROUP BY ALL"
 
+BACKUP_READINGS_CSV = f"""
+SELECT timestamp, {_METRICS_NN}, compressor_status FROM sensor_logs"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "avg_pressure_by_hour_of_day": AVG_PRESSURE_BY_HOUR_OF_DAY,
@@ -559,6 +562,7 @@ BY_QUERY = {
     "late_readings": LATE_READINGS,
     "duplicate_readings": DUPLICATE_READINGS,
     "hysteresis_state": HYSTERESIS_STATE,
+    "backup_readings_csv": BACKUP_READINGS_CSV,
     "stream_enrich": ENRICH_READINGS,
     "stream_alerts": STREAM_ALERTS,
     "stream_rollups": STREAM_ROLLUPS,

@@ -216,3 +216,21 @@ def test_append_readings_numbers_after_max(spark, tmp_path):
     assert pipeline.append_readings(spark, root, second, ["timestamp"]) == 1
     got = [(r.id, r.timestamp) for r in read_table(spark, root, "sensor_logs").orderBy("id").collect()]
     assert got == [(1, "2025-10-30T00:00:01Z"), (2, "2025-10-30T00:00:02Z"), (3, "2025-10-30T00:00:00Z")]
+
+
+def test_approx_profile_within_bounds(spark, data_dir):
+    from fleetpulse.operators import quality
+
+    p = read_table(spark, os.path.join(data_dir, "sf0.01"), "processed_logs")
+    exact = {(r.device_id, r.sensor): r for r in quality.metric_profile(p).collect()}
+    approx = {(r.device_id, r.sensor): r for r in quality.approx_metric_profile(p).collect()}
+    assert set(exact) == set(approx)
+    ok = 0
+    for k, e in exact.items():
+        a = approx[k]
+        assert a.non_null == e.non_null
+        for ex, ap in ((e.distinct_values, a.approx_distinct_values), (e.distinct_hours, a.approx_distinct_hours)):
+            if ex < 100:
+                assert abs(ap - ex) <= 1
+            ok += abs(ap - ex) <= 0.05 * max(ex, 1)
+    assert ok >= 0.95 * 2 * len(exact)
