@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import rules
 from fleetpulse.functions import timeparts as tp
 from fleetpulse.functions.rules import METRICS
-from fleetpulse.operators.ordering import top_n, top_n_by_id
+from fleetpulse.operators.ordering import join_null_safe, top_n, top_n_by_id
 from fleetpulse.operators.rollups import DEVICE, rollup
 from fleetpulse.operators.states import state_transitions, transition_matrix
 
@@ -100,22 +100,42 @@ def dashboard_transition_matrix(processed, as_of=DEFAULT_AS_OF, days=14, keys=DE
     return transition_matrix(t, F.to_date(tp.to_zone("timestamp", tp.DASHBOARD_ZONE)), keys)
 
 
-def live_status(processed: DataFrame, keys: Sequence[str] = DEVICE, zone: str = tp.DASHBOARD_ZONE) -> DataFrame:
-    """Each series' highest-id reading with Rome time, metric grades and state label.
+def latest_reading(processed: DataFrame, keys: Sequence[str] = DEVICE) -> DataFrame:
+    """Each series' highest-id row.
 
-    ``max_by`` over a struct is a plain aggregate: partial per map task, so
-    a hot device ships one row per task.
+    A hash aggregate finds the highest id per series (one partial row per
+    map task, however hot the series); a join on (series, id) then fetches
+    the row.  The per-series table is small, so Spark broadcasts it after
+    checking its size and falls back to a shuffle join when it is not.
     """
-    latest = processed.groupBy(*keys).agg(
-        F.max_by(F.struct("id", "timestamp", *METRICS, "compressor_status"), F.col("id")).alias("r")
-    )
-    r = F.col("r")
+    keys = list(keys)
+    top = processed.groupBy(*keys).agg(F.max("id").alias("id"))
+    return join_null_safe(processed, top, [*keys, "id"], "left_semi") if keys else processed.join(top, "id", "left_semi")
+
+
+def latest_reading_aggregate(processed: DataFrame, keys: Sequence[str] = DEVICE) -> DataFrame:
+    """Each series' highest-id row as one aggregate (``max_by`` of a struct).
+
+    The form a streaming aggregation can keep in state; batch jobs use
+    ``latest_reading``, which avoids sorting the whole table.
+    """
+    cols = [c for c in processed.columns if c not in keys]
+    latest = processed.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("id")).alias("r"))
+    return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
+
+
+def live_status(
+    processed: DataFrame, keys: Sequence[str] = DEVICE, zone: str = tp.DASHBOARD_ZONE, streaming: bool = False
+) -> DataFrame:
+    """Each series' highest-id reading with Rome time, metric grades and state label."""
+    pick = latest_reading_aggregate if streaming else latest_reading
+    latest = pick(processed.select(*keys, "id", "timestamp", *METRICS, "compressor_status"), keys)
     return latest.select(
         *keys,
-        r["id"].alias("id"),
-        tp.label(tp.to_zone(r["timestamp"], zone), "second").alias("local_time"),
-        *[rules.severity(m, r[m]).alias(f"{m}_severity") for m in METRICS],
-        rules.state_label(r["compressor_status"]).alias("state"),
+        "id",
+        tp.label(tp.to_zone("timestamp", zone), "second").alias("local_time"),
+        *[rules.severity(m).alias(f"{m}_severity") for m in METRICS],
+        rules.state_label("compressor_status").alias("state"),
     )
 
 

@@ -109,7 +109,7 @@ def start_live_status(
 ) -> StreamingQuery:
     """Each device's highest-id reading, graded, upserted every batch."""
     return (
-        live_status(processed_stream, keys)
+        live_status(processed_stream, keys, streaming=True)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_upsert(sink))
