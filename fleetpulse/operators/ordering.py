@@ -38,6 +38,15 @@ def time_block(col: str = "timestamp", seconds: int = TIME_BLOCK_SECONDS) -> Col
     return F.floor(F.unix_micros(F.col(col)) / F.lit(seconds * 1_000_000)).cast("long")
 
 
+def _order_key(order: Sequence[str]) -> Column:
+    """One orderable column for ``order``: the column itself when there is one.
+
+    A primitive ordering keeps ``max_by`` in a hash aggregate; a struct
+    ordering needs a sort-based one.
+    """
+    return F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
+
+
 def _with_sentinels(df: DataFrame, sentinels: DataFrame) -> DataFrame:
     """Union block sentinels (marked 0) before the real rows (marked 1)."""
     real = df.withColumn(_SENT, F.lit(1))
@@ -62,9 +71,7 @@ def previous_value(
     """
     keys = list(keys)
     d = df.withColumn(_BLK, block)
-    ends = d.groupBy(*keys, _BLK).agg(
-        F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("_last")
-    )
+    ends = d.groupBy(*keys, _BLK).agg(F.max_by(F.col(value), _order_key(order)).alias("_last"))
     wb = Window.partitionBy(*keys).orderBy(_BLK)
     carry = ends.select(
         *keys, _BLK, F.lag("_last").over(wb).alias(value), F.lag(F.lit(True)).over(wb).alias("_has")
@@ -88,9 +95,8 @@ def last_known(
     """Add ``out``: the last non-null ``value`` at or before each row, per key."""
     keys = list(keys)
     d = df.withColumn(_BLK, block)
-    order_struct = F.struct(*[F.col(c) for c in order])
     ends = d.groupBy(*keys, _BLK).agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), order_struct)).alias("_last")
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), _order_key(order))).alias("_last")
     )
     wb = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
     carry = ends.select(*keys, _BLK, F.last("_last", ignorenulls=True).over(wb).alias(value))
