@@ -81,8 +81,8 @@ def _status_ok(v: Column) -> Column:
 def bind_lines(lines: DataFrame) -> DataFrame:
     """Data lines with their file's header fields, their own fields and checks.
 
-    Adds ``header``, ``fields``, one column per reading field and ``reason``
-    (null when the line is accepted).  Header lines and empty lines are gone.
+    Adds one column per reading field (``_f_<name>``) and ``reason`` (null
+    when the line is accepted).  Header lines and empty lines are gone.
     """
     d = lines.withColumn("_text", clean_line(F.col("line")))
     headers = d.where(F.col("line_no") == 1).select(
@@ -108,7 +108,11 @@ def bind_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("fields") != F.size(hdr), "fields")
         .when(~values_ok, "value")
     )
-    return data.withColumn("reason", reason)
+    checked = data.withColumn("reason", reason).drop("header", "fields", "_text")
+    # One-row inline: filters on ``reason`` stay above it, so each line is
+    # split and checked once rather than again for every filter.
+    cols = checked.columns
+    return checked.select(F.inline(F.array(F.struct(*[F.col(c) for c in cols]))))
 
 
 def import_rejects(lines: DataFrame) -> DataFrame:
