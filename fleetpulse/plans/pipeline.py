@@ -191,26 +191,33 @@ def dedupe_log(spark: SparkSession, root: str) -> int:
     return sinks.overwrite_table(spark, deduped, root, "anomalies")
 
 
-def export_reports(spark: SparkSession, root: str, out_dir: str) -> dict[str, int]:
+def export_reports(spark: SparkSession, root: str, out_dir: str, parallel: int = 4) -> dict[str, int]:
     """Overwrite the nine summary CSVs from all processed readings.
 
     The processed table is scanned once into a per-minute aggregate that is
     persisted and feeds eight reports; transitions read the rows once more.
+    The nine writes are small jobs and are submitted ``parallel`` at a time.
     Returns the rows written per report.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     ensure_utc(spark)
     processed = read_table(spark, root, "processed_logs")
     minutes = exports.minute_grain(processed).persist()
-    written = {}
     try:
+        minutes.count()
         reports = exports.reports_from_minutes(minutes)
         reports["compressor_transitions_by_day"] = exports.compressor_transitions_by_day_export(
             processed
         ).withColumnRenamed("status_change", "Status Change")
-        for name, df in reports.items():
+
+        def write(item):
+            name, df = item
             keys = ["device_id", *exports.REPORT_ORDER[name]]
-            sinks.write_csv(df.orderBy(*keys), f"{out_dir.rstrip('/')}/{name}.csv")
-            written[name] = spark.read.option("header", "true").csv(f"{out_dir.rstrip('/')}/{name}.csv").count()
+            return name, sinks.write_csv(df.orderBy(*keys), f"{out_dir.rstrip('/')}/{name}.csv")
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            written = dict(pool.map(write, reports.items()))
     finally:
         minutes.unpersist()
     return written

@@ -69,9 +69,16 @@ def overwrite_table(spark: SparkSession, df: DataFrame, root: str, name: str) ->
     return int(obs.get.get("rows", 0))
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
-    """Write a CSV folder; a sorted ``df`` gives part files in sorted order."""
-    df.write.mode(mode).options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> int:
+    """Write a CSV folder and return the rows written.
+
+    A sorted ``df`` gives part files in sorted order.  The count is observed
+    during the write, without a second pass.
+    """
+    obs = Observation(f"csv_{abs(hash(path))}")
+    d = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    d.write.mode(mode).options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
+    return int(obs.get.get("rows", 0))
 
 
 def backup_readings_csv(raw: DataFrame, path: str) -> int:
