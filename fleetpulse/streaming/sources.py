@@ -7,6 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.sources.tables import SCHEMAS, table_path
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file rather than a folder (one metadata call)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.getFileStatus(hpath).isFile())
+    except Exception:
+        files = spark.read.schema(SCHEMAS["sensor_logs"]).parquet(path).inputFiles()
+        return len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1])
+
+
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Read a table as a stream of new files, at most ``max_files_per_trigger`` per batch.
 
@@ -17,9 +29,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
-    single = len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1])
-    if single:
+    if _is_file(spark, path):
         parent, leaf = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", leaf).parquet(parent)
     return reader.parquet(path)
