@@ -437,5 +437,5 @@ def backup_readings_csv(spark, root):
 
     path = scratch_path(spark, "backup")
     sinks.backup_readings_csv(_raw(spark, root), path)
-    lines = csv_import.read_text_lines(spark, path)
+    lines = csv_import.read_text_lines(spark, path, with_line_id=False)
     return csv_import.accepted_readings(lines).drop("file_name", "line_no")

@@ -150,12 +150,14 @@ def import_readings(lines: DataFrame, max_raw_id: int) -> DataFrame:
     return a.select("id", "file_name", "line_no", "timestamp", *METRICS, "compressor_status")
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, with_line_id: bool = True) -> DataFrame:
     """Read text files as ``(line_id, file_name, line_no, line)`` rows.
 
     Files are split across tasks as usual; a line's number is its rank within
     its split plus the lines of the file's earlier splits, which come from a
-    one-row-per-split count.
+    one-row-per-split count.  ``line_id`` numbers all lines in file and line
+    order; the import does not need it, so ``with_line_id=False`` skips that
+    second numbering and returns ``(file_name, line_no, line)``.
     """
     d = spark.read.text(path).select(
         F.col("value").alias("line"),
@@ -165,6 +167,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     d = dense_position(d, ["file_name"], ["_start", "_seq"], F.col("_start"), out="line_no")
     d = d.withColumn("line_no", F.col("line_no").cast("int"))
+    if not with_line_id:
+        return d.select("file_name", "line_no", "line")
     block = F.struct(F.col("file_name"), F.floor(F.col("line_no") / F.lit(LINE_BLOCK)))
     d = dense_position(d, [], ["file_name", "line_no"], block, out="line_id")
     return d.select("line_id", "file_name", "line_no", "line")
