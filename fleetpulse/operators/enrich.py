@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import rules
 from fleetpulse.functions.timeparts import parse_timestamp, parse_timestamp_strict
 from fleetpulse.functions.rules import METRICS, nan_to_null
+from fleetpulse.operators.ordering import top_n_by_id
 
 PROCESSED_COLUMNS = (
     "id",
@@ -120,9 +121,11 @@ def next_batch(raw: DataFrame, processed: DataFrame, limit: int | None = 50_000)
     """The next enrichment batch: the lowest pending ids with a valid time.
 
     Invalid times are removed before the limit so they can never stall the
-    cursor.  ``limit=None`` takes every pending row (a backfill).
+    cursor.  ``limit=None`` takes every pending row (a backfill).  The limit
+    selects whole id blocks from per-block counts, so no task gathers
+    ``limit`` rows from every input partition.
     """
     pending = with_parsed_time(unprocessed_readings(raw, processed)).drop("ts")
     if limit is None:
         return pending
-    return pending.orderBy("id").limit(limit)
+    return top_n_by_id(pending, [], limit, descending=False).drop("rank")

@@ -198,23 +198,27 @@ def top_n_by_id(
     id_col: str = "id",
     width: int = ID_BLOCK_WIDTH,
     rank_col: str = "rank",
+    descending: bool = True,
 ) -> DataFrame:
-    """Each key's ``n`` rows with the highest ids, ``rank_col`` 1 for the highest.
+    """Each key's ``n`` rows with the highest ids (lowest with ``descending=False``).
 
-    Per-block counts (a partial aggregate) tell which id blocks can hold a
-    key's top ``n``; only rows of those blocks reach the ranking window, and
-    its tasks stay bounded by the block width however large ``n`` or a key is.
+    ``rank_col`` is 1 for the first.  Per-block counts (a partial
+    aggregate) tell which id blocks can hold a key's first ``n``; only rows
+    of those blocks reach the ranking window, and its tasks stay bounded by
+    the block width however large ``n`` or a key is.  With no keys this is
+    a global top-n that never gathers ``n`` rows per input partition.
     """
     keys = list(keys)
     d = df.withColumn(_BLK, id_block(id_col, width))
     counts = d.groupBy(*keys, _BLK).agg(F.count(F.lit(1)).alias("_n"))
-    wb = Window.partitionBy(*keys).orderBy(F.desc(_BLK)).rowsBetween(Window.unboundedPreceding, -1)
-    above = counts.select(*keys, _BLK, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_above"))
-    kept = above.where(F.col("_above") < n)
+    blk_order = F.desc(_BLK) if descending else F.asc(_BLK)
+    wb = Window.partitionBy(*keys).orderBy(blk_order).rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(*keys, _BLK, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_before"))
+    kept = before.where(F.col("_before") < n)
     u = join_null_safe(d, kept, [*keys, _BLK])
-    w = Window.partitionBy(*keys, _BLK).orderBy(F.desc(id_col))
-    u = u.withColumn(rank_col, (F.col("_above") + F.row_number().over(w)).cast("int"))
-    return u.where(F.col(rank_col) <= n).drop(_BLK, "_above")
+    w = Window.partitionBy(*keys, _BLK).orderBy(F.desc(id_col) if descending else F.asc(id_col))
+    u = u.withColumn(rank_col, (F.col("_before") + F.row_number().over(w)).cast("int"))
+    return u.where(F.col(rank_col) <= n).drop(_BLK, "_before")
 
 
 def top_n(

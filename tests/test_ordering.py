@@ -93,3 +93,14 @@ def test_rolling_zscores_blocks(spark, data_dir, block_rows, width):
     want = detector.rolling_zscores(p)
     cols = got.columns
     assert_same_rows(got.collect(), want.select(*cols).collect(), cols, {c: 1e-9 for c in cols})
+
+
+@pytest.mark.parametrize("n", [1, 7, 400, 10000])
+@pytest.mark.parametrize("width", [3, 1 << 20])
+def test_global_lowest_ids(spark, rows, n, width):
+    got = ordering.top_n_by_id(rows, [], n, width=width, descending=False)
+    want = rows.orderBy("id").limit(n)
+    assert sorted(r.id for r in got.collect()) == sorted(r.id for r in want.collect())
+    ranks = sorted((r.rank, r.id) for r in got.collect())
+    assert [r for r, _ in ranks] == list(range(1, len(ranks) + 1))
+    assert [i for _, i in ranks] == sorted(i for _, i in ranks)
