@@ -7,7 +7,6 @@ the tests.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetpulse.functions import rules
 from fleetpulse.functions import timeparts as tp
