@@ -23,6 +23,11 @@ WARNING_LEVELS = {"pressure": 120.0, "temperature": 45.0, "vibration": 7.0, "hum
 # Z-score limits of the anomaly detector: flagged when |z| exceeds the limit.
 ZSCORE_LIMITS = {"pressure": 2.5, "temperature": 1.0, "flow_rate": 2.0, "vibration": 2.0, "humidity": 0.1}
 
+# Readings have one or two decimals, so a z exactly on a limit happens; floating
+# point puts it a few ulps either side.  Within this margin it counts as on
+# the limit, which does not exceed it.
+ZSCORE_TIE = 1e-12
+
 # Pressure classes and the flow flag of enrichment.
 PRESSURE_LOW = 100.0
 PRESSURE_HIGH = 180.0

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.rules import METRICS, ZSCORE_LIMITS, nan_to_null
+from fleetpulse.functions.rules import METRICS, ZSCORE_LIMITS, ZSCORE_TIE, nan_to_null
 from fleetpulse.functions.stats import zscores
 from fleetpulse.operators.ordering import (
     ID_BLOCK_WIDTH,
@@ -44,9 +44,10 @@ LOOKBACK = 300
 
 
 def _limit_of(sensor: Column, limits: dict[str, float]) -> Column:
+    """The metric's limit plus the tie margin: |z| must be above this to flag."""
     pairs = []
     for k, v in limits.items():
-        pairs += [F.lit(k), F.lit(float(v))]
+        pairs += [F.lit(k), F.lit(float(v) + ZSCORE_TIE)]
     return F.create_map(*pairs)[sensor]
 
 

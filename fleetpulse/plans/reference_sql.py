@@ -100,7 +100,7 @@ FROM s LEFT JOIN g ON s.device_id IS NOT DISTINCT FROM g.device_id AND s.weekday
 
 STATE_COUNTS_BY_DAY = _ANALYZER + """
 SELECT device_id, CAST(ts AS DATE) AS day,
-       count_if(compressor_status = 0) AS off_samples, count_if(compressor_status = 1) AS on_samples
+       count(*) FILTER (WHERE compressor_status = 0) AS off_samples, count(*) FILTER (WHERE compressor_status = 1) AS on_samples
 FROM a GROUP BY ALL"""
 
 # ---------------------------------------------------------------- checks (processed, UTC)
@@ -279,7 +279,7 @@ SELECT device_id, dayname(r) AS weekday, avg(vibration) AS vibration FROM d GROU
 
 DASHBOARD_TRANSITION_MATRIX = _DASHBOARD + _TRANSITIONS.format(src="d") + """
 SELECT device_id, CAST(r AS DATE) AS day,
-       count_if(compressor_status = 0) AS turned_off, count_if(compressor_status = 1) AS turned_on
+       count(*) FILTER (WHERE compressor_status = 0) AS turned_off, count(*) FILTER (WHERE compressor_status = 1) AS turned_on
 FROM x GROUP BY ALL"""
 
 # ---------------------------------------------------------------- alerts and grades
@@ -295,8 +295,8 @@ GRADE_SEVERITY = _PROCESSED + "\n" + "\nUNION ALL\n".join(
 )
 
 SEVERITY_COUNTS = f"""
-SELECT device_id, sensor, count_if(severity = 'OK') AS ok, count_if(severity = 'WARNING') AS warning,
-       count_if(severity = 'ALERT') AS alert
+SELECT device_id, sensor, count(*) FILTER (WHERE severity = 'OK') AS ok, count(*) FILTER (WHERE severity = 'WARNING') AS warning,
+       count(*) FILTER (WHERE severity = 'ALERT') AS alert
 FROM ({GRADE_SEVERITY}) g GROUP BY ALL"""
 
 ALERT_COUNTS_BY_DAY = _PROCESSED + ", al AS (\n" + "\nUNION ALL\n".join(
@@ -313,7 +313,7 @@ DAILY_DEVICE_SUMMARY = _PROCESSED + """, t AS (
 )
 SELECT device_id, CAST(ts AS DATE) AS day, count(*) AS readings, avg(compressor_status) AS duty_cycle,
        max(temperature) AS max_temperature, avg(humidity) AS avg_humidity,
-       count_if(tr AND compressor_status = 1) AS turned_on, count_if(tr AND compressor_status = 0) AS turned_off,
+       count(*) FILTER (WHERE tr AND compressor_status = 1) AS turned_on, count(*) FILTER (WHERE tr AND compressor_status = 0) AS turned_off,
        sum(""" + " + ".join(f"CAST(coalesce({m} {cmp}, false) AS INTEGER)" for m, (cmp, _) in _ALERT.items()) + """) AS alerts
 FROM x GROUP BY ALL"""
 
@@ -346,9 +346,9 @@ BASELINE_STATS = _LAGGED_SLICE + _SLICE_LONG + """
 SELECT device_id, sensor, count(value) AS values, avg(value) AS mean, stddev_samp(value) AS std FROM sl GROUP BY ALL"""
 
 _SCORES = """, sc AS (
-  SELECT device_id, sensor, arg_max(id, CAST(scored AS INTEGER)) AS reading_id,
-         arg_max(value, CAST(scored AS INTEGER)) AS value, avg(value) AS mean, stddev_samp(value) AS std,
-         count(value) AS n, arg_max(ts, CAST(scored AS INTEGER)) AS reading_ts
+  SELECT device_id, sensor, max(id) FILTER (WHERE scored) AS reading_id,
+         max(value) FILTER (WHERE scored) AS value, avg(value) AS mean, stddev_samp(value) AS std,
+         count(value) AS n, max(ts) FILTER (WHERE scored) AS reading_ts
   FROM sl GROUP BY ALL
 ), z AS (
   SELECT *, CASE WHEN n >= 2 AND std <> 0 THEN (value - mean) / std END AS z FROM sc
@@ -361,7 +361,10 @@ SELECT device_id, reading_id, sensor, value, mean, std, z FROM z"""
 SNAPSHOT_ZSCORES_LAGGED = _LAGGED_SLICE + _SLICE_LONG + _SCORES + """
 SELECT device_id, reading_id, sensor, value, mean, std, z FROM z"""
 
-_LIMIT_CASE = "CASE sensor " + " ".join(f"WHEN '{m}' THEN {v}" for m, v in _LIMITS.items()) + " END"
+# A z within this margin of a limit counts as on it (floating point puts exact
+# ties a few ulps either side); on the limit does not flag.
+_TIE = 1e-12
+_LIMIT_CASE = "CASE sensor " + " ".join(f"WHEN '{m}' THEN {v} + {_TIE}" for m, v in _LIMITS.items()) + " END"
 
 FLAG_ANOMALIES = _LATEST_SLICE + _SLICE_LONG + _SCORES + f"""
 SELECT device_id, reading_id, sensor, value, round(z, 2) AS z_score FROM z WHERE abs(z) > {_LIMIT_CASE}"""
@@ -383,7 +386,7 @@ _ROLLING = _PROCESSED + ", w AS (\n  SELECT id, device_id, " + ",\n    ".join(
 ROLLING_ZSCORES = _ROLLING + "SELECT id, device_id, " + ", ".join(f"z_{m}" for m in _METRICS) + " FROM r"
 
 ROLLING_ANOMALIES = _ROLLING + "\nUNION ALL\n".join(
-    f"SELECT id, device_id, '{m}' AS sensor, {m} AS value, z_{m} AS z_score FROM r WHERE abs(z_{m}) > {v}"
+    f"SELECT id, device_id, '{m}' AS sensor, {m} AS value, z_{m} AS z_score FROM r WHERE abs(z_{m}) > {v} + {_TIE}"
     for m, v in _LIMITS.items()
 )
 

@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetpulse.functions import rules
 from fleetpulse.functions import timeparts as tp
-from fleetpulse.functions.rules import METRICS, ZSCORE_LIMITS
+from fleetpulse.functions.rules import METRICS, ZSCORE_LIMITS, ZSCORE_TIE
 from fleetpulse.functions.stats import zscores
 from fleetpulse.operators import alerts, enrich
 from fleetpulse.operators.dashboard import live_status
@@ -144,7 +144,7 @@ def _rolling_state_fn(window: int, limits: dict[str, float]):
             x = both[m].to_numpy(dtype="float64", na_value=np.nan)
             z = zscores(x, window)
             valid = ~np.isnan(z)
-            hit = is_new & valid & (np.abs(np.where(valid, z, 0.0)) > limits[m])
+            hit = is_new & valid & (np.abs(np.where(valid, z, 0.0)) > limits[m] + ZSCORE_TIE)
             if hit.any():
                 out.append(
                     pd.DataFrame(
