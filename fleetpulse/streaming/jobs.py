@@ -59,21 +59,31 @@ def _upsert(sink: str):
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{sink.rstrip('/')}/batch_id={batch_id}"
-        )
+        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
 
     return write
 
 
 def read_upserts(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
-    """The current rows of a versioned upsert folder: newest batch per key."""
+    """The current rows of a versioned upsert folder: newest batch per key.
+
+    ``batch_id`` comes from the ``batch_id=<n>`` folder names.
+    """
     d = spark.read.parquet(sink)
     value_cols = [c for c in d.columns if c not in (*keys, "batch_id")]
     latest = d.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
+# Report grains a rollup stream can keep, as labels on the export clock.
+ROLLUP_GRAINS = {
+    "minute_block": lambda t: {"minute_block": tp.label(t, "minute_block")},
+    "hour_block": lambda t: {"hour_block": tp.label(t, "hour_block")},
+    "day": lambda t: {"day": F.to_date(t)},
+    "weekday": lambda t: {"weekday": tp.weekday_name(t), "weekday_num": tp.weekday_num(t)},
+}
+
+
 def start_rollups(
     processed_stream: DataFrame,
     sink: str,
@@ -81,9 +91,11 @@ def start_rollups(
     trigger=None,
     watermark: str | None = None,
     keys: Sequence[str] = ("device_id",),
+    grain: str = "hour_block",
 ) -> StreamingQuery:
-    """Hourly export-clock means per device, kept current as readings stream in.
+    """Per-device metric means on the export clock, kept current as readings stream in.
 
+    ``grain`` is one of ``ROLLUP_GRAINS`` (minute, hour, day or weekday).
     Late readings update their old bucket.  Without ``watermark`` nothing is
     ever dropped and the state holds one row per bucket; with one, buckets
     older than the watermark are finalised and their state is freed.
@@ -91,8 +103,8 @@ def start_rollups(
     s = processed_stream
     if watermark:
         s = s.withWatermark("timestamp", watermark)
-    hour = tp.label(tp.export_clock("timestamp"), "hour_block")
-    agg = s.groupBy(*keys, hour.alias("hour_block")).agg(
+    labels = ROLLUP_GRAINS[grain](tp.export_clock("timestamp"))
+    agg = s.groupBy(*keys, *[c.alias(n) for n, c in labels.items()]).agg(
         F.count(F.lit(1)).alias("readings"), *[F.avg(m).alias(m) for m in METRICS]
     )
     return (

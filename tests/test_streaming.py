@@ -148,3 +148,14 @@ def test_stream_transitions_repair(spark, tmp_path):
     repaired = jobs.repair_transitions(streamed, df)
     want = states.state_transitions(df)
     assert_same_rows(repaired.collect(), want.select(*repaired.columns).collect())
+
+
+def test_stream_rollups_by_day(spark, tmp_path, processed):
+    from functools import partial
+
+    from fleetpulse.operators import exports
+
+    sink = _run_in_two_steps(spark, tmp_path, "processed_logs", processed, partial(jobs.start_rollups, grain="day"))
+    got = jobs.read_upserts(spark, sink, ["device_id", "day"]).select("device_id", "day", "humidity")
+    want = exports.avg_humidity_by_day_export(processed)
+    assert_same_rows(got.collect(), want.select(*got.columns).collect(), got.columns, {"humidity": 1e-9})
