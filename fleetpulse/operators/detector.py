@@ -10,8 +10,8 @@ Two snapshot modes:
 
 * ``latest`` scores each device's newest reading against its newest 100;
 * ``lagged`` takes the newest 300, keeps the oldest 100 of them and scores
-  the oldest of those -- the established behaviour of the original detector,
-  kept for comparison with historical logs.
+  the oldest of those -- the behaviour behind the historical anomaly log,
+  kept so that new runs can be compared with it.
 
 ``rolling_zscores`` is the backfill form: every reading against the 100
 readings up to and including it, computed in bounded blocks with a halo of
