@@ -114,3 +114,25 @@ def test_late_readings_equal_brute_force(spark, rows, width):
             want[i + 1] = (seen[d] - m) * 60.0
         seen[d] = max(seen.get(d, m), m)
     assert got == want
+
+
+clean = st.lists(
+    st.tuples(
+        st.integers(min_value=1, max_value=3),
+        st.integers(min_value=0, max_value=40),
+        st.sampled_from([0, 1]),
+        st.just(100.0),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+@SETTINGS
+@given(rows=clean)
+def test_on_and_off_alternate(spark, rows):
+    got = states.state_transitions(_processed(spark, rows)).collect()
+    for d in {r[0] for r in rows}:
+        on = sum(1 for r in got if r.device_id == d and r.status_change == "Turned ON")
+        off = sum(1 for r in got if r.device_id == d and r.status_change == "Turned OFF")
+        assert abs(on - off) <= 1
