@@ -176,6 +176,8 @@ def detect_and_log(
     processed = read_table(spark, root, "processed_logs")
     anomalies = read_table_or_empty(spark, root, "anomalies")
     rows = sinks.materialize(spark, new_findings(processed, anomalies, run_time))
+    if rows.isEmpty():
+        return 0
     n = sinks.append_table(rows, root, "anomalies")
     if csv_path and n:
         text = rows.orderBy("id").select(tp.iso_utc("timestamp").alias("timestamp"), "sensor", "value", "z_score")
