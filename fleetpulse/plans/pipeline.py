@@ -18,7 +18,7 @@ from fleetpulse.operators import anomaly_log, detector, enrich, exports
 from fleetpulse.operators.ordering import dense_position
 from fleetpulse.session import ensure_utc
 from fleetpulse.sources import csv_import, sinks
-from fleetpulse.sources.tables import create_tables, read_table, read_table_or_empty, table_exists
+from fleetpulse.sources.tables import create_tables, read_table, read_table_or_empty, spread, table_exists
 
 RUN_TIME = dt.datetime(2025, 12, 1, 0, 0, 0)
 
@@ -52,8 +52,8 @@ def enrich_new(spark: SparkSession, root: str, limit: int | None = None) -> int:
     """
     ensure_utc(spark)
     create_tables(spark, root)
-    raw = read_table(spark, root, "sensor_logs")
     processed = read_table(spark, root, "processed_logs", ["id"])
+    raw = spread(enrich.unprocessed_readings(read_table(spark, root, "sensor_logs"), processed))
     batch = enrich.next_batch(raw, processed, limit)
     return sinks.append_table(enrich.enrich_readings(batch), root, "processed_logs")
 
@@ -96,7 +96,7 @@ def import_backups(spark: SparkSession, root: str, lines: DataFrame) -> dict[str
     ensure_utc(spark)
     create_tables(spark, root)
     start = _max_id(read_table(spark, root, "sensor_logs", ["id"]))
-    bound = csv_import.bind_lines(lines).persist()
+    bound = csv_import.bind_lines(spread(lines)).persist()
     try:
         accepted = csv_import.number_after(
             bound.where(F.col("reason").isNull()).select(
@@ -131,7 +131,7 @@ def replace_from_backups(spark: SparkSession, root: str, lines: DataFrame) -> in
     ensure_utc(spark)
     create_tables(spark, root)
     start = _max_id(read_table(spark, root, "sensor_logs", ["id"]))
-    rows = csv_import.import_readings(lines, start).select(
+    rows = csv_import.import_readings(spread(lines), start).select(
         "id", F.lit(None).cast("long").alias("device_id"), "timestamp", *METRICS, "compressor_status"
     )
     return sinks.overwrite_table(spark, rows, root, "sensor_logs")
