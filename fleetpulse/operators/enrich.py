@@ -117,15 +117,22 @@ def unprocessed_readings(raw: DataFrame, processed: DataFrame) -> DataFrame:
     return raw.where(F.col("id") > F.lit(mark_value(processed)))
 
 
+def first_valid(pending: DataFrame, limit: int | None = 50_000) -> DataFrame:
+    """The ``limit`` lowest-id rows with a valid time (all with ``limit=None``).
+
+    Invalid times are removed before the limit, so they can never stall a
+    cursor.  The limit selects whole id blocks from per-block counts, so no
+    task gathers ``limit`` rows from every input partition.
+    """
+    valid = with_parsed_time(pending).drop("ts")
+    if limit is None:
+        return valid
+    return top_n_by_id(valid, [], limit, descending=False).drop("rank")
+
+
 def next_batch(raw: DataFrame, processed: DataFrame, limit: int | None = 50_000) -> DataFrame:
     """The next enrichment batch: the lowest pending ids with a valid time.
 
-    Invalid times are removed before the limit so they can never stall the
-    cursor.  ``limit=None`` takes every pending row (a backfill).  The limit
-    selects whole id blocks from per-block counts, so no task gathers
-    ``limit`` rows from every input partition.
+    ``limit=None`` takes every pending row (a backfill).
     """
-    pending = with_parsed_time(unprocessed_readings(raw, processed)).drop("ts")
-    if limit is None:
-        return pending
-    return top_n_by_id(pending, [], limit, descending=False).drop("rank")
+    return first_valid(unprocessed_readings(raw, processed), limit)

@@ -73,13 +73,14 @@ def unprocessed_readings(spark, root):
 
 def next_batch(spark, root):
     raw = _raw(spark, root).select("id", "device_id", "timestamp")
-    return enrich.next_batch(raw, _processed(spark, root)).select("id", "device_id")
+    pending = spread(enrich.unprocessed_readings(raw, _processed(spark, root)))
+    return enrich.first_valid(pending, 50_000).select("id", "device_id")
 
 
 def enrich_new_readings(spark, root):
     """The rows one incremental enrichment pass would append."""
-    raw = _raw(spark, root)
-    return enrich.enrich_readings(enrich.unprocessed_readings(raw, _processed(spark, root)))
+    pending = spread(enrich.unprocessed_readings(_raw(spark, root), _processed(spark, root)))
+    return enrich.enrich_readings(pending)
 
 
 def time_features(spark, root):

@@ -53,8 +53,8 @@ def enrich_new(spark: SparkSession, root: str, limit: int | None = None) -> int:
     ensure_utc(spark)
     create_tables(spark, root)
     processed = read_table(spark, root, "processed_logs", ["id"])
-    raw = spread(enrich.unprocessed_readings(read_table(spark, root, "sensor_logs"), processed))
-    batch = enrich.next_batch(raw, processed, limit)
+    pending = spread(enrich.unprocessed_readings(read_table(spark, root, "sensor_logs"), processed))
+    batch = enrich.first_valid(pending, limit)
     return sinks.append_table(enrich.enrich_readings(batch), root, "processed_logs")
 
 
@@ -193,7 +193,7 @@ def dedupe_log(spark: SparkSession, root: str) -> int:
     return sinks.overwrite_table(spark, deduped, root, "anomalies")
 
 
-def export_reports(spark: SparkSession, root: str, out_dir: str, parallel: int = 4) -> dict[str, int]:
+def export_reports(spark: SparkSession, root: str, out_dir: str, parallel: int = 9) -> dict[str, int]:
     """Overwrite the nine summary CSVs from all processed readings.
 
     The processed table is scanned once into a per-minute aggregate that is
