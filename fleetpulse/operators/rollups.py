@@ -90,13 +90,16 @@ def avg_vibration_by_weekday_padded(raw: DataFrame, keys=DEVICE) -> DataFrame:
 
     Monday is 0.  The padding spine is generated per series with
     ``explode(sequence(0, 6))`` and left-joined to the aggregate, so a
-    weekday without data is present with a null mean.
+    weekday without data is present with a null mean.  A series is any key
+    with at least one row whose time is valid.
     """
     keys = list(keys)
     v = analyzer_view(raw)
     agg = _mean(v, keys, {"weekday_num": tp.weekday_num("ts")}, "vibration")
+    # Every series with a kept row has at least one weekday bucket, so the
+    # series list comes from the (small) aggregate, not a second raw scan.
     spine = (
-        v.select(*keys)
+        agg.select(*keys)
         .distinct()
         .withColumn("weekday_num", F.explode(F.sequence(F.lit(0), F.lit(6))))
     )
