@@ -168,7 +168,9 @@ def trailing_rows_window(
     ``position`` is a dense 1-based position per key (``dense_position``).
     Rows are cut into blocks of ``block_rows`` positions and the last
     ``rows - 1`` rows of each block are copied into the next one, so every
-    window is complete inside one block.
+    window is complete inside one block.  Any Spark aggregate works here;
+    Spark recomputes a sliding frame per row, so the rolling z-scores use the
+    same blocks with vectorised numpy instead.
     """
     if block_rows < rows:
         raise ValueError("block_rows must be at least the window length")
