@@ -27,15 +27,20 @@ def _run(spark: SparkSession, root: str, table: str, name: str, start, max_files
     return sink
 
 
+def _spread_over_cores(spark: SparkSession, start):
+    cores = spark.sparkContext.defaultParallelism
+    return lambda stream, sink, checkpoint, trigger: start(stream, sink, checkpoint, trigger, spread_to=cores)
+
+
 def stream_enrich(spark: SparkSession, root: str) -> DataFrame:
-    sink = _run(spark, root, "sensor_logs", "stream_enrich", jobs.start_enrich)
+    sink = _run(spark, root, "sensor_logs", "stream_enrich", _spread_over_cores(spark, jobs.start_enrich))
     from fleetpulse.operators.enrich import PROCESSED_COLUMNS
 
     return spark.read.parquet(sink).select(*PROCESSED_COLUMNS)
 
 
 def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
-    sink = _run(spark, root, "sensor_logs", "stream_alerts", jobs.start_alerts)
+    sink = _run(spark, root, "sensor_logs", "stream_alerts", _spread_over_cores(spark, jobs.start_alerts))
     return spark.read.parquet(sink)
 
 

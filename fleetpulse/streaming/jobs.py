@@ -38,14 +38,27 @@ def _write(df: DataFrame, sink: str, checkpoint: str, trigger, partition_by: Seq
 # ---------------------------------------------------------------- stateless
 
 
-def start_enrich(raw_stream: DataFrame, sink: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def _spread(stream: DataFrame, spread_to: int | None) -> DataFrame:
+    """Round-robin each micro-batch over ``spread_to`` tasks before text parsing.
+
+    Useful when batches arrive as a few large files; off by default.
+    """
+    return stream.repartition(spread_to) if spread_to else stream
+
+
+def start_enrich(
+    raw_stream: DataFrame, sink: str, checkpoint: str, trigger=None, spread_to: int | None = None
+) -> StreamingQuery:
     """Enrich raw readings as they arrive into a table partitioned by event_date."""
-    return _write(enrich.enrich_readings(raw_stream), sink, checkpoint, trigger, ["event_date"])
+    rows = enrich.enrich_readings(_spread(raw_stream, spread_to))
+    return _write(rows, sink, checkpoint, trigger, ["event_date"])
 
 
-def start_alerts(raw_stream: DataFrame, sink: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def start_alerts(
+    raw_stream: DataFrame, sink: str, checkpoint: str, trigger=None, spread_to: int | None = None
+) -> StreamingQuery:
     """Threshold alerts on each raw reading; the time text is copied as received."""
-    return _write(alerts.threshold_alerts(raw_stream), sink, checkpoint, trigger)
+    return _write(alerts.threshold_alerts(_spread(raw_stream, spread_to)), sink, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- versioned upserts
