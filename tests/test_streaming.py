@@ -159,3 +159,15 @@ def test_stream_rollups_by_day(spark, tmp_path, processed):
     got = jobs.read_upserts(spark, sink, ["device_id", "day"]).select("device_id", "day", "humidity")
     want = exports.avg_humidity_by_day_export(processed)
     assert_same_rows(got.collect(), want.select(*got.columns).collect(), got.columns, {"humidity": 1e-9})
+
+
+def test_stream_rollups_with_watermark_runs(spark, tmp_path, processed):
+    from functools import partial
+
+    # A watermark may finalise and drop late buckets; every reported bucket
+    # still holds a count and means.
+    start = partial(jobs.start_rollups, grain="hour_block", watermark="1 day")
+    sink = _run_in_two_steps(spark, tmp_path, "processed_logs", processed, start)
+    got = jobs.read_upserts(spark, sink, ["device_id", "hour_block"])
+    assert got.count() > 0
+    assert got.where("readings < 1").count() == 0
