@@ -116,7 +116,8 @@ def _long_item_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     before, around = _around("item_words", "place")
     seeds = stored(
         with_fingerprints(items, "item_words")
-        .select("item", "item_words", F.explode("prints").alias("print"))
+        .select("item", "item_words", F.explode_outer("prints").alias("print"))
+        .filter("print IS NOT NULL")
         .withColumn("place", F.col("print").bitwiseAND(POSITION_MASK))
         .groupBy(
             F.shiftright("print", POSITION_BITS).alias("gram"),
@@ -126,8 +127,10 @@ def _long_item_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
         .agg(F.collect_set("item").alias("items")),
         "benchmark-fingerprints",
     )
+    # An outer explode: a plain one adds a filter on the array, which the optimizer pushes down
+    # to the table and there writes out, and works out, every step of the array again.
     prints = with_fingerprints(docs, "words").select(
-        "doc_id", TEXT_KEY, "words", F.explode("prints").alias("print")
+        "doc_id", TEXT_KEY, "words", F.explode_outer("prints").alias("print")
     )
     before, around = _around("words", "place")
 
