@@ -109,8 +109,9 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str, length: int = SEQUENCE_
                 checks.append([zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip(cuts, cuts[1:], strict=False)])
             yield pd.DataFrame({"lengths": lengths, "checks": checks})
 
+    # An outer explode, as a plain one would filter on the pieces and so tokenise twice.
     cut = docs.select("doc_id", pieces("text").alias("cut"))
-    cut = cut.select("doc_id", "cut.checks", "cut.lengths", F.posexplode("cut.lengths").alias("piece", "length"))
+    cut = cut.select("doc_id", "cut.checks", "cut.lengths", F.posexplode_outer("cut.lengths").alias("piece", "length"))
     before = F.when(F.col("piece") > 0, F.get("lengths", F.lit(0)) + (F.col("piece") - 1) * length)
     return cut.select(
         "doc_id",
