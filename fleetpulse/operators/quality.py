@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import timeparts as tp
@@ -26,6 +26,20 @@ def coverage_profile(processed: DataFrame, keys: Sequence[str] = DEVICE) -> Data
     )
 
 
+def stale_devices(
+    readings: DataFrame, instant: str, max_age_seconds: float, keys: Sequence[str] = DEVICE
+) -> DataFrame:
+    """Series whose newest reading up to ``instant`` (UTC text) is older than the given age.
+
+    ``readings`` needs ``timestamp``; null times and times after the instant,
+    such as those of clocks set wrong, do not count.
+    """
+    at = F.lit(instant).cast("timestamp")
+    newest = readings.where(F.col("timestamp") <= at).groupBy(*keys).agg(F.max("timestamp").alias("last_time"))
+    age = (F.unix_micros(at) - F.unix_micros("last_time")) / F.lit(1_000_000.0)
+    return newest.withColumn("age_seconds", age).where(F.col("age_seconds") > max_age_seconds)
+
+
 def _metric_long(processed: DataFrame, keys: Sequence[str]) -> DataFrame:
     hour = F.date_trunc("hour", "timestamp")
     structs = [F.struct(F.lit(m).alias("sensor"), nan_to_null(m).alias("value")) for m in METRICS]
@@ -42,16 +56,22 @@ def metric_profile(processed: DataFrame, keys: Sequence[str] = DEVICE) -> DataFr
     )
 
 
-def approx_metric_profile(processed: DataFrame, keys: Sequence[str] = DEVICE, rsd: float = 0.01) -> DataFrame:
-    """The metric profile with HyperLogLog++ distinct counts.
+def approx_metric_profile(processed: DataFrame, keys: Sequence[str] = DEVICE, log_registers: int = 12) -> DataFrame:
+    """The metric profile with HyperLogLog distinct counts.
 
     One pass with fixed-size sketches per group instead of the exact
-    profile's distinct shuffles; ``rsd`` is the sketch's relative error.
+    profile's distinct shuffles.  A sketch has ``2 ** log_registers`` registers,
+    and counts of a few hundred come out exact or nearly so.
     """
+
+    def distinct(column: str) -> Column:
+        value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, log_registers)), F.lit(0)).cast("long")
+
     return _metric_long(processed, keys).groupBy(*keys, "sensor").agg(
         F.count("value").alias("non_null"),
-        F.approx_count_distinct("value", rsd).alias("approx_distinct_values"),
-        F.approx_count_distinct("_hour", rsd).alias("approx_distinct_hours"),
+        distinct("value").alias("approx_distinct_values"),
+        distinct("_hour").alias("approx_distinct_hours"),
     )
 
 

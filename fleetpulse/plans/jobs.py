@@ -24,6 +24,7 @@ from fleetpulse.operators import (
     states,
     timefeatures,
 )
+from fleetpulse.operators.enrich import with_parsed_time
 from fleetpulse.session import ensure_utc
 from fleetpulse.sources.tables import read_table, read_table_or_empty, spread
 
@@ -301,6 +302,14 @@ def coverage_profile(spark, root):
     return quality.coverage_profile(_processed(spark, root))
 
 
+def stale_devices(spark, root, instant="2025-11-28 00:00:00", max_age_seconds=300):
+    """Devices silent for over five minutes at the end of the raw readings, whichever table has their newest."""
+    raw = with_parsed_time(read_table(spark, root, "sensor_logs", ["device_id", "timestamp"]))
+    times = raw.select("device_id", F.col("ts").alias("timestamp"))
+    readings = times.union(_processed(spark, root).select("device_id", "timestamp"))
+    return quality.stale_devices(readings, instant, max_age_seconds)
+
+
 def metric_profile(spark, root):
     return quality.metric_profile(_processed(spark, root))
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,7 +149,12 @@ def new_findings(processed: DataFrame, anomalies: DataFrame, run_time: dt.dateti
     scores = detector.snapshot_zscores(processed, "latest", with_time=True)
     flagged = detector.flag_anomalies(scores)
     logged = anomalies.where(F.col("reading_id").isNotNull()).select("device_id", "reading_id", "sensor")
-    fresh = flagged.join(logged, ["device_id", "reading_id", "sensor"], "left_anti")
+    known = (
+        flagged["device_id"].eqNullSafe(logged["device_id"])
+        & (flagged["reading_id"] == logged["reading_id"])
+        & (flagged["sensor"] == logged["sensor"])
+    )
+    fresh = flagged.join(logged, known, "left_anti")
     start = _max_id(anomalies)
     numbered = dense_position(fresh, [], ["device_id", "sensor"], F.col("device_id"), out="_rank")
     numbered = numbered.withColumn("id", (F.lit(start) + F.col("_rank")).cast("long"))
@@ -228,13 +235,18 @@ def export_reports(spark: SparkSession, root: str, out_dir: str, parallel: int =
 def export_anomaly_log(spark: SparkSession, root: str, out_path: str) -> bool:
     """Overwrite a headed CSV of the whole log in id order on the export clock.
 
-    A missing or unreadable log skips the export and returns False.
+    A missing or unreadable log skips the export and returns False.  The log is
+    read in full first, so that an earlier export survives a log that cannot be.
     """
     ensure_utc(spark)
     if not table_exists(spark, root, "anomalies"):
         return False
     log = read_table(spark, root, "anomalies")
     rows = log.select("id", tp.offset_text("timestamp").alias("timestamp"), "sensor", "value", "z_score")
+    try:
+        rows = sinks.materialize(spark, rows)
+    except (PySparkException, Py4JJavaError):
+        return False
     sinks.write_csv(rows.orderBy("id"), out_path)
     return True
 

@@ -20,10 +20,11 @@ from fleetpulse.operators.ordering import dense_position
 # Columns a backup must name in its header (exact, case-sensitive).
 READING_COLUMNS = ("timestamp", "pressure", "temperature", "flow_rate", "vibration", "humidity", "compressor_status")
 
-# One field after a comma: a double-quoted field with doubled quotes inside,
-# or anything up to the next comma.  Lines are prefixed with a comma so every
+# One field after a comma: a double-quoted field with doubled quotes inside and
+# nothing after it, or anything up to the next comma.  Possessive repeats keep
+# the matcher's stack flat on long quoted fields.  Lines are prefixed with a comma so every
 # field, the first and empty ones included, starts with one.
-FIELD_REGEX = r',("(?:[^"]|"")*"|[^,]*)'
+FIELD_REGEX = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
 
 # A decimal number with an optional exponent.
 NUMBER_REGEX = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"

@@ -26,7 +26,8 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     stored as one file is streamed from its folder with a name filter.
     """
     path = table_path(root, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default a file over a week older than the newest one seen is left out for good.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):
