@@ -72,7 +72,8 @@ def _write_level(rows: DataFrame, count: int, bits: int, kind: str, name: str) -
     path = scratch_path(spark, name)
     blocks = rows.groupBy("block").applyInPandas(build, "block binary")
     blocks.select(F.col("block").cast("string")).write.text(path)
-    files = spark.read.format("binaryFile").load(path).select("path").inputFiles() if count else []
+    written = spark.read.format("binaryFile").load(path).filter("length > 0").select("path") if count else None
+    files = [row.path for row in written.collect()] if count else []
     for file in files:
         spark.sparkContext.addFile(file)
     return [file.rsplit("/", 1)[1] for file in files]
