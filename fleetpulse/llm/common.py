@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import chain
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +32,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def flattened(rows: list[tuple], names: list[str]) -> pd.DataFrame:
+    """One frame from rows of single values and equally long arrays."""
+    lengths = [max((len(v) for v in row if isinstance(v, (np.ndarray, list))), default=1) for row in rows]
+    columns = {}
+    for name, values in zip(names, zip(*rows, strict=True), strict=False):
+        if isinstance(values[0], (np.ndarray, list)):
+            columns[name] = np.concatenate(values) if isinstance(values[0], np.ndarray) else list(chain.from_iterable(values))
+        else:
+            columns[name] = pd.Series(values).repeat(lengths).to_numpy()
+    return pd.DataFrame(columns, columns=names)
+
+
 def keyed(docs: DataFrame, *columns: str) -> DataFrame:
     """``doc_id``, the text key and the named columns, whatever else the table has."""
     return docs.select("doc_id", F.xxhash64("text").alias(TEXT_KEY), *columns)

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.common import TEXT_KEY, corpus_table, stored
+from fleetpulse.llm.common import TEXT_KEY, corpus_table, flattened, stored
 
 #: Shorter lines (brackets, list marks, single words) may repeat.
 MIN_CHARS = 20
@@ -76,18 +76,16 @@ def _variant_keys(batches):
     A place of -1 stands for any place: there whole lines (``shorter``) meet
     longer ones that lack a character.
     """
+    names = ["id", TEXT_KEY, "at", "key", "place", "shorter"]
     for batch in batches:
+        rows = []
         for doc, key, at, text in batch.itertuples(index=False):
             whole, without = deletion_variants(text)
-            n = len(without)
-            keys = np.concatenate([[whole], without, without])
-            places = np.concatenate([[-1], np.arange(n), np.full(n, -1)])
-            rows = pd.DataFrame({"key": keys, "place": places, "shorter": np.arange(2 * n + 1) == 0})
-            rows = rows.drop_duplicates()
-            rows.insert(0, "id", doc)
-            rows.insert(1, TEXT_KEY, key)
-            rows.insert(2, "at", at)
-            yield rows
+            anywhere = np.unique(without)
+            keys = np.concatenate([[whole], without, anywhere])
+            places = np.concatenate([[-1], np.arange(len(without)), np.full(len(anywhere), -1)])
+            rows.append((doc, key, at, keys, places, np.arange(len(keys)) == 0))
+        yield flattened(rows, names)
 
 
 def _texts_at(docs: DataFrame, lines: DataFrame) -> DataFrame:
