@@ -32,7 +32,7 @@ class RunIndex:
             packed = (packed[:-width] << np.uint64(8 * width)) | packed[width:] if k < 3 else packed
         keys, k = self.ranks.pop(), 3
         while True:
-            self.order = np.argsort(keys, kind="stable")
+            self.order = np.argsort(keys)
             new = np.concatenate([[False], keys[self.order[1:]] != keys[self.order[:-1]]])
             rank = np.empty(size, np.int64)
             rank[self.order] = np.cumsum(new)

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.common import TEXT_KEY, corpus_table, stored
+from fleetpulse.llm.common import TEXT_KEY, corpus_table, flattened, stored
 from fleetpulse.llm.runindex import RunIndex
 
 PASSAGE_BYTES = 200
@@ -74,11 +74,13 @@ def _contexts(batches):
 
     names = ["id", TEXT_KEY, "start", "count", "anchor", "context"]
     for batch in batches:
+        rows = []
         for doc, key, text in batch.itertuples(index=False):
             for starts, counts, anchors in anchored_stretches(text):
                 ends = (starts + counts + PASSAGE_BYTES - 1).tolist()
                 digests = [xxhash.xxh3_128_digest(text[a:b]) for a, b in zip(starts.tolist(), ends, strict=True)]
-                yield pd.DataFrame(dict(zip(names, [doc, key, starts, counts, anchors, digests], strict=True)))
+                rows.append((doc, key, starts, counts, anchors, digests))
+        yield flattened(rows, names)
 
 
 def repeated_starts(contexts: list[bytes], counts: list[int]) -> list[np.ndarray]:
@@ -118,12 +120,13 @@ def _index_contexts(batches):
 def _single_strings(batches):
     import xxhash
 
+    names = ["anchor", "context", "start", "copies", "string"]
     for batch in batches:
+        rows = []
         for anchor, context, count, copies, data in batch.itertuples(index=False):
             digests = [xxhash.xxh3_128_digest(data[i : i + PASSAGE_BYTES]) for i in range(count)]
-            yield pd.DataFrame(
-                {"anchor": anchor, "context": context, "start": np.arange(count), "copies": copies, "string": digests}
-            )
+            rows.append((anchor, context, np.arange(count), copies, digests))
+        yield flattened(rows, names)
 
 
 def repeated_spans(docs: DataFrame, anchor_contexts: int = ANCHOR_CONTEXTS) -> DataFrame:
