@@ -3,11 +3,15 @@
 A text's words form overlapping grams of ``GRAM`` words.  Of every ``WINDOW -
 GRAM + 1`` neighbouring grams the one with the smallest hash is its
 fingerprint, so two texts that share ``WINDOW`` consecutive words always share
-a fingerprint at the same place of the shared span.  Documents join the
-benchmark's fingerprints, and each hit is extended word by word over the span
-that one window can reach; spans of at least ``WINDOW`` equal words count.
-Items shorter than a window are looked up by their longest word and compared
-in full.
+a fingerprint at the same place of the shared span.  A gram's hash begins with
+the hash of its first word.  That decides which is smallest, so the rest is only
+worked out for the grams that are kept.  Documents join the benchmark's
+fingerprints, and each hit is extended word by word over the span that one
+window can reach; spans of at least ``WINDOW`` equal words count.  Items shorter
+than a window are looked up by their longest word and compared in full.
+
+Texts are worked off in overlapping stretches of ``STRETCH`` words, and every
+window lies whole in one of them, so memory does not depend on a text's length.
 
 Everything runs in DataFrame functions.  Documents are never shuffled with
 their texts: the benchmark's fingerprints are broadcast, in blocks of at most
@@ -24,15 +28,17 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.common import TEXT_KEY, corpus_table, join_on, keyed, stored
 
 WINDOW = 13
-GRAM = 8
+GRAM = 6
 REACH = WINDOW - GRAM
+#: Words from the start of one stretch of a document to the next; the overlap comes on top.
+STRETCH = 500
 #: Fingerprints broadcast at once; one is a few hundred bytes.
 BLOCK_ROWS = 50_000
 #: A document is contaminated when at least one word in this many is hit.
 CONTAMINATED_SHARE = 20
 
-# A fingerprint holds 36 bits of the gram's hash above 28 bits of its position,
-# so that the smallest value of a window names hash and place at once.
+# 36 bits of a word's hash stand above 28 bits of its position, so that the
+# smallest value of a window names the place too, the first one among equal words.
 POSITION_BITS = 28
 POSITION_MASK = (1 << POSITION_BITS) - 1
 
@@ -47,36 +53,54 @@ def words_of(text: Column) -> Column:
     return F.coalesce(words, F.array().cast("array<string>"))
 
 
+def in_stretches(docs: DataFrame) -> DataFrame:
+    """``doc_id``, the text key, ``words`` of one stretch and ``offset``, the words before it."""
+    # The text is split inside an array of one, whose element the inner functions share;
+    # a column of its own would be put in their place and worked out for every stretch.
+    stretches = F.transform(
+        F.array(words_of(F.col("text"))),
+        lambda words: F.transform(
+            F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(STRETCH)),
+            lambda start: F.struct(
+                start.alias("offset"), F.slice(words, start + 1, STRETCH + WINDOW - 1).alias("words")
+            ),
+        ),
+    )
+    return keyed(docs, F.explode_outer(F.flatten(stretches)).alias("stretch")).select(
+        "doc_id", TEXT_KEY, "stretch.offset", "stretch.words"
+    )
+
+
 def _with_next(array: str, step: int, combine) -> Column:
     """Combine each element with the one ``step`` places on; the last ones have no partner."""
     return F.zip_with(array, F.slice(array, step + 1, F.size(array)), lambda a, b: combine(a, b))
 
 
 def with_fingerprints(texts: DataFrame, words: str) -> DataFrame:
-    """Add ``prints``, the distinct winnowed fingerprints of the array ``words``.
+    """Add ``prints``, the places (from 1) of the winnowed grams of the array ``words``.
 
-    Hashes of 2, 4 and 8 words, then minima over 2, 4 and 6 grams, come from
-    neighbours of the step before, so each word costs six small operations.
-    Places near the end, where a partner is missing, are cut off at last.
+    Minima over 2, 4 and 8 neighbours come from those of the step before.  Windows
+    near the end, where a partner is missing, do not exist.
     """
-    pack = lambda gram, at: gram.bitwiseAND(F.lit(~POSITION_MASK)).bitwiseOR(at + 1)
+    packed = lambda word, at: F.xxhash64(word).bitwiseAND(F.lit(~POSITION_MASK)).bitwiseOR(at + 1)
     return (
-        texts.withColumn("_g", F.transform(words, lambda word: F.xxhash64(word)))
-        .withColumn("_g", _with_next("_g", 1, F.xxhash64))
-        .withColumn("_g", _with_next("_g", 2, F.xxhash64))
-        .withColumn("_g", _with_next("_g", 4, F.xxhash64))
-        .withColumn("_g", F.transform("_g", pack))
+        texts.withColumn("_g", F.transform(words, packed))
         .withColumn("_g", _with_next("_g", 1, F.least))
-        .withColumn("_m", _with_next("_g", 2, F.least))
-        .withColumn("_m", F.zip_with("_m", F.slice("_g", 5, F.size("_g")), lambda a, b: F.least(a, b)))
+        .withColumn("_g", _with_next("_g", 2, F.least))
+        .withColumn("_g", _with_next("_g", 4, F.least))
         .withColumn(
             "prints",
-            F.array_distinct(F.slice("_m", 1, F.greatest(F.size(words) - (WINDOW - 1), F.lit(0)))),
+            F.array_distinct(F.slice("_g", 1, F.greatest(F.size(words) - (WINDOW - 1), F.lit(0)))),
         )
-        .drop("_g", "_m")
+        .drop("_g")
     )
 
 
+def _gram_hash(words: str) -> Column:
+    """Hash of the gram at ``place``."""
+    return F.xxhash64(*[F.get(words, (F.col("place") + i - 1).cast("int")) for i in range(GRAM)])
+
+
 def _equal_run(step: int) -> Column:
     """How many words next to the shared gram agree, outwards in one direction."""
     if step < 0:
@@ -120,7 +144,7 @@ def _long_item_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
         .filter("print IS NOT NULL")
         .withColumn("place", F.col("print").bitwiseAND(POSITION_MASK))
         .groupBy(
-            F.shiftright("print", POSITION_BITS).alias("gram"),
+            _gram_hash("item_words").alias("gram"),
             before.alias("item_before"),
             around.alias("item_around"),
         )
@@ -130,16 +154,15 @@ def _long_item_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     # An outer explode: a plain one adds a filter on the array, which the optimizer pushes down
     # to the table and there writes out, and works out, every step of the array again.
     prints = with_fingerprints(docs, "words").select(
-        "doc_id", TEXT_KEY, "words", F.explode_outer("prints").alias("print")
-    )
+        "doc_id", TEXT_KEY, "offset", "words", F.explode_outer("prints").alias("print")
+    ).withColumn("place", F.col("print").bitwiseAND(POSITION_MASK))
     before, around = _around("words", "place")
 
     def find(block: DataFrame) -> DataFrame:
         return (
-            prints.join(block, F.shiftright("print", POSITION_BITS) == block["gram"])
-            .withColumn("place", F.col("print").bitwiseAND(POSITION_MASK))
+            prints.join(block, _gram_hash("words") == block["gram"])
             .select(
-                "doc_id", TEXT_KEY, "place", "items", "item_before", "item_around",
+                "doc_id", TEXT_KEY, "offset", "place", "items", "item_before", "item_around",
                 before.alias("before"), around.alias("around"),
             )
         )
@@ -156,8 +179,8 @@ def _long_item_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
         .filter(F.col("left") + F.col("right") + GRAM >= WINDOW)
         .select(
             "doc_id", TEXT_KEY, "items",
-            (F.col("place") - F.col("left")).alias("first"),
-            (F.col("place") + GRAM - 1 + F.col("right")).alias("last"),
+            (F.col("offset") + F.col("place") - F.col("left")).alias("first"),
+            (F.col("offset") + F.col("place") + GRAM - 1 + F.col("right")).alias("last"),
         )
     )
 
@@ -174,7 +197,7 @@ def _short_item_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
     if short.isEmpty():
         return None
-    places = docs.select("doc_id", TEXT_KEY, "words", F.posexplode("words").alias("at", "word"))
+    places = docs.select("doc_id", TEXT_KEY, "offset", "words", F.posexplode("words").alias("at", "word"))
 
     def find(block: DataFrame) -> DataFrame:
         first = F.col("at") - F.col("anchor") + 1
@@ -184,8 +207,8 @@ def _short_item_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
             .filter(F.slice("words", F.greatest(first, F.lit(1)), F.size("item_words")) == F.col("item_words"))
             .select(
                 "doc_id", TEXT_KEY, "items",
-                first.cast("long").alias("first"),
-                (first + F.size("item_words") - 1).cast("long").alias("last"),
+                (F.col("offset") + first).cast("long").alias("first"),
+                (F.col("offset") + first + F.size("item_words") - 1).cast("long").alias("last"),
             )
         )
 
@@ -202,7 +225,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     clean; items without words or without an id never hit; repeated items
     count once; with an empty benchmark every document is clean.
     """
-    texts = keyed(docs, words_of(F.col("text")).alias("words"))
+    texts = in_stretches(docs)
     items = benchmark.filter("item_id IS NOT NULL").select(
         F.col("item_id").cast("string").alias("item"), words_of(F.col("text")).alias("item_words")
     )
