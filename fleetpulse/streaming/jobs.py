@@ -24,6 +24,9 @@ from fleetpulse.functions.rules import METRICS, ZSCORE_LIMITS, ZSCORE_TIE
 from fleetpulse.functions.stats import zscores
 from fleetpulse.operators import alerts, enrich
 from fleetpulse.operators.dashboard import live_status
+from fleetpulse.operators.detector import rolling_anomalies
+from fleetpulse.operators.ordering import join_null_safe
+from fleetpulse.operators.states import hysteresis_state, state_transitions
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
@@ -145,7 +148,24 @@ def start_live_status(
 
 # ---------------------------------------------------------------- stateful, per device
 
-ROLLING_OUT = "id long, device_id long, sensor string, value double, z_score double"
+
+def _repaired(streamed: DataFrame, source: DataFrame, recompute, order: str, keys: Sequence[str]) -> DataFrame:
+    """Replace what a late row may have changed by the batch result.
+
+    A row is late when rows after it, by ``order``, came in an earlier batch.
+    Per series, everything from the first late row on is recomputed; what lies
+    before it, and series without late rows, stay as streamed.
+    """
+    keys = list(keys)
+    since = streamed.where("late").groupBy(*keys).agg(F.min(order).alias("_from"))
+    kept = join_null_safe(streamed.where(~F.col("late")).drop("late"), since, keys, "left")
+    kept = kept.where(F.col("_from").isNull() | (F.col(order) < F.col("_from"))).drop("_from")
+    affected = join_null_safe(source, since.select(*keys), keys, "left_semi")
+    redone = join_null_safe(recompute(affected), since, keys).where(F.col(order) >= F.col("_from"))
+    return kept.unionByName(redone.select(*kept.columns))
+
+
+ROLLING_OUT = "id long, device_id long, sensor string, value double, z_score double, late boolean"
 ROLLING_STATE = "ids array<long>, " + ", ".join(f"{m} array<double>" for m in METRICS)
 
 
@@ -155,16 +175,18 @@ def _rolling_state_fn(window: int, limits: dict[str, float]):
         if state.exists:
             st = state.get
             old = pd.DataFrame({"id": list(st[0]), **{m: list(st[i + 1]) for i, m in enumerate(METRICS)}})
-            old["_new"] = False
+            old["_new"] = old["_late"] = False
         else:
             old = None
         new = new[["id", *METRICS]].copy()
+        late = new["id"] < old["id"].max() if old is not None else pd.Series(False, index=new.index)
+        new["_late"] = late
         new["_new"] = True
         both = new if old is None else pd.concat([old, new], ignore_index=True)
         both["id"] = both["id"].astype("int64")
         both = both.sort_values("id", kind="stable").reset_index(drop=True)
         out = []
-        is_new = both["_new"].to_numpy(dtype=bool)
+        is_new = (both["_new"] & ~both["_late"].astype(bool)).to_numpy(dtype=bool)
         for m in METRICS:
             x = both[m].to_numpy(dtype="float64", na_value=np.nan)
             z = zscores(x, window)
@@ -179,9 +201,13 @@ def _rolling_state_fn(window: int, limits: dict[str, float]):
                             "sensor": m,
                             "value": x[hit],
                             "z_score": z[hit],
+                            "late": False,
                         }
                     )
                 )
+        if late.any():
+            marks = pd.DataFrame({"id": new.loc[late, "id"], "device_id": key[0], "sensor": None})
+            out.append(marks.assign(value=np.nan, z_score=np.nan, late=True))
         tail = both.tail(window - 1)
         state.update(
             (
@@ -205,8 +231,9 @@ def start_anomalies(
 ) -> StreamingQuery:
     """Score every reading against its device's preceding readings and log flags.
 
-    The state per device is its last ``window - 1`` readings.  Files must
-    arrive in id order per device; within a batch rows are sorted by id.
+    The state per device is its last ``window - 1`` readings.  A reading that
+    comes after ones with higher ids gives one row marked ``late``, without a
+    score; ``repair_anomalies`` then puts the log right.
     """
     s = processed_stream.select("device_id", "id", *[rules.nan_to_null(m).alias(m) for m in METRICS])
     out = s.groupBy("device_id").applyInPandasWithState(
@@ -215,6 +242,13 @@ def start_anomalies(
     return _write(out, sink, checkpoint, trigger)
 
 
+def repair_anomalies(
+    streamed: DataFrame, processed: DataFrame, window: int = 100, limits: dict[str, float] = ZSCORE_LIMITS
+) -> DataFrame:
+    """Streamed anomalies as ``rolling_anomalies`` finds them, late readings included."""
+    return _repaired(streamed, processed, lambda d: rolling_anomalies(d, window, limits), "id", ["device_id"])
+
+
 TRANSITION_OUT = "id long, device_id long, timestamp timestamp, prev_status int, status_change string, late boolean"
 TRANSITION_STATE = "last_ts timestamp, last_id long, last_status int, seen boolean"
 
@@ -263,7 +297,7 @@ def _transition_state_fn(key, pdfs, state):
         state.update((tail["timestamp"].to_pydatetime(), int(tail["id"]), tail_status, True))
 
     # Rows behind it are reported as late, for a batch repair from their time on.
-    late = new[behind & is01]
+    late = new[behind]
     if len(late):
         out.append(
             pd.DataFrame(
@@ -272,7 +306,7 @@ def _transition_state_fn(key, pdfs, state):
                     "device_id": key[0],
                     "timestamp": late["timestamp"],
                     "prev_status": pd.array([pd.NA] * len(late), dtype="Int64"),
-                    "status_change": np.where(status[behind & is01] == 1, "Turned ON", "Turned OFF"),
+                    "status_change": None,
                     "late": True,
                 }
             )
@@ -281,34 +315,17 @@ def _transition_state_fn(key, pdfs, state):
         yield pd.concat(out, ignore_index=True)
 
 
-def repair_transitions(stream_rows: DataFrame, processed: DataFrame, keys: Sequence[str] = ("device_id",)) -> DataFrame:
-    """Streamed transitions with late arrivals repaired by a batch recompute.
-
-    For each device with a late row, transitions from the earliest late time
-    on are recomputed over the device's whole history; everything before it
-    is kept as streamed.  Devices without late rows are untouched.
-    """
-    from fleetpulse.operators.states import state_transitions
-
-    keys = list(keys)
-    since = stream_rows.where("late").groupBy(*keys).agg(F.min("timestamp").alias("_from"))
-    kept = (
-        stream_rows.where(~F.col("late"))
-        .join(since, keys, "left")
-        .where(F.col("_from").isNull() | (F.col("timestamp") < F.col("_from")))
-        .drop("_from", "late")
-    )
-    affected = processed.join(since.select(*keys), keys, "left_semi")
-    redo = state_transitions(affected, keys).join(since, keys).where(F.col("timestamp") >= F.col("_from")).drop("_from")
-    return kept.unionByName(redo.select(*kept.columns))
+def repair_transitions(streamed: DataFrame, processed: DataFrame, keys: Sequence[str] = ("device_id",)) -> DataFrame:
+    """Streamed transitions as ``state_transitions`` finds them, late readings included."""
+    return _repaired(streamed, processed, lambda d: state_transitions(d, keys), "timestamp", keys)
 
 
 def start_transitions(processed_stream: DataFrame, sink: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """On/off transitions across batches; rows behind the device's last time are marked late.
 
-    The state per device is its last time, id and status.  A late row is
-    placed after that state, so its transition is marked ``late`` for a batch
-    repair with ``state_transitions`` from that time on.
+    The state per device is its last time, id and status.  Every late row, with
+    whatever status, gives one row marked ``late``; ``repair_transitions`` then
+    puts the transitions right.
     """
     s = processed_stream.select("device_id", "id", "timestamp", "compressor_status")
     out = s.groupBy("device_id").applyInPandasWithState(
@@ -318,21 +335,28 @@ def start_transitions(processed_stream: DataFrame, sink: str, checkpoint: str, t
 
 
 # Pressure travels as text so NaN and NULL stay distinct through pandas.
-HYSTERESIS_OUT = "id long, device_id long, pressure string, expected_status int"
-HYSTERESIS_STATE = "status int"
+HYSTERESIS_OUT = "id long, device_id long, pressure string, expected_status int, late boolean"
+HYSTERESIS_STATE = "status int, last_id long"
 
 
 def _hysteresis_state_fn(on_below: float, off_above: float, initial: int):
     def fn(key, pdfs, state):
         new = pd.concat(list(pdfs), ignore_index=True).sort_values("id", kind="stable")
-        start = state.get[0] if state.exists else initial
+        start, last_id = state.get if state.exists else (initial, None)
+        late = new["id"] < last_id if last_id is not None else pd.Series(False, index=new.index)
         p = pd.to_numeric(new["pressure"], errors="coerce").astype("float64")
         sig = pd.Series(np.where(p < on_below, 1.0, np.where(p > off_above, 0.0, np.nan)), index=new.index)
         st = sig.ffill().fillna(start).astype("int32")
         if len(new):
-            state.update((int(st.iloc[-1]),))
+            state.update((int(st.iloc[-1]), int(max(new["id"].iloc[-1], last_id or new["id"].iloc[-1]))))
         yield pd.DataFrame(
-            {"id": new["id"].astype("int64"), "device_id": key[0], "pressure": new["pressure"], "expected_status": st}
+            {
+                "id": new["id"].astype("int64"),
+                "device_id": key[0],
+                "pressure": new["pressure"],
+                "expected_status": st,
+                "late": late,
+            }
         )
 
     return fn
@@ -347,7 +371,11 @@ def start_hysteresis(
     off_above: float = rules.HYSTERESIS_OFF_ABOVE,
     initial: int = 1,
 ) -> StreamingQuery:
-    """Expected compressor state per raw reading, one integer of state per device."""
+    """Expected compressor state per raw reading; the state per device is its last status and id.
+
+    Readings that come after ones with higher ids are marked ``late``;
+    ``repair_hysteresis`` then puts the states right.
+    """
     s = raw_stream.select("device_id", "id", F.col("pressure").cast("string").alias("pressure"))
     out = s.groupBy("device_id").applyInPandasWithState(
         _hysteresis_state_fn(on_below, off_above, initial),
@@ -358,3 +386,15 @@ def start_hysteresis(
     )
     out = out.withColumn("pressure", F.col("pressure").cast("double"))
     return _write(out, sink, checkpoint, trigger)
+
+
+def repair_hysteresis(
+    streamed: DataFrame,
+    raw: DataFrame,
+    on_below: float = rules.HYSTERESIS_ON_BELOW,
+    off_above: float = rules.HYSTERESIS_OFF_ABOVE,
+    initial: int = 1,
+) -> DataFrame:
+    """Streamed states as ``hysteresis_state`` finds them, late readings included."""
+    keys = ["device_id"]
+    return _repaired(streamed, raw, lambda d: hysteresis_state(d, keys, on_below, off_above, initial), "id", keys)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators import alerts, dashboard, detector, enrich, states
 from fleetpulse.sources.tables import PROCESSED_SCHEMA, read_table, table_path
-from fleetpulse.streaming import jobs
+from fleetpulse.streaming import drain, jobs
 from fleetpulse.streaming.sources import stream_table
 from tests.conftest import assert_same_rows
 
@@ -84,14 +84,18 @@ def test_stream_alerts(spark, tmp_path, raw):
 
 def test_stream_hysteresis(spark, tmp_path, raw):
     sink = _run_in_two_steps(spark, tmp_path, "sensor_logs", raw, jobs.start_hysteresis)
-    got = spark.read.parquet(sink)
+    streamed = spark.read.parquet(sink)
+    assert streamed.where("late").isEmpty()
+    got = streamed.drop("late")
     want = states.hysteresis_state(raw)
     assert_same_rows(got.collect(), want.select(*got.columns).collect())
 
 
 def test_stream_anomalies(spark, tmp_path, processed):
     sink = _run_in_two_steps(spark, tmp_path, "processed_logs", processed, jobs.start_anomalies)
-    got = spark.read.parquet(sink)
+    streamed = spark.read.parquet(sink)
+    assert streamed.where("late").isEmpty()
+    got = streamed.drop("late")
     want = detector.rolling_anomalies(processed)
     assert_same_rows(got.collect(), want.select(*got.columns).collect(), got.columns, {"z_score": 1e-6})
 
@@ -150,6 +154,36 @@ def test_stream_transitions_repair(spark, tmp_path):
     assert_same_rows(repaired.collect(), want.select(*repaired.columns).collect())
 
 
+def _write_shuffled(df, root, name):
+    """Four files of rows picked at random, in a table folder of their own."""
+    rows = df.repartition(1).withColumn("_part", F.pmod(F.xxhash64("id", "device_id"), F.lit(4)))
+    folder = table_path(str(root), name)
+    os.makedirs(folder)
+    for i in range(4):
+        out = f"{root}/stage-{i}-{name}"
+        rows.where(F.col("_part") == i).drop("_part").write.parquet(out)
+        file = os.path.join(folder, f"part-{i}.parquet")
+        shutil.copy(glob.glob(f"{out}/part-*.parquet")[0], file)
+        os.utime(file, (time.time() - 100 + i,) * 2)
+
+
+def test_stateful_streams_with_files_out_of_order(spark, tmp_path, raw, processed):
+    # made-up faults: some readings without a status or a device, and one stamped in 2036
+    status = F.when(F.col("id") % 7 != 0, F.col("compressor_status"))
+    stamp = F.when(F.col("id") == 40, F.lit(dt.datetime(2036, 1, 1))).otherwise(F.col("timestamp"))
+    device = F.when(F.col("device_id") != 2, F.col("device_id"))
+    faulty = processed.withColumns({"compressor_status": status, "timestamp": stamp, "device_id": device})
+    _write_shuffled(faulty, tmp_path, "processed_logs")
+    _write_shuffled(raw, tmp_path, "sensor_logs")
+    faulty, root = read_table(spark, str(tmp_path), "processed_logs"), str(tmp_path)
+    for got, want in [
+        (drain.stream_transitions(spark, root), states.state_transitions(faulty)),
+        (drain.stream_anomalies(spark, root), detector.rolling_anomalies(faulty)),
+        (drain.stream_hysteresis(spark, root), states.hysteresis_state(raw)),
+    ]:
+        assert_same_rows(got.collect(), want.select(*got.columns).collect(), got.columns, {"z_score": 1e-6})
+
+
 def test_stream_rollups_by_day(spark, tmp_path, processed):
     from functools import partial
 
