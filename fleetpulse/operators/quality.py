@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import timeparts as tp
 from fleetpulse.functions.rules import METRICS, nan_to_null
 from fleetpulse.operators.enrich import with_parsed_time
-from fleetpulse.operators.ordering import ID_BLOCK_WIDTH, id_block, running_max_before
+from fleetpulse.operators.ordering import ID_BLOCK_WIDTH, id_block, last_known, running_max_before, time_block
 from fleetpulse.operators.rollups import DEVICE
 
 
@@ -26,6 +26,27 @@ def coverage_profile(processed: DataFrame, keys: Sequence[str] = DEVICE) -> Data
     )
 
 
+def metric_gaps(incoming: DataFrame, longer_than: int = 3, keys: Sequence[str] = DEVICE) -> DataFrame:
+    """Runs of more than ``longer_than`` consecutive readings in which a metric has no value.
+
+    Readings go by ``timestamp``, then ``seq``; those without a time are left
+    out.  Rows without a value that share the last row with one form a run.
+    """
+    keys = list(keys)
+    metrics = F.array(*[F.struct(F.lit(m).alias("sensor"), nan_to_null(m).isNull().alias("empty")) for m in METRICS])
+    rows = incoming.where(F.col("timestamp").isNotNull()).select(*keys, "seq", "timestamp", F.inline(metrics))
+    place = F.struct("timestamp", "seq")
+    rows = rows.withColumn("valued", F.when(~F.col("empty"), place))
+    order = ["timestamp", "seq"]
+    rows = last_known(rows, [*keys, "sensor"], order, "valued", time_block("timestamp"), out="run").where("empty")
+    runs = rows.groupBy(*keys, "sensor", "run").agg(
+        F.min(place).alias("first"), F.max("timestamp").alias("ended_at"), F.count(F.lit(1)).alias("readings")
+    )
+    return runs.where(F.col("readings") > longer_than).select(
+        F.col("first.seq").alias("first_seq"), *keys, "sensor", F.col("first.timestamp").alias("started_at"), "ended_at", "readings"
+    )
+
+
 def stale_devices(
     readings: DataFrame, instant: str, max_age_seconds: float, keys: Sequence[str] = DEVICE
 ) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import timeparts as tp
 from fleetpulse.operators.enrich import analyzer_view
+from fleetpulse.operators.ordering import join_null_safe
 
 DEVICE = ("device_id",)
 
@@ -103,7 +104,7 @@ def avg_vibration_by_weekday_padded(raw: DataFrame, keys=DEVICE) -> DataFrame:
         .distinct()
         .withColumn("weekday_num", F.explode(F.sequence(F.lit(0), F.lit(6))))
     )
-    out = spine.join(agg, [*keys, "weekday_num"], "left")
+    out = join_null_safe(spine, agg, [*keys, "weekday_num"], "left")
     # 2024-01-01 is a Monday: the name of weekday n is that of 2024-01-01 + n.
     name = F.date_format(F.date_add(F.lit("2024-01-01").cast("date"), F.col("weekday_num")), "EEEE")
     return out.select(*keys, F.col("weekday_num").cast("int"), name.alias("weekday"), "vibration")

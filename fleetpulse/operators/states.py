@@ -98,6 +98,36 @@ def compressor_transitions_by_day_export(processed: DataFrame, keys: Sequence[st
     return transitions_by_day(t, F.to_date(tp.export_clock("timestamp")), keys)
 
 
+def uptime_by_day(processed: DataFrame, keys: Sequence[str] = DEVICE, longest_hold: int = 3600) -> DataFrame:
+    """Share of the observed time of each UTC day in which a series was on.
+
+    A row's status holds until the next row in time, but for ``longest_hold``
+    seconds at most; the last row holds for no time.  Time under a null or
+    unknown status is not observed, and a day without observed time has no row.
+    """
+    keys = list(keys)
+    held = F.struct("timestamp", "compressor_status")
+    rows = processed.select(*keys, "id", "timestamp", held.alias("held"))
+    rows = previous_value(rows, keys, ["timestamp", "id"], "held", time_block("timestamp"), out="before")
+    start = F.col("before.timestamp")
+    end = F.least("timestamp", start + F.make_interval(secs=F.lit(longest_hold)))
+    spans = rows.where(F.col("before.compressor_status").isin(0, 1)).select(
+        *keys,
+        (F.col("before.compressor_status") == 1).alias("on"),
+        start.alias("start"),
+        end.alias("end"),
+        F.explode(F.sequence(F.to_date(start), F.to_date(end))).alias("day"),
+    )
+    first = F.greatest("start", F.col("day").cast("timestamp"))
+    last = F.least("end", F.date_add("day", 1).cast("timestamp"))
+    spans = spans.withColumn("micros", F.unix_micros(last) - F.unix_micros(first))
+    days = spans.groupBy(*keys, "day").agg(
+        (F.sum(F.when(F.col("on"), F.col("micros")).otherwise(0)) / 1e6).alias("on_seconds"),
+        (F.sum("micros") / 1e6).alias("known_seconds"),
+    )
+    return days.where("known_seconds > 0").withColumn("uptime", F.col("on_seconds") / F.col("known_seconds"))
+
+
 def hysteresis_state(
     raw: DataFrame,
     keys: Sequence[str] = DEVICE,

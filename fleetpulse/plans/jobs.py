@@ -26,7 +26,7 @@ from fleetpulse.operators import (
 )
 from fleetpulse.operators.enrich import with_parsed_time
 from fleetpulse.session import ensure_utc
-from fleetpulse.sources.tables import read_table, read_table_or_empty, spread
+from fleetpulse.sources.tables import read_table, read_table_or_empty, spread, table_path
 
 DASHBOARD_AS_OF = dt.datetime(2025, 10, 31, 0, 0, 0)
 
@@ -302,6 +302,14 @@ def coverage_profile(spark, root):
     return quality.coverage_profile(_processed(spark, root))
 
 
+def metric_gaps(spark, root):
+    return quality.metric_gaps(ensure_utc(spark).read.parquet(table_path(root, "incoming_readings")))
+
+
+def device_uptime_by_day(spark, root):
+    return states.uptime_by_day(_processed(spark, root))
+
+
 def stale_devices(spark, root, instant="2025-11-28 00:00:00", max_age_seconds=300):
     """Devices silent for over five minutes at the end of the raw readings, whichever table has their newest."""
     raw = with_parsed_time(read_table(spark, root, "sensor_logs", ["device_id", "timestamp"]))

@@ -498,6 +498,38 @@ SELECT device_id, strftime(e, '%Y-%m-%d %H:00:00') AS hour_block, count(*) AS re
 BACKUP_READINGS_CSV = f"""
 SELECT timestamp, {_METRICS_NN}, compressor_status FROM sensor_logs"""
 
+METRIC_GAPS = """
+WITH long AS (
+  SELECT device_id, seq, "timestamp" AS t, unnest(['pressure', 'temperature', 'flow_rate', 'vibration', 'humidity']) AS sensor,
+         unnest([pressure, temperature, flow_rate, vibration, humidity]) AS v
+  FROM incoming_readings WHERE "timestamp" IS NOT NULL
+), marked AS (
+  SELECT *, count(CASE WHEN v IS NOT NULL AND NOT isnan(v) THEN 1 END)
+            OVER (PARTITION BY device_id, sensor ORDER BY t, seq ROWS UNBOUNDED PRECEDING) AS run
+  FROM long
+)
+SELECT arg_min(seq, (t, seq)) AS first_seq, device_id, sensor, min(t) AS started_at, max(t) AS ended_at, count(*) AS readings
+FROM marked WHERE v IS NULL OR isnan(v)
+GROUP BY device_id, sensor, run HAVING count(*) > 3
+"""
+
+DEVICE_UPTIME_BY_DAY = """
+WITH held AS (
+  SELECT device_id, compressor_status AS s, "timestamp" AS a, least(next_time, "timestamp" + INTERVAL 1 HOUR) AS b
+  FROM (SELECT *, lead("timestamp") OVER (PARTITION BY device_id ORDER BY "timestamp", id) AS next_time FROM processed_logs)
+  WHERE next_time IS NOT NULL
+), days AS (
+  SELECT device_id, s, CAST(a AS DATE) AS day, a, least(b, date_trunc('day', a) + INTERVAL 1 DAY) AS b FROM held
+  UNION ALL
+  SELECT device_id, s, CAST(b AS DATE), date_trunc('day', b), b FROM held WHERE CAST(b AS DATE) > CAST(a AS DATE)
+), sums AS (
+  SELECT device_id, day, coalesce(sum(epoch_us(b) - epoch_us(a)) FILTER (s = 1), 0) / 1e6 AS on_seconds,
+         sum(epoch_us(b) - epoch_us(a)) / 1e6 AS known_seconds
+  FROM days WHERE s IN (0, 1) GROUP BY device_id, day
+)
+SELECT device_id, day, on_seconds, known_seconds, on_seconds / known_seconds AS uptime FROM sums WHERE known_seconds > 0
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "avg_pressure_by_hour_of_day": AVG_PRESSURE_BY_HOUR_OF_DAY,
@@ -528,6 +560,8 @@ BY_QUERY = {
     "anomaly_counts_by_day": ANOMALY_COUNTS_BY_DAY,
     "dedupe_anomaly_log": DEDUPE_ANOMALY_LOG,
     "export_anomalies_csv": EXPORT_ANOMALIES_CSV,
+    "metric_gaps": METRIC_GAPS,
+    "device_uptime_by_day": DEVICE_UPTIME_BY_DAY,
     "live_status": LIVE_STATUS,
     "latest_rows": LATEST_ROWS,
     "earliest_rows": EARLIEST_ROWS,

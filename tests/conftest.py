@@ -90,7 +90,7 @@ def duckdb_rows(root, sql):
 
     con = duckdb.connect()
     con.sql("SET enable_progress_bar = false")
-    for name in ("sensor_logs", "processed_logs", "anomalies", "import_lines"):
+    for name in ("sensor_logs", "processed_logs", "anomalies", "import_lines", "incoming_readings"):
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
