@@ -1,22 +1,21 @@
 """Text quality classifier with supervised subword embeddings.
 
 Every word stands for itself and for its character n-grams, and repeats of the
-word before are a feature of their own; each of these has a learned vector in a hashed table.  A document is the average of
-its words' vectors, and a softmax over two outputs gives the probability of good
-quality.  Vectors and outputs are trained together by stochastic gradient
-descent in numpy, on a bounded sample of labelled documents.
+word before are a feature of their own; each of these has a learned vector in a
+hashed table.  A document is the average of its words' vectors, and a softmax
+over two outputs gives the probability of good quality.  Vectors and outputs are
+trained together by stochastic gradient descent in numpy, on a bounded sample of
+labelled documents.
 
 The model is linear once trained, so scoring needs one number per feature: how
 far its vector moves the output.  That table has a fixed size and goes to every
-task; words seen before cost one dictionary look-up.
+task.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from operator import eq
 
 import numpy as np
@@ -28,41 +27,54 @@ from fleetpulse.llm.common import corpus_table
 
 #: Labelled documents that a model is trained on, at most: those whose ids have the smallest hashes.
 TRAINING_DOCUMENTS = 4_000
-BUCKETS = 1 << 18
+HASH_BITS = 18
 DIMENSIONS = 16
-NGRAMS = (1, 3)
 EPOCHS = 8
 LEARNING_RATE = 0.5
 #: Documents are good from this score on.
 ACCEPTED_SCORE = 0.3
-# Buckets of the constant that every document has, and of a word that repeats the one before.
-CONSTANT, REPEATED = 0, 1
 FOLDS = 5
-REMEMBERED_WORDS = 500_000
+# Buckets: a constant that every document has, repeats of the word before, single bytes, hashes.
+CONSTANT, REPEATED, BYTES, HASHES = 0, 1, 2, 258
+BUCKETS = HASHES + (1 << HASH_BITS)
 
 
-@lru_cache(REMEMBERED_WORDS // 5)
-def word_features(word: bytes) -> list[int]:
-    """Buckets of a word and its character n-grams; buckets 0 and 1 have other uses."""
-    marked = b"<" + word + b">"
-    parts = {marked, *(marked[i : i + n] for n in NGRAMS for i in range(len(marked) - n + 1))}
-    return [2 + zlib.crc32(part) % (BUCKETS - 2) for part in parts]
+def hashed(values: np.ndarray) -> np.ndarray:
+    """Buckets of 32-bit values: the top bits after multiplication by an odd number."""
+    return HASHES + (values * np.uint32(0x9E3779B1) >> np.uint32(32 - HASH_BITS))
 
 
-def repeated_share(words: list[bytes]) -> float:
-    """Share of the words that equal the one before them."""
-    return sum(map(eq, words, words[1:])) / max(1, len(words))
+def text_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets and their weights in the document's average; a bucket may occur often.
+
+    Words have equal weights, which each shares equally among itself, its bytes
+    and its runs of three bytes, all taken with a mark at either end.
+    """
+    words = text.split()
+    count = len(words)
+    if not count:
+        return np.array([CONSTANT]), np.ones(1, np.float32)
+    marked = np.frombuffer(b"<" + b"><".join(words) + b">", np.uint8).astype(np.uint32)
+    sizes = np.fromiter(map(len, words), np.int64, count) + 2
+    shares = (1 / count / (2 * sizes - 1)).astype(np.float32)
+    by_byte = np.repeat(shares, sizes)
+    ends = np.cumsum(sizes)
+    within = np.ones(len(marked), bool)
+    within[ends - 1] = within[ends - 2] = False
+    within = within[:-2]
+    triples = (marked[:-2] | marked[1:-1] << np.uint32(8) | marked[2:] << np.uint32(16))[within]
+    whole = np.fromiter(map(zlib.crc32, words), np.uint32, count)
+    repeated = sum(map(eq, words, words[1:])) / count
+    buckets = [[CONSTANT, REPEATED], hashed(whole), BYTES + marked, hashed(triples)]
+    weights = [[1, repeated], shares, by_byte, by_byte[:-2][within]]
+    return np.concatenate(buckets).astype(np.int64), np.concatenate(weights).astype(np.float32)
 
 
 def document_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets and their weights in the document's average."""
-    words = text.split()
-    weights: Counter = Counter({CONSTANT: 1.0, REPEATED: repeated_share(words)})
-    for word, count in Counter(words).items():
-        buckets = word_features(word)
-        for bucket in buckets:
-            weights[bucket] += count / len(words) / len(buckets)
-    return np.fromiter(weights.keys(), np.int32), np.fromiter(weights.values(), np.float32)
+    """The distinct buckets of a document and their summed weights, for training."""
+    buckets, weights = text_features(text)
+    buckets, at = np.unique(buckets, return_inverse=True)
+    return buckets.astype(np.int32), np.bincount(at, weights).astype(np.float32)
 
 
 def train(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
@@ -87,23 +99,10 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
     return vectors @ (outputs[1] - outputs[0])
 
 
-class Scorer(dict):
-    """Words and the mean pull of their features, worked out when first asked for."""
-
-    def __init__(self, pulls: np.ndarray):
-        self.pulls = pulls
-
-    def __missing__(self, word: bytes) -> float:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        self[word] = pull = float(self.pulls[word_features(word)].mean())
-        return pull
-
-    def score(self, text: bytes) -> float:
-        words = text.split()
-        pull = float(self.pulls[CONSTANT] + self.pulls[REPEATED] * repeated_share(words))
-        pull += sum(map(self.__getitem__, words)) / max(1, len(words))
-        return 1 / (1 + np.exp(-pull))
+def score(text: bytes, pulls: np.ndarray) -> float:
+    """Softmax probability of good quality."""
+    buckets, weights = text_features(text)
+    return 1 / (1 + np.exp(-float(pulls[buckets] @ weights)))
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> DataFrame:
@@ -139,12 +138,11 @@ def quality_score(text: Column, pulls: np.ndarray) -> Column:
     """Probability, from 0 to 1, that a text is of good quality."""
 
     @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scorer = Scorer(pulls)
+    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([scorer.score(t or b"") for t in texts], dtype="float64")
+            yield pd.Series([score(t or b"", pulls) for t in texts], dtype="float64")
 
-    return score(text.cast("binary"))
+    return scores(text.cast("binary"))
 
 
 def held_out(doc_id: Column) -> Column:
