@@ -53,21 +53,23 @@ def deletion_variants(line: str) -> tuple[int, np.ndarray]:
     return int(_mixed(sums[-1:])[0]), _mixed(without)
 
 
-def _line_keys(batches):
-    """Per line of at least ``MIN_CHARS``: its place, its hash and the hashes of its halves."""
-    import xxhash
-
-    signed = lambda text: xxhash.xxh3_64_intdigest(text.encode()) - (1 << 63)
-    for batch in batches:
-        rows = []
-        for *doc, text in batch.itertuples(index=False):
-            for at, line in enumerate((text or "").split("\n")):
-                if len(line) >= MIN_CHARS:
-                    low, high = len(line) // 2, (len(line) + 1) // 2
-                    halves = {"<" + line[:low], "<" + line[:high], ">" + line[-low:], ">" + line[-high:]}
-                    digest = xxhash.xxh3_128_digest(line.encode())
-                    rows.append((*doc, at, digest, [signed(h) for h in halves]))
-        yield pd.DataFrame(rows, columns=["id", TEXT_KEY, "at", "line", "halves"])
+def line_keys(docs: DataFrame) -> DataFrame:
+    """Per line of at least ``MIN_CHARS``: its place, its digest and the hashes of its halves."""
+    text, size = F.col("line"), F.length("line")
+    low, high = F.floor(size / 2).cast("int"), F.ceil(size / 2).cast("int")
+    heads = [F.xxhash64(F.lit(1), F.left(text, n)) for n in (low, high)]
+    tails = [F.xxhash64(F.lit(2), F.right(text, n)) for n in (low, high)]
+    return (
+        docs.select("id", TEXT_KEY, F.posexplode(F.split("text", "\n")).alias("at", "line"))
+        .filter(size >= MIN_CHARS)
+        .select(
+            "id",
+            TEXT_KEY,
+            "at",
+            F.unhex(F.md5("line")).alias("line"),
+            F.array_distinct(F.array(*heads, *tails)).alias("halves"),
+        )
+    )
 
 
 def _variant_keys(batches):
@@ -76,38 +78,37 @@ def _variant_keys(batches):
     A place of -1 stands for any place: there whole lines (``shorter``) meet
     longer ones that lack a character.
     """
-    names = ["id", TEXT_KEY, "at", "key", "place", "shorter"]
+    names = ["number", "key", "place", "shorter"]
     for batch in batches:
         rows = []
-        for doc, key, at, text in batch.itertuples(index=False):
+        for number, text in batch.itertuples(index=False):
             whole, without = deletion_variants(text)
             anywhere = np.unique(without)
             keys = np.concatenate([[whole], without, anywhere])
             places = np.concatenate([[-1], np.arange(len(without)), np.full(len(anywhere), -1)])
-            rows.append((doc, key, at, keys, places, np.arange(len(keys)) == 0))
+            rows.append((number, keys, places, np.arange(len(keys)) == 0))
         yield flattened(rows, names)
 
 
 def _texts_at(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The texts of the lines at ``first`` = (id, text key, at)."""
+    """The texts of the lines at ``first`` = (id, text key, at), numbered in that order."""
     places = lines.groupBy("first.id", f"first.{TEXT_KEY}").agg(F.collect_list("first.at").alias("places"))
     found = F.transform("places", lambda at: F.struct(at.alias("at"), F.get("lines", at).alias("text")))
     return (
-        docs.dropDuplicates(["id", TEXT_KEY])
-        .join(places, ["id", TEXT_KEY])
+        docs.join(places, ["id", TEXT_KEY])
         .withColumn("lines", F.split("text", "\n"))
         .select("id", TEXT_KEY, F.explode(found).alias("found"))
-        .select("id", TEXT_KEY, "found.at", "found.text")
+        .select(F.struct("id", TEXT_KEY, "found.at").alias("first"), "found.text")
+        .distinct()
+        .orderBy("first")
+        .withColumn("number", F.monotonically_increasing_id())
     )
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(id, text key, at) of every line that equals, or is alike, an earlier one."""
     place = F.struct("id", TEXT_KEY, "at")
-    lines = docs.mapInPandas(
-        _line_keys, f"id long, {TEXT_KEY} long, at int, line binary, halves array<long>"
-    )
-    lines = stored(lines, "line-keys")
+    lines = stored(line_keys(docs), "line-keys")
     firsts = lines.groupBy("line").agg(F.min(place).alias("first"), F.min("halves").alias("halves"))
     firsts = stored(firsts, "distinct-lines")
     halves = firsts.select("first", F.explode("halves").alias("half"))
@@ -115,27 +116,29 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     maybe = halves.join(shared, "half", "left_semi").select("first").distinct()
     texts = stored(_texts_at(docs, maybe), "lines-with-shared-halves")
 
-    variants = texts.mapInPandas(
-        _variant_keys, f"id long, {TEXT_KEY} long, at int, key long, place int, shorter boolean"
+    # A line becomes hundreds of rows, so even a small table of lines is spread over all tasks.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = texts.select("number", "text").repartition(tasks, "number").mapInPandas(
+        _variant_keys, "number long, key long, place int, shorter boolean"
     )
-    variants = stored(variants.select(place.alias("first"), "key", "place", "shorter"), "line-variants")
+    variants = stored(variants, "line-variants")
     earliest = variants.groupBy("key", "place").agg(
-        F.min(F.when(F.col("shorter"), F.col("first"))).alias("whole"),
-        F.min(F.when(~F.col("shorter"), F.col("first"))).alias("cut"),
+        F.min(F.when(F.col("shorter"), F.col("number"))).alias("whole"),
+        F.min(F.when(~F.col("shorter"), F.col("number"))).alias("cut"),
         F.count(F.lit(1)).alias("n"),
     )
     earliest = earliest.filter("n > 1 AND (place >= 0 OR whole IS NOT NULL)").drop("n")
     partner = F.when((F.col("place") >= 0) | F.col("shorter"), F.col("cut")).otherwise(F.col("whole"))
     pairs = (
         variants.join(earliest, ["key", "place"])
-        .select("first", partner.alias("partner"))
-        .filter("partner < first")
+        .select("number", partner.alias("partner"))
+        .filter("partner < number")
         .distinct()
     )
-    mine = texts.select(place.alias("first"), F.col("text").alias("mine"))
-    theirs = texts.select(place.alias("partner"), F.col("text").alias("theirs"))
+    mine = texts.select("number", "first", F.col("text").alias("mine"))
+    theirs = texts.select(F.col("number").alias("partner"), F.col("text").alias("theirs"))
     alike = (
-        pairs.join(mine, "first")
+        pairs.join(mine, "number")
         .join(theirs, "partner")
         .filter(F.levenshtein("mine", "theirs", 1) >= 0)
         .select("first", F.lit(True).alias("alike"))
