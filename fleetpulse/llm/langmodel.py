@@ -4,8 +4,8 @@ The model is a trie of two levels.  The first holds every word of the training
 texts with its count, the second the pairs of a word and its successor.  A pair's
 key is the number of its first word followed by that of the second, so the upper
 bits of the sorted keys lead to a word's successors and the lower bits tell them
-apart.  Pair probabilities are discounted, quantised to one byte, and what they
-leave over goes to single words, smoothed by adding one.
+apart.  Pair counts are discounted and quantised to one byte, and the probability
+that they leave over goes to single words, smoothed by adding one.
 
 Levels grow with the corpus.  Spark builds them in blocks and writes them below
 the checkpoint folder; executors fetch the files once and map them into memory.
@@ -31,13 +31,12 @@ from fleetpulse.llm.eliasfano import encode, levels_in
 from fleetpulse.session import scratch_path
 
 FOLDS, HELD_OUT_FOLD = 7, 2
-#: Pairs are kept from this count on; so only words with at least this count form pairs.
-MIN_PAIRS = 8
 DISCOUNT = 0.75
 #: Keys in one block of a level, about.
 BLOCK_KEYS = 1_000_000
-#: A quantised probability is 10 ** (-step * value).
-QUANTUM = 1 / 32
+#: A quantised count, less the discount, is (1 - DISCOUNT) * 10 ** (QUANTUM * value); so 0 stands for a
+#: count of 1, and counts up to 10 ** 10 fit.  Values are rounded down: pairs never take more than they have.
+QUANTUM = 1 / 24
 # Stands for the end of a text. Words have no white space, so none is equal.
 END = b"\n"
 
@@ -61,16 +60,20 @@ def _count_words(batches):
 
 
 def _write_level(rows: DataFrame, count: int, bits: int, kind: str, name: str) -> list[str]:
-    """Write (block, key, value) rows as files of blocks; return the files' names."""
+    """Write (key, value) rows as files of blocks, each a range of keys; return the files' names."""
     spark = rows.sparkSession
 
-    def build(block: pd.DataFrame) -> pd.DataFrame:
-        keys = block["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        return pd.DataFrame({"block": [encode(keys[order], block["value"].to_numpy(kind)[order], bits)]})
+    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        batches = [batch for batch in batches if len(batch)]
+        if batches:
+            block = pd.concat(batches)
+            keys = block["key"].to_numpy().view(np.uint64)
+            order = np.argsort(keys)
+            yield pd.DataFrame({"block": [encode(keys[order], block["value"].to_numpy(kind)[order], bits)]})
 
     path = scratch_path(spark, name)
-    blocks = rows.groupBy("block").applyInPandas(build, "block binary")
+    unsigned = F.col("key").bitwiseXOR(F.lit(-(1 << 63)))  # puts keys in the order of their unsigned values
+    blocks = rows.repartitionByRange(2 + count // BLOCK_KEYS, unsigned).mapInPandas(build, "block binary")
     blocks.select(F.col("block").cast("string")).write.text(path)
     written = spark.read.format("binaryFile").load(path).filter("length > 0").select("path") if count else None
     files = [row.path for row in written.collect()] if count else []
@@ -136,22 +139,19 @@ class LanguageModel:
 
     def count_pairs(self, batches):
         for batch in batches:
-            numbers, counts, starts = self.read(batch["text"])
-            first, often = self._before(numbers, starts), self._before(counts, starts)
-            kept = (counts >= MIN_PAIRS) & (often >= MIN_PAIRS)
-            keys, at, n = np.unique(
-                (first[kept] << self.word_bits) | numbers[kept], return_index=True, return_counts=True
-            )
-            yield pd.DataFrame({"key": keys, "n": n, "first_n": often[kept][at].astype(np.int64)})
+            numbers, _, starts = self.read(batch["text"])
+            keys, n = np.unique((self._before(numbers, starts) << self.word_bits) | numbers, return_counts=True)
+            yield pd.DataFrame({"key": keys, "n": n})
 
     def score(self, texts) -> pd.DataFrame:
         numbers, counts, starts = self.read(texts)
         single = (counts + 1) / (self.tokens + self.vocabulary + 1)
-        first = self._before(numbers, starts)
+        first, often = self._before(numbers, starts), self._before(counts, starts)
         keys = np.where((first >= 0) & (numbers >= 0), (first << self.word_bits) | numbers, 0)
         distinct, back = np.unique(keys, return_inverse=True)
-        _, steps = _level(self.pairs).find(distinct.view(np.uint64), np.inf)
-        pair = np.where((first >= 0) & (numbers >= 0), 10 ** (-QUANTUM * steps)[back], 0.0)
+        _, steps = _level(self.pairs).find(distinct.view(np.uint64), -np.inf)
+        discounted = (1 - DISCOUNT) * 10 ** (QUANTUM * steps)
+        pair = np.where((first >= 0) & (numbers >= 0), discounted[back] / np.maximum(often, 1), 0.0)
         distinct, back = np.unique(np.maximum(first, 0), return_inverse=True)
         _, left = _level(self.leftovers).find(distinct.view(np.uint64), 1.0)
         left = np.where(first >= 0, left[back], 1.0)
@@ -172,30 +172,23 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     words = texts.mapInPandas(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("value"))
     words = stored(words, "word-counts")
     size = words.agg(F.count(F.lit(1)).alias("words"), F.coalesce(F.sum("value"), F.lit(0)).alias("tokens")).first()
-    top_bits = max(1, (size.words // BLOCK_KEYS).bit_length())
-    block = F.shiftrightunsigned("key", 64 - top_bits)
-    files = _write_level(words.withColumn("block", block), size.words, 64, "<i8", "word-level")
+    files = _write_level(words, size.words, 64, "<i8", "word-level")
     model = LanguageModel(tuple(files), size.tokens, size.words)
     if not size.words:
         return model
 
-    quantum = F.round(-F.log10((F.col("n") - DISCOUNT) / F.col("first_n")) / QUANTUM)
+    quantum = F.floor(F.log10((F.col("n") - DISCOUNT) / (1 - DISCOUNT)) / QUANTUM)
     pairs = (
-        texts.mapInPandas(model.count_pairs, "key long, n long, first_n long")
+        texts.mapInPandas(model.count_pairs, "key long, n long")
         .groupBy("key")
-        .agg(F.sum("n").alias("n"), F.max("first_n").alias("first_n"))
-        .filter(F.col("n") >= MIN_PAIRS)
-        .select("key", F.least(quantum, F.lit(255)).alias("value"), F.shiftright("key", model.word_bits).alias("first"))
+        .agg(F.sum("n").alias("n"))
+        .select("key", "n", F.least(quantum, F.lit(255)).alias("value"))
     )
     pairs = stored(pairs, "pair-counts")
-    count = pairs.count()
-    per_block = max(1, size.words * BLOCK_KEYS // max(1, count))
-    block = F.floor(F.col("first") / per_block)
-    pair_files = _write_level(pairs.withColumn("block", block), count, 2 * model.word_bits, "<u1", "pair-level")
-    taken = F.sum(F.pow(F.lit(10.0), -QUANTUM * F.col("value")))
-    left = pairs.groupBy(F.col("first").alias("key")).agg(F.greatest(1 - taken, F.lit(1e-6)).alias("value"))
-    left = left.withColumn("block", F.floor(F.col("key") / (1 + size.words // (1 + size.words // BLOCK_KEYS))))
-    left_files = _write_level(left, count, model.word_bits, "<f4", "leftover-level")
+    pair_files = _write_level(pairs.select("key", "value"), pairs.count(), 2 * model.word_bits, "<u1", "pair-level")
+    taken = F.sum((1 - DISCOUNT) * F.pow(F.lit(10.0), QUANTUM * F.col("value"))) / F.sum("n")
+    left = pairs.groupBy(F.shiftright("key", model.word_bits).alias("key")).agg((1 - taken).alias("value"))
+    left_files = _write_level(left, size.words, model.word_bits, "<f4", "leftover-level")
     return replace(model, pairs=tuple(pair_files), leftovers=tuple(left_files))
 
 

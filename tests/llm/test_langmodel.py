@@ -53,3 +53,11 @@ def test_odd_rows(spark):
     nothing = docs.filter("doc_id IS NULL")
     assert [r.base_score for r in score_texts(nothing).collect()] == [0.0]
     assert score_texts(docs.limit(0)).count() == 0
+
+
+def test_pairs_seen_once_count(spark):
+    docs = spark.createDataFrame([(2, "a b c"), (None, "a b c"), (None, "c b a")], "doc_id long, text string")
+    got = sorted(r.score for r in score_texts(docs).collect() if r.doc_id is None)
+    # A seen successor has the discounted count of 1 - 0.75; all successors share the rest by their words' frequency.
+    rest = 0.75 * 2 / 9
+    assert np.allclose(got, [4 * math.log10(rest), 4 * math.log10(0.25 + rest)])
