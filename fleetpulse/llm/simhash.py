@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.common import corpus_table, stored
+from fleetpulse.llm.common import TEXT_KEY, corpus_table, keyed, stored
 from fleetpulse.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -56,13 +56,13 @@ def text_fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``print``; a null text counts as empty and gets fingerprint zero."""
+    """``doc_id``, the text key and ``print``; a null text counts as empty and gets fingerprint zero."""
 
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series([text_fingerprint(t or b"", shingle_words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", fingerprint(F.col("text").cast("binary")).alias("print"))
+    return keyed(docs, fingerprint(F.col("text").cast("binary")).alias("print"))
 
 
 def near_pairs(left, right, masks, max_bits: int):
@@ -205,6 +205,19 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, size: int = SUBTREE)
     return visits.groupBy("node").applyInPandas(finish, "a long, b long")
 
 
+def _with_first(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """Fingerprints, each with ``first``: the smallest (id, text key) of the document's group."""
+    prints = stored(with_fingerprint(docs, shingle_words), "fingerprints")
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", TEXT_KEY))
+    distinct = stored(prints.groupBy("print").agg(F.min(row).alias("first")), "fingerprints")
+    roots = connected_components(near_links(distinct, max_bits))
+    rooted = distinct.join(roots, distinct["print"] == roots["node"], "left").select(
+        "print", "first", F.coalesce("root", "print").alias("root")
+    )
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    return prints.join(rooted.select("print", "root").join(firsts, "root").drop("root"), "print")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -216,15 +229,8 @@ def near_duplicate_groups(
     rest, but no group is named after it: ``component_id`` is null only when
     nothing in its group has an id.
     """
-    prints = stored(with_fingerprint(docs, shingle_words), "fingerprints")
-    distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "fingerprints")
-    roots = connected_components(near_links(distinct, max_bits))
-    rooted = distinct.join(roots, distinct["print"] == roots["node"], "left").select(
-        "print", "first", F.coalesce("root", "print").alias("root")
-    )
-    names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(names, "root").select("print", "component_id")
-    return prints.join(named, "print").select("doc_id", "print", "component_id")
+    groups = _with_first(docs, shingle_words, max_bits)
+    return groups.select("doc_id", "print", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -232,15 +238,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep of each group the document with the smallest id, with all its columns.
 
-    Documents without an id cannot be told apart by it and stay.
+    Different texts that share an id are different documents; rows that repeat
+    both count as one.  Documents without an id stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    extra = stored(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
-    kept = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
-    ids = docs.filter("doc_id IS NOT NULL").select("doc_id")
-    if ids.count() > ids.distinct().count():
-        kept = kept.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.filter("doc_id IS NULL"))
-    return kept
+    row = ["doc_id", TEXT_KEY]
+    groups = _with_first(docs, shingle_words, max_bits).filter("doc_id IS NOT NULL")
+    extra = stored(groups.filter(F.struct(*row) != F.col("first")).select(row).distinct(), "near-copies")
+    kept = docs.withColumn(TEXT_KEY, F.xxhash64("text")).join(extra, row, "left_anti")
+    rows = keyed(docs.filter("doc_id IS NOT NULL"))
+    if rows.count() > rows.distinct().count():
+        kept = kept.filter("doc_id IS NOT NULL").dropDuplicates(row).union(kept.filter("doc_id IS NULL"))
+    return kept.select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

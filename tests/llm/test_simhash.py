@@ -77,3 +77,11 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicate_groups(docs).count() == 0
     assert simhash.drop_near_duplicates(docs).count() == 0
+
+
+def test_different_texts_that_share_an_id_stay(spark):
+    one, two, three = ("a tale of two towns", "the price of tea rose again", "rain is due on monday")
+    rows = [(1, one), (1, two), (1, two), (2, one), (2, three), (3, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, one), (1, two), (2, three)]
