@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.common import TEXT_KEY, corpus_table, flattened, stored
 
-#: Shorter lines (brackets, list marks, single words) may repeat.
+#: Shorter lines go only when they repeat an earlier one exactly; one edit can make another word of them.
 MIN_CHARS = 20
 
 # Odd multiplier of the polynomial hash, and its inverse modulo 2^64.
@@ -54,20 +54,20 @@ def deletion_variants(line: str) -> tuple[int, np.ndarray]:
 
 
 def line_keys(docs: DataFrame) -> DataFrame:
-    """Per line of at least ``MIN_CHARS``: its place, its digest and the hashes of its halves."""
+    """Per line that is not blank: its place, its digest and, from ``MIN_CHARS`` on, the hashes of its halves."""
     text, size = F.col("line"), F.length("line")
     low, high = F.floor(size / 2).cast("int"), F.ceil(size / 2).cast("int")
     heads = [F.xxhash64(F.lit(1), F.left(text, n)) for n in (low, high)]
     tails = [F.xxhash64(F.lit(2), F.right(text, n)) for n in (low, high)]
     return (
         docs.select("id", TEXT_KEY, F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .filter(size >= MIN_CHARS)
+        .filter(text.rlike(r"\S"))
         .select(
             "id",
             TEXT_KEY,
             "at",
             F.unhex(F.md5("line")).alias("line"),
-            F.array_distinct(F.array(*heads, *tails)).alias("halves"),
+            F.when(size >= MIN_CHARS, F.array_distinct(F.array(*heads, *tails))).alias("halves"),
         )
     )
 
@@ -156,8 +156,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents without lines that repeat an earlier line, exactly or but for one edit.
 
     Earlier means a smaller ``doc_id``, then a higher place in the text.  Lines
-    under ``MIN_CHARS`` characters always stay, and so does every document, if
-    need be with an empty text.  All columns stay; ``n_chars``, where there is
+    under ``MIN_CHARS`` characters go only as exact repeats.  Blank lines always
+    stay, and so does every document, if need be with an empty text.  All columns stay; ``n_chars``, where there is
     one, follows the text.  A null text stays null.  Rows without an id come
     before all others; rows that repeat an id are ordered by their texts, and
     rows that repeat both count as one document.

@@ -1,4 +1,5 @@
 import random
+import re
 
 from fleetpulse.llm import linededup
 from fleetpulse.llm.linededup import drop_repeated_lines
@@ -18,12 +19,12 @@ def expected(rows):
     for doc_id, text in rows:
         left = []
         for line in (text or "").split("\n"):
-            if len(line) >= linededup.MIN_CHARS:
-                if not any(within_one_edit(line, other) for other in seen):
-                    left.append(line)
-                seen.append(line)
-            else:
+            long = len(line) >= linededup.MIN_CHARS
+            near = long and any(len(o) >= linededup.MIN_CHARS and within_one_edit(line, o) for o in seen)
+            if not near and line not in seen:
                 left.append(line)
+            if re.search(r"\S", line, re.ASCII):
+                seen.append(line)
         out.append((doc_id, None if text is None else "\n".join(left)))
     return out
 
@@ -56,3 +57,9 @@ def test_rows_without_id_repeated_rows_and_empty_table(spark):
     got = sorted(drop_repeated_lines(docs).collect(), key=str)
     assert [(r.doc_id, r.text) for r in got] == sorted([(5, ""), (5, ""), (None, line + "!"), (6, "x")], key=lambda r: f"Row(doc_id={r[0]}")
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_short_lines_go_as_exact_repeats_only(spark):
+    docs = spark.createDataFrame([(1, "Contents\n\n \nx"), (2, "Contents\n\n \nContent\ny")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert got == {1: "Contents\n\n \nx", 2: "\n \nContent\ny"}
