@@ -188,10 +188,10 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_TOKENS, group_pieces: int = G
         yield pieces.assign(sequence_id=group + sequence, offset=offset)
 
     groups = -(-pieces.count() // group_pieces) or 1
-    order = [F.desc("length"), "_row", "piece"]
+    order = [F.desc("length"), "_row", "piece", "ids_crc32"]
     placed = (
         pieces.withColumn("_row", F.coalesce("doc_id", F.lit(-1)))
-        .repartition(groups, F.xxhash64("_row", "piece"))
+        .repartition(groups, F.xxhash64("_row", "piece", "ids_crc32"))  # ids can be missing or repeated
         .sortWithinPartitions(*order)
         .select("_row", "piece", "start", "length", "ids_crc32", F.col("doc_id").isNull().alias("_no_id"))
         .mapInPandas(

@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from fleetpulse.llm.packing import pack_documents
+from fleetpulse.llm.packing import pack, pack_documents
 
 
 def test_pieces_and_places(spark):
@@ -44,3 +44,11 @@ def test_pieces_and_places(spark):
         assert end <= 1024
     assert len(sequences) <= 1.03 * sum(r.length for r in got) / 1024 + 1
     assert pack_documents(docs.limit(0), folder).count() == 0
+
+
+def test_texts_without_id_are_spread_over_groups(spark):
+    rows = [(None, 0, 0, 100, crc) for crc in range(200)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    got = pack(pieces, 1024, group_pieces=20).collect()
+    assert sorted(r.ids_crc32 for r in got) == list(range(200))
+    assert len({r.sequence_id >> 32 for r in got}) == 10
