@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.session import stored
+
 # Default block widths: id units (ids are unique, so a block never holds more
 # rows than this) and seconds of event time.
 ID_BLOCK_WIDTH = 1 << 20
@@ -155,6 +157,30 @@ def dense_position(
     return u.where(F.col(_SENT) == 1).drop(_SENT, _BLK, "_offset")
 
 
+def global_position(df: DataFrame, order: Sequence[str], out: str = "position") -> DataFrame:
+    """Add ``out``: 1, 2, 3 ... over the whole frame in ``order``; ties get any order.
+
+    The rows are sorted over the tasks by range and stored once, each with its
+    place in its range.  One offset per range makes these places global, so
+    what is counted is as many ranges as there are shuffle partitions, however
+    many rows there are.  Equal keys are split over ranges as well.
+    """
+    tie = "_scanned"
+    ranges = df.withColumn(tie, F.monotonically_increasing_id()).orderBy(*order, tie).drop(tie)
+    # The high bits of the id are the range's number, the low 33 bits count its rows.
+    ranges = stored(ranges.withColumn("_place", F.monotonically_increasing_id()), "positions")
+    ranges = ranges.withColumn("_range", F.shiftright("_place", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return (
+        ranges.join(F.broadcast(offsets), "_range")
+        .withColumn(out, F.col("_offset") + place + 1)
+        .select(*df.columns, out)
+    )
+
+
 def trailing_rows_window(
     df: DataFrame,
     keys: Sequence[str],

@@ -104,3 +104,12 @@ def test_global_lowest_ids(spark, rows, n, width):
     ranks = sorted((r.rank, r.id) for r in got.collect())
     assert [r for r, _ in ranks] == list(range(1, len(ranks) + 1))
     assert [i for _, i in ranks] == sorted(i for _, i in ranks)
+
+
+def test_global_position_counts_over_ranges(spark):
+    rows = [(i * 7919 % 1000, i) for i in range(1000)] + [(None, -1)] + [(5, -2)] * 500
+    d = spark.createDataFrame(rows, "k long, v long").repartition(5)
+    got = ordering.global_position(d, ["k"], "n").orderBy("n").collect()
+    assert [r.n for r in got] == list(range(1, 1502))
+    assert [r.k for r in got] == sorted([r[0] for r in rows], key=lambda k: (k is not None, k or 0))
+    assert ordering.global_position(d.limit(0), ["k"]).count() == 0
