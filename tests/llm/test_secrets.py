@@ -67,4 +67,4 @@ def test_allow_list():
     for text in [f"sha256-{blob}", f'"integrity": "{blob}"', f"commit {blob}", f"EXAMPLE{blob}"]:
         assert kinds(text) == []
     assert kinds("123E4567-E89B-12D3-A456-426614174000") == []
-    assert kinds("0" * 40 + "A") == [] == kinds("A" * 10_000 + "b1")
+    assert kinds("F0" * 20) == [] == kinds("A" * 10_000 + "b1")
