@@ -125,16 +125,22 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", scan("text").alias("secrets"))
 
 
+def _of_kinds(kinds: list[str]) -> Column:
+    return F.filter("secrets", lambda s: s["kind"].isin(kinds))
+
+
 def _places(secrets: Column) -> Column:
     return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Per document of a table root: known forms counted, a digest of their places, and all places."""
+def secret_places(docs: DataFrame) -> DataFrame:
+    """Per document: known forms counted by kind, a digest of their places, and all places as text."""
     forms = ["assign", *FORMS]
-    known = F.filter("secrets", lambda s: s["kind"].isin(forms))
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in forms]
-    found = scan_secrets(corpus_table(spark, root, "documents"))
-    return found.select(
-        "doc_id", *counts, F.sha2(_places(known), 256).alias("base_sha256"), _places(F.col("secrets")).alias("spans")
-    )
+    counts = [F.size(_of_kinds([kind])).cast("long").alias(f"n_{kind}") for kind in forms]
+    known, found = _places(_of_kinds(forms)), _places(F.col("secrets"))
+    return scan_secrets(docs).select("doc_id", *counts, F.sha2(known, 256).alias("base_sha256"), found.alias("spans"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where secrets stand in all documents of a table root."""
+    return secret_places(corpus_table(spark, root, "documents"))

@@ -5,8 +5,9 @@ import random
 import re
 import string
 from collections import Counter
+from hashlib import sha256
 
-from fleetpulse.llm.secrets import above_limit, find_spans, scan_secrets
+from fleetpulse.llm.secrets import above_limit, find_spans, scan_secrets, secret_places
 
 BASE64 = string.ascii_letters + string.digits + "+/"
 
@@ -68,3 +69,12 @@ def test_allow_list():
         assert kinds(text) == []
     assert kinds("123E4567-E89B-12D3-A456-426614174000") == []
     assert kinds("F0" * 20) == [] == kinds("A" * 10_000 + "b1")
+
+
+def test_places_as_text(spark):
+    key = "A1B2C3D4" * 5
+    text = f"é secret={'0a' * 16} {key}"
+    rows = secret_places(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).collect()
+    digest = sha256(b"assign:2:41,hex:9:41").hexdigest()
+    assert tuple(rows[0]) == (1, 1, 0, 1, digest, "assign:2:41,hex:9:41")
+    assert tuple(rows[1]) == (2, 0, 0, 0, sha256(b"").hexdigest(), "")
