@@ -34,8 +34,8 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# White space removed around timestamp text.
-WHITE_SPACE = " \t\n\r\f"
+# White space removed around text: every character that Unicode counts as such.
+WHITE_SPACE = "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def strip_space(c) -> Column:
@@ -100,6 +100,11 @@ def iso_utc(ts) -> Column:
     return F.concat(F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
 
 
+def iso_utc_short(ts) -> Column:
+    """Like ``iso_utc``, but without a fraction on whole seconds."""
+    return F.regexp_replace(iso_utc(ts), r"\.000000", "")
+
+
 def offset_text(ts, hours: int = EXPORT_OFFSET_HOURS) -> Column:
     """Export-clock time as text that states its true offset."""
     sign = "+" if hours >= 0 else "-"

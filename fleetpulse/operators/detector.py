@@ -37,7 +37,9 @@ from fleetpulse.operators.ordering import (
     id_block,
     top_n,
 )
+from fleetpulse.operators.quantiles import order_statistics
 from fleetpulse.operators.rollups import DEVICE
+from fleetpulse.session import stored
 
 WINDOW = 100
 LOOKBACK = 300
@@ -197,3 +199,30 @@ def rolling_anomalies(
     ]
     long = z.select("id", *keys, F.inline(F.array(*structs)))
     return long.where(F.abs("z_score") > _limit_of(F.col("sensor"), limits))
+
+
+def calibrate_limits(
+    processed: DataFrame,
+    limits: dict[str, float] = ZSCORE_LIMITS,
+    flagged_share: int = 100,
+    margin: float = 1e-9,
+    **rolling_options,
+) -> DataFrame:
+    """How many readings each metric's limit flags, and the limit that would flag few enough.
+
+    Every reading is scored as in ``rolling_zscores``, all series pooled.
+    ``suggested_limit`` is the smallest |z| that at most one reading in
+    ``flagged_share`` exceeds, exactly; null for a metric without scores.
+    ``margin`` keeps scores that equal the limit but for rounding from counting.
+    """
+    spark = processed.sparkSession
+    scores = rolling_zscores(processed, **rolling_options)
+    sizes = F.inline(F.array(*[F.struct(F.lit(m).alias("sensor"), F.abs(f"z_{m}").alias("size")) for m in METRICS]))
+    scored = stored(scores.select(sizes).where("size IS NOT NULL AND NOT isnan(size)"), "scored-readings")
+    over = F.count_if(F.col("size") > _limit_of(F.col("sensor"), {m: v + margin for m, v in limits.items()}))
+    counts = {r.sensor: (r.n, r.over) for r in scored.groupBy("sensor").agg(F.count("size").alias("n"), over.alias("over")).collect()}
+    suggested = order_statistics(scored, "sensor", "size", {m: n - n // flagged_share for m, (n, _) in counts.items()})
+    rows = [(m, counts.get(m, (0, 0))[0], float(limits[m]), counts.get(m, (0, 0))[1], suggested.get(m)) for m in METRICS]
+    return spark.createDataFrame(
+        rows, "sensor string, scored long, current_limit double, flagged long, suggested_limit double"
+    )

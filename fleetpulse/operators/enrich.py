@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import rules
 from fleetpulse.functions.timeparts import parse_timestamp, parse_timestamp_strict
 from fleetpulse.functions.rules import METRICS, nan_to_null
-from fleetpulse.operators.ordering import top_n_by_id
+from fleetpulse.operators.ordering import id_block, top_n_by_id
+from fleetpulse.session import stored
+
+# Ids per block when the raw and the processed table are compared.
+MISSED_BLOCK_WIDTH = 1 << 16
 
 PROCESSED_COLUMNS = (
     "id",
@@ -117,6 +121,29 @@ def unprocessed_readings(raw: DataFrame, processed: DataFrame) -> DataFrame:
     return raw.where(F.col("id") > F.lit(mark_value(processed)))
 
 
+def missed_readings(raw: DataFrame, processed: DataFrame, block_width: int = MISSED_BLOCK_WIDTH) -> DataFrame:
+    """Raw readings with a valid time, at or below the highest processed id, that were never processed.
+
+    They came late or under ids that the cursor had already passed.  Ids are
+    first compared by blocks of ``block_width``: where both tables hold the
+    same ids, by count and checksum, nothing is looked up.  Only the readings
+    of the other blocks are joined.
+    """
+    block = id_block("id", block_width).alias("_block")
+    passed = raw.where(F.col("id") <= F.lit(mark_value(processed)))
+    ids = F.struct(F.count(F.lit(1)), F.sum(F.hash("id").cast("long")), F.bit_xor(F.xxhash64("id")))
+    ours = with_parsed_time(passed.select("id", "timestamp")).groupBy(block).agg(ids.alias("_ours"))
+    theirs = processed.groupBy(block).agg(ids.alias("_theirs"))
+    differing = ours.join(theirs, "_block", "left").where(~F.col("_ours").eqNullSafe(F.col("_theirs")))
+    differing = stored(differing.select("_block"), "differing-blocks")
+
+    def of_differing(df: DataFrame) -> DataFrame:
+        return df.withColumn("_block", block).join(differing, "_block", "left_semi").drop("_block")
+
+    known = of_differing(processed.select("id"))
+    return with_parsed_time(of_differing(passed)).drop("ts").join(known, "id", "left_anti")
+
+
 def first_valid(pending: DataFrame, limit: int | None = 50_000) -> DataFrame:
     """The ``limit`` lowest-id rows with a valid time (all with ``limit=None``).
 

@@ -132,6 +132,26 @@ def running_max_before(
     return u.where(F.col(_SENT) == 1).drop(_SENT, _BLK)
 
 
+def running_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    block: Column,
+    out: str,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to this one."""
+    keys = list(keys)
+    d = df.withColumn(_BLK, block)
+    ends = d.groupBy(*keys, _BLK).agg(F.sum(value).alias("_bsum"))
+    wb = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select(*keys, _BLK, F.sum("_bsum").over(wb).alias(value))
+    u = _with_sentinels(d, carry)
+    w = Window.partitionBy(*keys, _BLK).orderBy(_SENT, *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    u = u.withColumn(out, F.sum(value).over(w))
+    return u.where(F.col(_SENT) == 1).drop(_SENT, _BLK)
+
+
 def dense_position(
     df: DataFrame,
     keys: Sequence[str],

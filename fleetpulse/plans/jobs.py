@@ -337,6 +337,10 @@ def duplicate_readings(spark, root):
 # ---------------------------------------------------------------- anomaly log
 
 
+def calibrate_anomaly_limits(spark, root):
+    return detector.calibrate_limits(_processed(spark, root))
+
+
 def anomalous_sensors(spark, root):
     return anomaly_log.anomalous_sensors(_anomalies(spark, root))
 

@@ -17,16 +17,25 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import timeparts as tp
 from fleetpulse.functions.rules import METRICS
 from fleetpulse.operators import anomaly_log, detector, enrich, exports
-from fleetpulse.operators.ordering import dense_position
-from fleetpulse.session import ensure_utc
+from fleetpulse.operators.ordering import dense_position, global_position
+from fleetpulse.session import ensure_utc, stored
 from fleetpulse.sources import csv_import, sinks
-from fleetpulse.sources.tables import create_tables, read_table, read_table_or_empty, spread, table_exists
+from fleetpulse.sources.tables import (
+    RAW_SCHEMA,
+    create_tables,
+    read_table,
+    read_table_or_empty,
+    spread,
+    table_exists,
+)
 
 RUN_TIME = dt.datetime(2025, 12, 1, 0, 0, 0)
 
 __all__ = [
     "create_tables",
     "append_readings",
+    "missed_readings",
+    "backfill_missed",
     "enrich_new",
     "import_backups",
     "replace_from_backups",
@@ -65,26 +74,47 @@ def _max_id(df: DataFrame) -> int:
 
 
 def append_readings(
-    spark: SparkSession, root: str, readings: DataFrame, order_by=("timestamp",), block=None
+    spark: SparkSession, root: str, readings: DataFrame, order_by=("timestamp",), backup: str | None = None
 ) -> int:
     """Append readings to the raw table, numbering them after its highest id.
 
-    Ids follow ``order_by`` (ties keep no particular order unless the columns
-    make them unique).  ``block`` is a column monotone in that order that
-    bounds the rows numbered in one task; by default the first order column.
-    Returns the rows appended.
+    Ids follow ``order_by`` without gaps; the readings are sorted over the tasks
+    by range, so no task numbers them all.  Times become ISO-8601 text in UTC
+    unless they are text already, NaN becomes null, and columns that the
+    readings lack are null.  ``backup`` names a headed CSV folder to which the same
+    readings are appended without ids.  Returns the rows appended.
     """
     ensure_utc(spark)
     create_tables(spark, root)
     start = _max_id(read_table(spark, root, "sensor_logs", ["id"]))
-    order = list(order_by)
-    blk = block if block is not None else F.col(order[0])
-    numbered = dense_position(readings.drop("id") if "id" in readings.columns else readings, [], order, blk, out="_rank")
-    numbered = numbered.withColumn("id", (F.lit(start) + F.col("_rank")).cast("long"))
-    for c in ("device_id", "timestamp", *METRICS, "compressor_status"):
-        if c not in numbered.columns:
-            numbered = numbered.withColumn(c, F.lit(None))
-    return sinks.append_table(numbered, root, "sensor_logs")
+    numbered = global_position(readings.drop("id"), order_by, "id").withColumn("id", F.col("id") + start)
+    if dict(numbered.dtypes)["timestamp"] != "string":
+        numbered = numbered.withColumn("timestamp", tp.iso_utc_short("timestamp"))
+    rows = numbered.select(
+        *[F.col(f.name) if f.name in numbered.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA]
+    )
+    rows = enrich.clean_metrics(rows)
+    appended = sinks.append_table(rows, root, "sensor_logs")
+    if backup:
+        sinks.backup_readings_csv(rows, backup)
+    return appended
+
+
+def missed_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Raw readings with a valid time that the enrichment cursor has passed over."""
+    raw = spread(read_table(ensure_utc(spark), root, "sensor_logs"))
+    return enrich.missed_readings(raw, read_table(spark, root, "processed_logs", ["id"]))
+
+
+def backfill_missed(spark: SparkSession, root: str) -> int:
+    """Enrich what the cursor has passed over and append it; a second run appends nothing.
+
+    Readings above the processed table's highest id are left to ``enrich_new``.
+    Returns the rows appended.
+    """
+    create_tables(spark, root)
+    missed = stored(missed_readings(spark, root), "missed-readings")
+    return sinks.append_table(enrich.enrich_readings(missed), root, "processed_logs")
 
 
 def import_backups(spark: SparkSession, root: str, lines: DataFrame) -> dict[str, int]:
@@ -110,8 +140,8 @@ def import_backups(spark: SparkSession, root: str, lines: DataFrame) -> dict[str
             "id",
             F.lit(None).cast("long").alias("device_id"),
             F.col("_f_timestamp").alias("timestamp"),
-            *[csv_import._metric_value(F.col(f"_f_{m}")).alias(m) for m in METRICS],
-            csv_import._status_value(F.col("_f_compressor_status")).alias("compressor_status"),
+            *[csv_import.number_value(F.col(f"_f_{m}")).alias(m) for m in METRICS],
+            csv_import.status_value(F.col("_f_compressor_status")).alias("compressor_status"),
         )
         inserted = sinks.append_table(rows, root, "sensor_logs")
         rejects = bound.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")

@@ -29,11 +29,11 @@ def _nn(c: str) -> str:
     return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
 
 
-_METRICS_NN = ", ".join(f"{_nn(m)} AS {m}" for m in _METRICS)
+METRICS_NN = ", ".join(f"{_nn(m)} AS {m}" for m in _METRICS)
 
 # Raw readings with a valid time as naive UTC ``ts`` and NaN as NULL.
 _ANALYZER = f"""WITH v AS (
-  SELECT id, device_id, {_parse('timestamp')} AS ts, {_METRICS_NN}, compressor_status
+  SELECT id, device_id, {_parse('timestamp')} AS ts, {METRICS_NN}, compressor_status
   FROM sensor_logs
 ), a AS (SELECT * FROM v WHERE ts IS NOT NULL)
 """
@@ -390,6 +390,16 @@ ROLLING_ANOMALIES = _ROLLING + "\nUNION ALL\n".join(
     for m, v in _LIMITS.items()
 )
 
+CALIBRATE_ANOMALY_LIMITS = _ROLLING + ", s AS (" + " UNION ALL ".join(
+    f"SELECT '{m}' AS sensor, abs(z_{m}) AS size, {v}::DOUBLE AS current_limit FROM r WHERE z_{m} IS NOT NULL"
+    for m, v in _LIMITS.items()
+) + """), o AS (
+  SELECT *, row_number() OVER (PARTITION BY sensor ORDER BY size) AS place, count(*) OVER (PARTITION BY sensor) AS n FROM s
+)
+SELECT sensor, count(*) AS scored, any_value(current_limit) AS current_limit,
+       count(*) FILTER (size > current_limit + 1e-9) AS flagged, max(size) FILTER (place = n - n // 100) AS suggested_limit
+FROM o GROUP BY sensor"""
+
 DETECT_AND_LOG_ANOMALIES = _LATEST_SLICE + _SLICE_LONG + _SCORES + f""", f AS (
   SELECT * FROM z WHERE abs(z) > {_LIMIT_CASE}
   AND NOT EXISTS (SELECT 1 FROM anomalies a WHERE a.device_id = z.device_id AND a.reading_id = z.reading_id
@@ -402,7 +412,7 @@ FROM f"""
 
 # ---------------------------------------------------------------- enrichment and cursor
 
-_ENRICHED_COLUMNS = f"""id, device_id, ts AS timestamp, {_METRICS_NN.replace(" AS ", " AS ")}, compressor_status,
+_ENRICHED_COLUMNS = f"""id, device_id, ts AS timestamp, {METRICS_NN.replace(" AS ", " AS ")}, compressor_status,
   CASE WHEN {_nn('pressure')} < 100 THEN 'LOW' WHEN {_nn('pressure')} > 180 THEN 'HIGH' ELSE 'NORMAL' END AS pressure_status,
   CASE WHEN {_nn('flow_rate')} >= 50 THEN 1 ELSE 0 END AS flow_ok,
   CAST(hour(ts) AS INTEGER) AS hour, CAST(ts AS DATE) AS event_date"""
@@ -496,7 +506,7 @@ SELECT device_id, strftime(e, '%Y-%m-%d %H:00:00') AS hour_block, count(*) AS re
 ) + " FROM p GROUP BY ALL"
 
 BACKUP_READINGS_CSV = f"""
-SELECT timestamp, {_METRICS_NN}, compressor_status FROM sensor_logs"""
+SELECT timestamp, {METRICS_NN}, compressor_status FROM sensor_logs"""
 
 METRIC_GAPS = """
 WITH long AS (
@@ -587,6 +597,7 @@ BY_QUERY = {
     "flag_anomalies_lagged": FLAG_ANOMALIES_LAGGED,
     "rolling_zscores": ROLLING_ZSCORES,
     "rolling_anomalies": ROLLING_ANOMALIES,
+    "calibrate_anomaly_limits": CALIBRATE_ANOMALY_LIMITS,
     "detect_and_log_anomalies": DETECT_AND_LOG_ANOMALIES,
     "enrich_readings": ENRICH_READINGS,
     "enrich_new_readings": ENRICH_NEW_READINGS,

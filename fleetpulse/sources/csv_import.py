@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.rules import METRICS
-from fleetpulse.operators.ordering import dense_position
+from fleetpulse.functions.timeparts import strip_space
+from fleetpulse.operators.ordering import dense_position, last_known, previous_value, running_sum
+from fleetpulse.session import stored
 
 # Columns a backup must name in its header (exact, case-sensitive).
 READING_COLUMNS = ("timestamp", "pressure", "temperature", "flow_rate", "vibration", "humidity", "compressor_status")
@@ -26,16 +28,22 @@ READING_COLUMNS = ("timestamp", "pressure", "temperature", "flow_rate", "vibrati
 # field, the first and empty ones included, starts with one.
 FIELD_REGEX = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
 
+# A line that ends in a quoted field: complete fields, then a quote that isn't closed.
+OPEN_REGEX = r'\A(?:(?:"(?:[^"]++|"")*+"(?=,)|(?!"(?:[^"]++|"")*+\z)[^,]*+),)*+"(?:[^"]++|"")*+\z'
+
 # A decimal number with an optional exponent.
-NUMBER_REGEX = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_REGEX = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # Lines grouped for numbering: per file, this many lines at most per task.
 LINE_BLOCK = 1 << 20
 
+# Lines that one record may span.
+RECORD_LINES = 1000
+
 
 def clean_line(c: Column) -> Column:
     """Drop a leading byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(c, "^﻿", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(c, "^﻿", ""), r"\r\z", "")
 
 
 def split_fields(c: Column) -> Column:
@@ -54,29 +62,25 @@ def split_fields(c: Column) -> Column:
     return F.transform(tokens, unquote)
 
 
-def _is_number(v: Column) -> Column:
-    return v.rlike(NUMBER_REGEX)
+def number_value(v: Column) -> Column:
+    """The text as a number, null if it isn't one; a null text has none."""
+    t = strip_space(v)
+    return F.when(t.rlike(NUMBER_REGEX), t.try_cast("double"))
 
 
 def _metric_ok(v: Column) -> Column:
-    t = F.trim(v)
-    return v.isNull() | (t == "") | (F.lower(t) == "nan") | _is_number(t)
-
+    t = strip_space(v)
+    return v.isNull() | (t == "") | (F.lower(t) == "nan") | number_value(v).isNotNull()
 
-def _metric_value(v: Column) -> Column:
-    t = F.trim(v)
-    return F.when(_is_number(t), t.cast("double"))
 
-
-def _status_value(v: Column) -> Column:
-    d = F.when(_is_number(F.trim(v)), F.trim(v).cast("double"))
+def status_value(v: Column) -> Column:
+    d = number_value(v)
     fits = (d == F.floor(d)) & (d >= -2147483648) & (d <= 2147483647)
     return F.when(fits, d.cast("int"))
 
 
 def _status_ok(v: Column) -> Column:
-    t = F.trim(v)
-    return v.isNull() | (t == "") | _status_value(v).isNotNull()
+    return v.isNull() | (strip_space(v) == "") | status_value(v).isNotNull()
 
 
 def bind_lines(lines: DataFrame) -> DataFrame:
@@ -129,8 +133,8 @@ def accepted_readings(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         F.col("_f_timestamp").alias("timestamp"),
-        *[_metric_value(F.col(f"_f_{m}")).alias(m) for m in METRICS],
-        _status_value(F.col("_f_compressor_status")).alias("compressor_status"),
+        *[number_value(F.col(f"_f_{m}")).alias(m) for m in METRICS],
+        status_value(F.col("_f_compressor_status")).alias("compressor_status"),
     )
 
 
@@ -151,23 +155,80 @@ def import_readings(lines: DataFrame, max_raw_id: int) -> DataFrame:
     return a.select("id", "file_name", "line_no", "timestamp", *METRICS, "compressor_status")
 
 
+def _open_ended(line: Column) -> Column:
+    """Whether a line that begins outside of quotes ends inside a quoted field."""
+    return line.contains('"') & line.rlike(OPEN_REGEX)
+
+
+def _record_spans(lines: DataFrame) -> DataFrame:
+    """First and last line of each record that spans several lines.
+
+    What a line does to an open quote depends on the lines before it: it may open
+    or close one whatever came before, leave it as it is, or turn it around.
+    Turns are counted, and the last line with a fixed outcome says where the
+    count began.  Only lines with a quote matter, and they are taken in blocks.
+    """
+    text = clean_line(F.col("line"))
+    quoted = lines.where(text.contains('"')).select(
+        "file_name",
+        "line_no",
+        _open_ended(text).cast("int").alias("outside"),
+        _open_ended(F.concat(F.lit('"'), text)).cast("int").alias("inside"),
+    )
+    series = (["file_name"], ["line_no"])
+    block = F.floor(F.col("line_no") / F.lit(LINE_BLOCK))
+    turned = F.col("turns") % 2
+    d = quoted.withColumn("turn", F.expr("int(outside > inside)"))
+    d = running_sum(d, *series, "turn", block, "turns")
+    d = d.withColumn("fixed", F.when(F.col("outside") == F.col("inside"), F.col("outside").bitwiseXOR(turned)))
+    d = last_known(d, *series, "fixed", block, "since")
+    d = d.withColumn("open", F.coalesce("since", F.lit(0)).bitwiseXOR(turned))
+    d = previous_value(d, *series, "open", block, "was_open")
+    d = d.withColumn("begins", F.when(F.coalesce("was_open", F.lit(0)) == 0, F.col("line_no")))
+    d = last_known(d, *series, "begins", block, "first")
+    spans = d.where("was_open = 1").groupBy("file_name", "first").agg(
+        F.max("line_no").alias("last"), F.max_by("open", "line_no").alias("open")
+    )
+    return spans.where((F.col("open") == 0) & (F.col("last") - F.col("first") < RECORD_LINES)).drop("open")
+
+
+def join_records(lines: DataFrame) -> DataFrame:
+    """Join lines that a quoted line break has cut: (file_name, line_no of the first, line).
+
+    A quote that isn't closed within ``RECORD_LINES`` lines is text, so that a stray
+    one doesn't swallow what follows.
+    """
+    spans = stored(_record_spans(lines), "record-spans")
+    if spans.isEmpty():
+        return lines
+    parts = spans.select("file_name", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
+    marked = lines.join(parts, ["file_name", "line_no"], "left")
+    part = F.struct("line_no", "line")
+    whole = marked.where("first IS NOT NULL").groupBy("file_name", F.col("first").alias("line_no")).agg(
+        F.array_join(F.array_sort(F.collect_list(part))["line"], "\n").alias("line")
+    )
+    return marked.where("first IS NULL").drop("first").unionByName(whole)
+
+
 def read_text_lines(spark: SparkSession, path: str, with_line_id: bool = True) -> DataFrame:
-    """Read text files as ``(line_id, file_name, line_no, line)`` rows.
+    """Read CSV text files as ``(line_id, file_name, line_no, line)`` rows, one per record.
 
     Files are split across tasks as usual; a line's number is its rank within
     its split plus the lines of the file's earlier splits, which come from a
-    one-row-per-split count.  ``line_id`` numbers all lines in file and line
+    one-row-per-split count.  A record whose quoted fields hold line breaks is one
+    row with the number of its first line.  ``line_id`` numbers all rows in file and line
     order; the import does not need it, so ``with_line_id=False`` skips that
     second numbering and returns ``(file_name, line_no, line)``.
     """
-    d = spark.read.text(path).select(
+    d = spark.read.text(path, lineSep="\n").select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_seq"),
     )
     d = dense_position(d, ["file_name"], ["_start", "_seq"], F.col("_start"), out="line_no")
-    d = d.withColumn("line_no", F.col("line_no").cast("int"))
+    d = join_records(d.select("file_name", F.col("line_no").cast("int"), "line"))
+    d = d.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
     if not with_line_id:
         return d.select("file_name", "line_no", "line")
     block = F.struct(F.col("file_name"), F.floor(F.col("line_no") / F.lit(LINE_BLOCK)))

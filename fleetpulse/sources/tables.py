@@ -64,14 +64,25 @@ IMPORT_LINES_SCHEMA = T.StructType(
     ]
 )
 
+# Readings as received, not yet numbered.
+INCOMING_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType(), False),
+        T.StructField("device_id", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        *RAW_SCHEMA.fields[3:],
+    ]
+)
+
 SCHEMAS = {
     "sensor_logs": RAW_SCHEMA,
     "processed_logs": PROCESSED_SCHEMA,
     "anomalies": ANOMALY_SCHEMA,
     "import_lines": IMPORT_LINES_SCHEMA,
+    "incoming_readings": INCOMING_SCHEMA,
 }
 
-# Tables the application owns and creates; import_lines is an input only.
+# Tables the application owns and creates; the others are inputs only.
 OWNED_TABLES = ("sensor_logs", "processed_logs", "anomalies")
 
 # The processed table is partitioned by UTC date so time filters prune files.

@@ -15,6 +15,7 @@ from fleetpulse.session import ensure_utc, scratch_path
 from fleetpulse.sources.tables import read_table
 from fleetpulse.streaming import jobs
 from fleetpulse.streaming.sources import stream_table
+from fleetpulse.streaming.upserts import read_upserts
 
 DRAIN = {"availableNow": True}
 
@@ -47,12 +48,12 @@ def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_rollups(spark: SparkSession, root: str) -> DataFrame:
     sink = _run(spark, root, "processed_logs", "stream_rollups", jobs.start_rollups)
-    return jobs.read_upserts(spark, sink, ["device_id", "hour_block"])
+    return read_upserts(spark, sink, ["device_id", "hour_block"])
 
 
 def stream_live_status(spark: SparkSession, root: str) -> DataFrame:
     sink = _run(spark, root, "processed_logs", "stream_live_status", jobs.start_live_status)
-    return jobs.read_upserts(spark, sink, ["device_id"])
+    return read_upserts(spark, sink, ["device_id"])
 
 
 def stream_anomalies(spark: SparkSession, root: str) -> DataFrame:

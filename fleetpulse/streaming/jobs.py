@@ -27,6 +27,7 @@ from fleetpulse.operators.dashboard import live_status
 from fleetpulse.operators.detector import rolling_anomalies
 from fleetpulse.operators.ordering import join_null_safe
 from fleetpulse.operators.states import hysteresis_state, state_transitions
+from fleetpulse.streaming.upserts import COMPACT_EVERY, upsert
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
@@ -64,32 +65,7 @@ def start_alerts(
     return _write(alerts.threshold_alerts(_spread(raw_stream, spread_to)), sink, checkpoint, trigger)
 
 
-# ---------------------------------------------------------------- versioned upserts
-
-
-def _upsert(sink: str):
-    """foreachBatch writer: each batch's changed rows go to their own batch folder.
-
-    A replayed batch overwrites its own folder, so the sink stays exact under
-    at-least-once delivery; readers keep the newest version of each key.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
-
-    return write
-
-
-def read_upserts(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
-    """The current rows of a versioned upsert folder: newest batch per key.
-
-    ``batch_id`` comes from the ``batch_id=<n>`` folder names.
-    """
-    d = spark.read.parquet(sink)
-    value_cols = [c for c in d.columns if c not in (*keys, "batch_id")]
-    latest = d.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
-
+# ---------------------------------------------------------------- reports kept current
 
 # Report grains a rollup stream can keep, as labels on the export clock.
 ROLLUP_GRAINS = {
@@ -108,13 +84,15 @@ def start_rollups(
     watermark: str | None = None,
     keys: Sequence[str] = ("device_id",),
     grain: str = "hour_block",
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Per-device metric means on the export clock, kept current as readings stream in.
 
     ``grain`` is one of ``ROLLUP_GRAINS`` (minute, hour, day or weekday).
     Late readings update their old bucket.  Without ``watermark`` nothing is
     ever dropped and the state holds one row per bucket; with one, buckets
-    older than the watermark are finalised and their state is freed.
+    older than the watermark are finalised and their state is freed.  The stored
+    report is compacted after every ``compact_every`` batches.
     """
     s = processed_stream
     if watermark:
@@ -126,21 +104,26 @@ def start_rollups(
     return (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert(sink))
+        .foreachBatch(upsert(sink, [*keys, *labels], compact_every))
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
     )
 
 
 def start_live_status(
-    processed_stream: DataFrame, sink: str, checkpoint: str, trigger=None, keys: Sequence[str] = ("device_id",)
+    processed_stream: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger=None,
+    keys: Sequence[str] = ("device_id",),
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Each device's highest-id reading, graded, upserted every batch."""
     return (
         live_status(processed_stream, keys, streaming=True)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert(sink))
+        .foreachBatch(upsert(sink, keys, compact_every))
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
     )

@@ -4,12 +4,15 @@ Each test works on its own copy of the smallest sample tables.
 """
 
 import datetime as dt
+import itertools
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.rules import METRICS
+from fleetpulse.operators import enrich
 from fleetpulse.plans import jobs, pipeline
 from fleetpulse.sources import csv_import, sinks
 from fleetpulse.sources.tables import PARTITION_COLUMNS, RAW_SCHEMA, create_tables, read_table, table_path
@@ -111,15 +114,17 @@ def test_backup_round_trip(spark, tmp_path):
         (3, 5, None, 100.0, 41.0, 0.0, 4.0, 30.0, None),
         (4, 5, "", 1.0, 2.0, 3.0, 4.0, 5.0, 2),
         (5, 5, 'junk, with "quotes"', -0.0, 1.5e10, 3.0, 4.0, 5.0, 1),
+        (6, 5, "2025-01-01\n00:00:00", 1.0, 2.0, 3.0, 4.0, 5.0, 1),
+        (7, 5, '\n"\n",\r\n,"x"\n\n', 1.0, 2.0, 3.0, 4.0, 5.0, 1),
     ]
     raw = spark.createDataFrame(rows, RAW_SCHEMA)
     path = str(tmp_path / "backup")
-    assert sinks.backup_readings_csv(raw, path) == 5
+    assert sinks.backup_readings_csv(raw, path) == 7
     lines = csv_import.read_text_lines(spark, path)
     rejects = csv_import.import_rejects(lines).collect()
     assert rejects == []
     back = csv_import.import_readings(lines, 100).orderBy("id").collect()
-    assert [r.id for r in back] == [101, 102, 103, 104, 105]
+    assert [r.id for r in back] == list(range(101, 108))
     for src, got in zip(rows, back):
         assert got.timestamp == src[2]
         for i, m in enumerate(METRICS):
@@ -142,6 +147,32 @@ def test_read_text_lines_numbers_lines(spark, tmp_path):
     assert [(f, n, line.lstrip("﻿")) for f, n, line in got if f == "b.csv"] == [("b.csv", 1, "h2"), ("b.csv", 2, "z")]
 
 
+def test_records_over_several_lines(spark, tmp_path, monkeypatch):
+    rng = random.Random(12)
+    values = ["a", "", "x,y", 'say ""hi""', "two\nlines", "\n", '""\n""', "end\n", "\r\nb"]
+    folder = tmp_path / "files"
+    folder.mkdir()
+    want = []
+    for name in ("a.csv", "b.csv"):
+        records = [",".join(f'"{v}"' if set(v) & set(',\n"') else v for v in rng.choices(values, k=3)) for _ in range(300)]
+        records[0] = "h"
+        (folder / name).write_bytes("".join(r + "\r\n" for r in records).encode())
+        starts = itertools.accumulate([1, *[1 + r.count("\n") for r in records]])
+        want += [(name, n, r) for n, r in zip(starts, records, strict=False)]
+    # Small blocks carry open quotes over many boundaries.
+    monkeypatch.setattr(csv_import, "LINE_BLOCK", 7)
+    got = csv_import.read_text_lines(spark, str(folder), with_line_id=False).collect()
+    assert sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in got) == want
+
+
+def test_quotes_that_never_close_are_text(spark, tmp_path):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    (folder / "a.csv").write_text('h\n"open\nb\nc\n')
+    got = csv_import.read_text_lines(spark, str(folder)).orderBy("line_no").collect()
+    assert [r.line for r in got] == ["h", '"open', "b", "c"]
+
+
 def test_import_rules(spark):
     # made-up backup lines covering each rule
     lines = [
@@ -218,6 +249,64 @@ def test_append_readings_numbers_after_max(spark, tmp_path):
     assert got == [(1, "2025-10-30T00:00:01Z"), (2, "2025-10-30T00:00:02Z"), (3, "2025-10-30T00:00:00Z")]
 
 
+def test_appended_readings_follow_their_receipt(spark, tmp_path):
+    root = str(tmp_path / "t")
+    # made-up readings
+    received = [
+        (30, 1, dt.datetime(2025, 1, 1, 0, 0, 1), float("nan")),
+        (10, 1, dt.datetime(2025, 1, 3, 0, 0, 1, 120000), 5.0),
+        (20, 2, None, None),
+    ]
+    rows = spark.createDataFrame(received, "seq long, device_id long, timestamp timestamp, pressure double")
+    assert pipeline.append_readings(spark, root, rows, ["seq"], backup=str(tmp_path / "backup")) == 3
+    got = read_table(spark, root, "sensor_logs").orderBy("id").select("id", "device_id", "timestamp", "pressure").collect()
+    assert [tuple(r) for r in got] == [
+        (1, 1, "2025-01-03T00:00:01.120000+00:00", 5.0),
+        (2, 2, None, None),
+        (3, 1, "2025-01-01T00:00:01+00:00", None),
+    ]
+    lines = csv_import.read_text_lines(spark, str(tmp_path / "backup"), with_line_id=False)
+    backup = csv_import.accepted_readings(lines).orderBy("file_name", "line_no").collect()
+    assert [(r.timestamp, r.pressure) for r in backup] == [(r.timestamp, r.pressure) for r in got]
+
+
+def test_missed_readings_are_backfilled_once(spark, tmp_path):
+    root = str(tmp_path / "t")
+    time = "2025-10-30T00:00:00Z"
+
+    def raw(ids):
+        # made-up readings
+        return spark.createDataFrame([(i, 1, "junk" if i % 100 == 7 else time) for i in ids], "id long, device_id long, timestamp string")
+
+    def add(ids):
+        sinks.append_table(raw(ids).select("*", *[F.lit(None).alias(m) for m in (*METRICS, "compressor_status")]), root, "sensor_logs")
+
+    add([1, 2, 4])
+    assert pipeline.enrich_new(spark, root) == 3
+    add([3, 5, 6])
+    assert pipeline.backfill_missed(spark, root) == 1
+    assert pipeline.backfill_missed(spark, root) == 0
+    assert {r.id for r in read_table(spark, root, "processed_logs").collect()} == {1, 2, 3, 4}
+
+    ids = range(1, 2001)
+    known = [i for i in ids if i % 100 != 7 and i not in (500, 501, 1500)]
+    every = raw(ids)
+    processed = spark.createDataFrame([(i,) for i in [*known, 5000]], "id long")
+    missed = enrich.missed_readings(every, processed, block_width=100)
+    assert sorted(r.id for r in missed.collect()) == [500, 501, 1500]
+
+
+def test_odd_characters_in_numbers(spark):
+    header = "timestamp,pressure,temperature,flow_rate,vibration,humidity,compressor_status"
+    odd = ["\x85", "\u2028", "\v", "\t", "\xa0", "\n"]
+    # made-up backup lines
+    texts = [header, *[f"t,1{c},2,3,4,5,1" for c in odd], *[f"t,1,2,3,4,5,{c}1{c}" for c in odd], *[f"t,1{c}1,2,3,4,5,1" for c in odd]]
+    lines = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(texts)], "file_name string, line_no int, line string")
+    accepted = csv_import.accepted_readings(lines).orderBy("line_no").collect()
+    assert [(r.line_no, r.pressure, r.compressor_status) for r in accepted] == [(i, 1.0, 1) for i in range(2, 14)]
+    assert [r.line_no for r in csv_import.import_rejects(lines).orderBy("line_no").collect()] == list(range(14, 20))
+
+
 def test_approx_profile_within_bounds(spark, data_dir):
     from fleetpulse.operators import quality
 

@@ -18,6 +18,7 @@ from fleetpulse.operators import alerts, dashboard, detector, enrich, states
 from fleetpulse.sources.tables import PROCESSED_SCHEMA, read_table, table_path
 from fleetpulse.streaming import drain, jobs
 from fleetpulse.streaming.sources import stream_table
+from fleetpulse.streaming.upserts import compact_upserts, read_upserts, upsert
 from tests.conftest import assert_same_rows
 
 DRAIN = {"availableNow": True}
@@ -102,7 +103,7 @@ def test_stream_anomalies(spark, tmp_path, processed):
 
 def test_stream_rollups(spark, tmp_path, processed):
     sink = _run_in_two_steps(spark, tmp_path, "processed_logs", processed, jobs.start_rollups)
-    got = jobs.read_upserts(spark, sink, ["device_id", "hour_block"])
+    got = read_upserts(spark, sink, ["device_id", "hour_block"])
     from fleetpulse.functions import timeparts as tp
 
     hour = tp.label(tp.export_clock("timestamp"), "hour_block")
@@ -114,7 +115,7 @@ def test_stream_rollups(spark, tmp_path, processed):
 
 def test_stream_live_status(spark, tmp_path, processed):
     sink = _run_in_two_steps(spark, tmp_path, "processed_logs", processed, jobs.start_live_status)
-    got = jobs.read_upserts(spark, sink, ["device_id"])
+    got = read_upserts(spark, sink, ["device_id"])
     want = dashboard.live_status(processed)
     assert_same_rows(got.collect(), want.select(*got.columns).collect())
 
@@ -190,7 +191,7 @@ def test_stream_rollups_by_day(spark, tmp_path, processed):
     from fleetpulse.operators import exports
 
     sink = _run_in_two_steps(spark, tmp_path, "processed_logs", processed, partial(jobs.start_rollups, grain="day"))
-    got = jobs.read_upserts(spark, sink, ["device_id", "day"]).select("device_id", "day", "humidity")
+    got = read_upserts(spark, sink, ["device_id", "day"]).select("device_id", "day", "humidity")
     want = exports.avg_humidity_by_day_export(processed)
     assert_same_rows(got.collect(), want.select(*got.columns).collect(), got.columns, {"humidity": 1e-9})
 
@@ -202,6 +203,48 @@ def test_stream_rollups_with_watermark_runs(spark, tmp_path, processed):
     # still holds a count and means.
     start = partial(jobs.start_rollups, grain="hour_block", watermark="1 day")
     sink = _run_in_two_steps(spark, tmp_path, "processed_logs", processed, start)
-    got = jobs.read_upserts(spark, sink, ["device_id", "hour_block"])
+    got = read_upserts(spark, sink, ["device_id", "hour_block"])
     assert got.count() > 0
     assert got.where("readings < 1").count() == 0
+
+
+def _stored_rows(spark, sink):
+    files = spark.read.option("recursiveFileLookup", True)
+    return files.parquet(*[f"{sink}/{area}" for area in "ab" if os.path.exists(f"{sink}/{area}")])
+
+
+def test_compacted_report(spark, tmp_path):
+    sink = str(tmp_path / "report")
+    write = upsert(sink, ["k"], compact_every=None)
+
+    def batch(number, rows):
+        write(spark.createDataFrame(rows, "k long, v long"), number)
+
+    def report():
+        return sorted((tuple(r) for r in read_upserts(spark, sink, ["k"]).collect()), key=lambda r: (r[0] is not None, r))
+
+    batch(0, [(1, 10), (2, 20), (None, 1)])
+    batch(1, [(2, 21), (3, 30)])
+    before = report()
+    assert _stored_rows(spark, sink).count() == 5
+    assert compact_upserts(spark, sink, ["k"])
+    assert report() == before and _stored_rows(spark, sink).count() == 4
+    assert not compact_upserts(spark, sink, ["k"])
+    # The last batch comes again, as after a failure, and then a new one.
+    batch(1, [(2, 21), (3, 30)])
+    assert report() == before
+    batch(2, [(1, 12)])
+    assert compact_upserts(spark, sink, ["k"])
+    assert report() == sorted([(1, 12), *[r for r in before if r[0] != 1]], key=lambda r: (r[0] is not None, r))
+    assert _stored_rows(spark, sink).count() == 4
+
+
+def test_running_stream_compacts_its_report(spark, tmp_path, processed):
+    def start(*args):
+        return jobs.start_rollups(*args, compact_every=2)
+
+    sink = _run_in_two_steps(spark, tmp_path, "processed_logs", processed, start)
+    assert sorted(os.path.basename(f) for f in glob.glob(f"{sink}/*/batch_id=*")) == ["batch_id=-1", "batch_id=2"]
+    got = read_upserts(spark, sink, ["device_id", "hour_block"])
+    assert got.agg(F.sum("readings")).first()[0] == processed.count()
+    assert got.count() == got.select("device_id", "hour_block").distinct().count()
