@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.session import ensure_utc, scratch_path
 from fleetpulse.sources.tables import read_table
 from fleetpulse.streaming import jobs
+from fleetpulse.streaming.series import read_batches
 from fleetpulse.streaming.sources import stream_table
 from fleetpulse.streaming.upserts import read_upserts
 
@@ -58,14 +59,14 @@ def stream_live_status(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_anomalies(spark: SparkSession, root: str) -> DataFrame:
     sink = _run(spark, root, "processed_logs", "stream_anomalies", jobs.start_anomalies)
-    return jobs.repair_anomalies(spark.read.parquet(sink), read_table(spark, root, "processed_logs"))
+    return jobs.repair_anomalies(read_batches(spark, sink), read_table(spark, root, "processed_logs"))
 
 
 def stream_transitions(spark: SparkSession, root: str) -> DataFrame:
     sink = _run(spark, root, "processed_logs", "stream_transitions", jobs.start_transitions)
-    return jobs.repair_transitions(spark.read.parquet(sink), read_table(spark, root, "processed_logs"))
+    return jobs.repair_transitions(read_batches(spark, sink), read_table(spark, root, "processed_logs"))
 
 
 def stream_hysteresis(spark: SparkSession, root: str) -> DataFrame:
     sink = _run(spark, root, "sensor_logs", "stream_hysteresis", jobs.start_hysteresis)
-    return jobs.repair_hysteresis(spark.read.parquet(sink), read_table(spark, root, "sensor_logs"))
+    return jobs.repair_hysteresis(read_batches(spark, sink), read_table(spark, root, "sensor_logs"))

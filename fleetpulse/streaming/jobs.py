@@ -10,23 +10,20 @@ written twice.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetpulse.functions import rules
 from fleetpulse.functions import timeparts as tp
-from fleetpulse.functions.rules import METRICS, ZSCORE_LIMITS, ZSCORE_TIE
-from fleetpulse.functions.stats import zscores
+from fleetpulse.functions.rules import METRICS, ZSCORE_LIMITS
 from fleetpulse.operators import alerts, enrich
 from fleetpulse.operators.dashboard import live_status
 from fleetpulse.operators.detector import rolling_anomalies
-from fleetpulse.operators.ordering import join_null_safe
 from fleetpulse.operators.states import hysteresis_state, state_transitions
+from fleetpulse.streaming.series import continued, newest, repaired
 from fleetpulse.streaming.upserts import COMPACT_EVERY, upsert
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
@@ -129,79 +126,12 @@ def start_live_status(
     )
 
 
-# ---------------------------------------------------------------- stateful, per device
+# ---------------------------------------------------------------- dependent on earlier rows
 
 
-def _repaired(streamed: DataFrame, source: DataFrame, recompute, order: str, keys: Sequence[str]) -> DataFrame:
-    """Replace what a late row may have changed by the batch result.
-
-    A row is late when rows after it, by ``order``, came in an earlier batch.
-    Per series, everything from the first late row on is recomputed; what lies
-    before it, and series without late rows, stay as streamed.
-    """
-    keys = list(keys)
-    since = streamed.where("late").groupBy(*keys).agg(F.min(order).alias("_from"))
-    kept = join_null_safe(streamed.where(~F.col("late")).drop("late"), since, keys, "left")
-    kept = kept.where(F.col("_from").isNull() | (F.col(order) < F.col("_from"))).drop("_from")
-    affected = join_null_safe(source, since.select(*keys), keys, "left_semi")
-    redone = join_null_safe(recompute(affected), since, keys).where(F.col(order) >= F.col("_from"))
-    return kept.unionByName(redone.select(*kept.columns))
-
-
-ROLLING_OUT = "id long, device_id long, sensor string, value double, z_score double, late boolean"
-ROLLING_STATE = "ids array<long>, " + ", ".join(f"{m} array<double>" for m in METRICS)
-
-
-def _rolling_state_fn(window: int, limits: dict[str, float]):
-    def fn(key, pdfs, state):
-        new = pd.concat(list(pdfs), ignore_index=True)
-        if state.exists:
-            st = state.get
-            old = pd.DataFrame({"id": list(st[0]), **{m: list(st[i + 1]) for i, m in enumerate(METRICS)}})
-            old["_new"] = old["_late"] = False
-        else:
-            old = None
-        new = new[["id", *METRICS]].copy()
-        late = new["id"] < old["id"].max() if old is not None else pd.Series(False, index=new.index)
-        new["_late"] = late
-        new["_new"] = True
-        both = new if old is None else pd.concat([old, new], ignore_index=True)
-        both["id"] = both["id"].astype("int64")
-        both = both.sort_values("id", kind="stable").reset_index(drop=True)
-        out = []
-        is_new = (both["_new"] & ~both["_late"].astype(bool)).to_numpy(dtype=bool)
-        for m in METRICS:
-            x = both[m].to_numpy(dtype="float64", na_value=np.nan)
-            z = zscores(x, window)
-            valid = ~np.isnan(z)
-            hit = is_new & valid & (np.abs(np.where(valid, z, 0.0)) > limits[m] + ZSCORE_TIE)
-            if hit.any():
-                out.append(
-                    pd.DataFrame(
-                        {
-                            "id": both["id"].to_numpy()[hit],
-                            "device_id": key[0],
-                            "sensor": m,
-                            "value": x[hit],
-                            "z_score": z[hit],
-                            "late": False,
-                        }
-                    )
-                )
-        if late.any():
-            marks = pd.DataFrame({"id": new.loc[late, "id"], "device_id": key[0], "sensor": None})
-            out.append(marks.assign(value=np.nan, z_score=np.nan, late=True))
-        tail = both.tail(window - 1)
-        state.update(
-            (
-                [int(v) for v in tail["id"]],
-                *[[None if pd.isna(v) else float(v) for v in tail[m]] for m in METRICS],
-            )
-        )
-        if out:
-            yield pd.concat(out, ignore_index=True)
-
-    return fn
+def _continue(stream: DataFrame, write, checkpoint: str, trigger) -> StreamingQuery:
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
 
 def start_anomalies(
@@ -211,138 +141,51 @@ def start_anomalies(
     trigger=None,
     window: int = 100,
     limits: dict[str, float] = ZSCORE_LIMITS,
+    keys: Sequence[str] = ("device_id",),
 ) -> StreamingQuery:
     """Score every reading against its device's preceding readings and log flags.
 
-    The state per device is its last ``window - 1`` readings.  A reading that
-    comes after ones with higher ids gives one row marked ``late``, without a
-    score; ``repair_anomalies`` then puts the log right.
+    What is carried per device are its last ``window - 1`` readings.
+    ``repair_anomalies`` takes in readings that come after ones with higher ids.
     """
-    s = processed_stream.select("device_id", "id", *[rules.nan_to_null(m).alias(m) for m in METRICS])
-    out = s.groupBy("device_id").applyInPandasWithState(
-        _rolling_state_fn(window, limits), ROLLING_OUT, ROLLING_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return _write(out, sink, checkpoint, trigger)
+    rows = processed_stream.select(*keys, "id", *[rules.nan_to_null(m).alias(m) for m in METRICS])
+    score = partial(rolling_anomalies, window=window, limits=limits, keys=keys)
+    return _continue(rows, continued(sink, keys, ["id"], score, newest(keys, ["id"], window - 1)), checkpoint, trigger)
 
 
 def repair_anomalies(
-    streamed: DataFrame, processed: DataFrame, window: int = 100, limits: dict[str, float] = ZSCORE_LIMITS
+    streamed: DataFrame,
+    processed: DataFrame,
+    window: int = 100,
+    limits: dict[str, float] = ZSCORE_LIMITS,
+    keys: Sequence[str] = ("device_id",),
 ) -> DataFrame:
     """Streamed anomalies as ``rolling_anomalies`` finds them, late readings included."""
-    return _repaired(streamed, processed, lambda d: rolling_anomalies(d, window, limits), "id", ["device_id"])
-
-
-TRANSITION_OUT = "id long, device_id long, timestamp timestamp, prev_status int, status_change string, late boolean"
-TRANSITION_STATE = "last_ts timestamp, last_id long, last_status int, seen boolean"
-
-
-def _transition_state_fn(key, pdfs, state):
-    new = pd.concat(list(pdfs), ignore_index=True)
-    new = new.sort_values(["timestamp", "id"], kind="stable").reset_index(drop=True)
-    if state.exists:
-        last_ts, last_id, last_status, _ = state.get
-        last_ts = pd.Timestamp(last_ts)
-        behind = (new["timestamp"] < last_ts) | ((new["timestamp"] == last_ts) & (new["id"] < last_id))
-    else:
-        last_id, last_status = None, None
-        behind = pd.Series(False, index=new.index)
-    status = new["compressor_status"].astype("Int64")
-    is01 = status.isin([0, 1]).fillna(False).astype(bool)
-    out = []
-
-    # Rows after the device's last row chain on from the state.
-    on_time = new[~behind]
-    if len(on_time):
-        st = status[~behind]
-        prev = st.shift(1)
-        first = pd.Series(False, index=on_time.index)
-        if last_id is None:
-            first.iloc[0] = True
-        else:
-            prev.iloc[0] = last_status if last_status is not None else pd.NA
-        differs = (prev.isna() | (prev != st)).fillna(True).astype(bool)
-        hit = is01[~behind] & (differs | first)
-        rows = on_time[hit]
-        out.append(
-            pd.DataFrame(
-                {
-                    "id": rows["id"].astype("int64"),
-                    "device_id": key[0],
-                    "timestamp": rows["timestamp"],
-                    "prev_status": prev[hit].astype("Int64"),
-                    "status_change": np.where(st[hit] == 1, "Turned ON", "Turned OFF"),
-                    "late": False,
-                }
-            )
-        )
-        tail = on_time.iloc[-1]
-        tail_status = None if pd.isna(tail["compressor_status"]) else int(tail["compressor_status"])
-        state.update((tail["timestamp"].to_pydatetime(), int(tail["id"]), tail_status, True))
-
-    # Rows behind it are reported as late, for a batch repair from their time on.
-    late = new[behind]
-    if len(late):
-        out.append(
-            pd.DataFrame(
-                {
-                    "id": late["id"].astype("int64"),
-                    "device_id": key[0],
-                    "timestamp": late["timestamp"],
-                    "prev_status": pd.array([pd.NA] * len(late), dtype="Int64"),
-                    "status_change": None,
-                    "late": True,
-                }
-            )
-        )
-    if out:
-        yield pd.concat(out, ignore_index=True)
-
-
-def repair_transitions(streamed: DataFrame, processed: DataFrame, keys: Sequence[str] = ("device_id",)) -> DataFrame:
-    """Streamed transitions as ``state_transitions`` finds them, late readings included."""
-    return _repaired(streamed, processed, lambda d: state_transitions(d, keys), "timestamp", keys)
+    score = partial(rolling_anomalies, window=window, limits=limits, keys=keys)
+    return repaired(streamed, processed, score, "id", keys, reach=window - 1)
 
 
-def start_transitions(processed_stream: DataFrame, sink: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """On/off transitions across batches; rows behind the device's last time are marked late.
+def start_transitions(
+    processed_stream: DataFrame, sink: str, checkpoint: str, trigger=None, keys: Sequence[str] = ("device_id",)
+) -> StreamingQuery:
+    """On/off transitions across batches; what is carried per device is its last reading in time.
 
-    The state per device is its last time, id and status.  Every late row, with
-    whatever status, gives one row marked ``late``; ``repair_transitions`` then
-    puts the transitions right.
+    ``repair_transitions`` takes in readings that come after ones with later times.
     """
-    s = processed_stream.select("device_id", "id", "timestamp", "compressor_status")
-    out = s.groupBy("device_id").applyInPandasWithState(
-        _transition_state_fn, TRANSITION_OUT, TRANSITION_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return _write(out, sink, checkpoint, trigger)
-
+    rows = processed_stream.select(*keys, "id", "timestamp", "compressor_status")
+    order = ["timestamp", "id"]
+    write = continued(sink, keys, order, partial(state_transitions, keys=keys), newest(keys, order, 1))
+    return _continue(rows, write, checkpoint, trigger)
 
-# Pressure travels as text so NaN and NULL stay distinct through pandas.
-HYSTERESIS_OUT = "id long, device_id long, pressure string, expected_status int, late boolean"
-HYSTERESIS_STATE = "status int, last_id long"
 
+def repair_transitions(streamed: DataFrame, processed: DataFrame, keys: Sequence[str] = ("device_id",)) -> DataFrame:
+    """Streamed transitions as ``state_transitions`` finds them, late readings included."""
+    return repaired(streamed, processed, partial(state_transitions, keys=keys), "timestamp", keys)
 
-def _hysteresis_state_fn(on_below: float, off_above: float, initial: int):
-    def fn(key, pdfs, state):
-        new = pd.concat(list(pdfs), ignore_index=True).sort_values("id", kind="stable")
-        start, last_id = state.get if state.exists else (initial, None)
-        late = new["id"] < last_id if last_id is not None else pd.Series(False, index=new.index)
-        p = pd.to_numeric(new["pressure"], errors="coerce").astype("float64")
-        sig = pd.Series(np.where(p < on_below, 1.0, np.where(p > off_above, 0.0, np.nan)), index=new.index)
-        st = sig.ffill().fillna(start).astype("int32")
-        if len(new):
-            state.update((int(st.iloc[-1]), int(max(new["id"].iloc[-1], last_id or new["id"].iloc[-1]))))
-        yield pd.DataFrame(
-            {
-                "id": new["id"].astype("int64"),
-                "device_id": key[0],
-                "pressure": new["pressure"],
-                "expected_status": st,
-                "late": late,
-            }
-        )
 
-    return fn
+def _switches(on_below: float, off_above: float) -> Column:
+    """Whether a reading's pressure sets the expected state, whatever it was before."""
+    return ~rules.nan_to_null("pressure").between(on_below, off_above)
 
 
 def start_hysteresis(
@@ -353,22 +196,22 @@ def start_hysteresis(
     on_below: float = rules.HYSTERESIS_ON_BELOW,
     off_above: float = rules.HYSTERESIS_OFF_ABOVE,
     initial: int = 1,
+    keys: Sequence[str] = ("device_id",),
 ) -> StreamingQuery:
-    """Expected compressor state per raw reading; the state per device is its last status and id.
+    """Expected compressor state per raw reading, across batches.
 
-    Readings that come after ones with higher ids are marked ``late``;
-    ``repair_hysteresis`` then puts the states right.
+    What is carried per device is its last id with the last pressure that set the
+    state.  ``repair_hysteresis`` takes in readings that come after ones with
+    higher ids.
     """
-    s = raw_stream.select("device_id", "id", F.col("pressure").cast("string").alias("pressure"))
-    out = s.groupBy("device_id").applyInPandasWithState(
-        _hysteresis_state_fn(on_below, off_above, initial),
-        HYSTERESIS_OUT,
-        HYSTERESIS_STATE,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    out = out.withColumn("pressure", F.col("pressure").cast("double"))
-    return _write(out, sink, checkpoint, trigger)
+    expect = partial(hysteresis_state, keys=keys, on_below=on_below, off_above=off_above, initial=initial)
+
+    def carry(rows: DataFrame) -> DataFrame:
+        setting = F.when(_switches(on_below, off_above), F.col("id"))
+        return rows.groupBy(*keys).agg(F.max_by("pressure", setting).alias("pressure"), F.max("id").alias("id"))
+
+    rows = raw_stream.select(*keys, "id", "pressure")
+    return _continue(rows, continued(sink, keys, ["id"], expect, carry), checkpoint, trigger)
 
 
 def repair_hysteresis(
@@ -377,7 +220,11 @@ def repair_hysteresis(
     on_below: float = rules.HYSTERESIS_ON_BELOW,
     off_above: float = rules.HYSTERESIS_OFF_ABOVE,
     initial: int = 1,
+    keys: Sequence[str] = ("device_id",),
 ) -> DataFrame:
-    """Streamed states as ``hysteresis_state`` finds them, late readings included."""
-    keys = ["device_id"]
-    return _repaired(streamed, raw, lambda d: hysteresis_state(d, keys, on_below, off_above, initial), "id", keys)
+    """Streamed states as ``hysteresis_state`` finds them, late readings included.
+
+    A late reading changes the states up to the next one that sets the state itself.
+    """
+    expect = partial(hysteresis_state, keys=keys, on_below=on_below, off_above=off_above, initial=initial)
+    return repaired(streamed, raw, expect, "id", keys, counting=_switches(on_below, off_above))

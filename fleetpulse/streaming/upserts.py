@@ -57,13 +57,18 @@ def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def read_upserts(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
-    """The report's rows as they are now."""
+def _rows(spark: SparkSession, sink: str, area: str, before: int | None) -> DataFrame:
+    rows = spark.read.parquet(f"{sink}/{area}")
+    return rows if before is None else rows.where(F.col("batch_id") < before)
+
+
+def read_upserts(spark: SparkSession, sink: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    """The report's rows as they are now, or as they were before a batch that has just begun."""
     sink = sink.rstrip("/")
-    return _newest(spark.read.parquet(f"{sink}/{_current(spark, sink)}"), keys)
+    return _newest(_rows(spark, sink, _current(spark, sink), before), keys)
 
 
-def compact_upserts(spark: SparkSession, sink: str, keys: Sequence[str]) -> bool:
+def compact_upserts(spark: SparkSession, sink: str, keys: Sequence[str], before: int | None = None) -> bool:
     """Reduce the stored report to one row per key; False if it was so already.
 
     Call it while no stream writes to the report; a running stream compacts its
@@ -72,7 +77,7 @@ def compact_upserts(spark: SparkSession, sink: str, keys: Sequence[str]) -> bool
     sink = sink.rstrip("/")
     area = _current(spark, sink)
     free = AREAS[1 - AREAS.index(area)]
-    rows = spark.read.parquet(f"{sink}/{area}")
+    rows = _rows(spark, sink, area, before)
     if rows.where(F.col("batch_id") != SNAPSHOT).isEmpty():
         return False
     snapshot = _newest(rows, keys)
@@ -87,14 +92,15 @@ def compact_upserts(spark: SparkSession, sink: str, keys: Sequence[str]) -> bool
 def upsert(sink: str, keys: Sequence[str], compact_every: int | None = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer for a report with these keys.
 
-    A batch that is repeated after a failure overwrites its own folder.
+    A batch that is repeated after a failure overwrites its own folder.  A compaction
+    comes before a batch is written and leaves out rows of an earlier try at it.
     """
     sink = sink.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if compact_every and batch_id and batch_id % compact_every == 0:
+            compact_upserts(spark, sink, keys, before=batch_id)
         batch.write.mode("overwrite").parquet(f"{sink}/{_current(spark, sink)}/batch_id={batch_id}")
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_upserts(spark, sink, keys)
 
     return write

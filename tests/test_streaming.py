@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetpulse.operators import alerts, dashboard, detector, enrich, states
 from fleetpulse.sources.tables import PROCESSED_SCHEMA, read_table, table_path
 from fleetpulse.streaming import drain, jobs
+from fleetpulse.streaming.series import read_batches
 from fleetpulse.streaming.sources import stream_table
 from fleetpulse.streaming.upserts import compact_upserts, read_upserts, upsert
 from tests.conftest import assert_same_rows
@@ -85,7 +86,7 @@ def test_stream_alerts(spark, tmp_path, raw):
 
 def test_stream_hysteresis(spark, tmp_path, raw):
     sink = _run_in_two_steps(spark, tmp_path, "sensor_logs", raw, jobs.start_hysteresis)
-    streamed = spark.read.parquet(sink)
+    streamed = read_batches(spark, sink)
     assert streamed.where("late").isEmpty()
     got = streamed.drop("late")
     want = states.hysteresis_state(raw)
@@ -94,7 +95,7 @@ def test_stream_hysteresis(spark, tmp_path, raw):
 
 def test_stream_anomalies(spark, tmp_path, processed):
     sink = _run_in_two_steps(spark, tmp_path, "processed_logs", processed, jobs.start_anomalies)
-    streamed = spark.read.parquet(sink)
+    streamed = read_batches(spark, sink)
     assert streamed.where("late").isEmpty()
     got = streamed.drop("late")
     want = detector.rolling_anomalies(processed)
@@ -132,7 +133,7 @@ def test_stream_transitions_in_order_and_late(spark, tmp_path):
         rows.append((i, 3, t, 1.0, 1.0, 1.0, 1.0, 1.0, s, "LOW", 0, t.hour, t.date()))
     df = spark.createDataFrame(rows, PROCESSED_SCHEMA)
     sink = _run_in_two_steps(spark, tmp_path, "processed_logs", df, jobs.start_transitions)
-    got = {r.id: r for r in spark.read.parquet(sink).collect()}
+    got = {r.id: r for r in read_batches(spark, sink).collect()}
     want = {r.id: r for r in states.state_transitions(df.where("id != 14")).collect()}
     assert got[14].late is True
     on_time = {i: (r.prev_status, r.status_change) for i, r in got.items() if not r.late}
@@ -148,7 +149,7 @@ def test_stream_transitions_repair(spark, tmp_path):
     ]
     df = spark.createDataFrame(rows, PROCESSED_SCHEMA)
     sink = _run_in_two_steps(spark, tmp_path, "processed_logs", df, jobs.start_transitions)
-    streamed = spark.read.parquet(sink)
+    streamed = read_batches(spark, sink)
     assert streamed.where("late").count() == 1
     repaired = jobs.repair_transitions(streamed, df)
     want = states.state_transitions(df)
