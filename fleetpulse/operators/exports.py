@@ -74,6 +74,7 @@ def avg_vibration_by_weekday_export(processed: DataFrame, keys=DEVICE) -> DataFr
 def minute_grain(processed: DataFrame, keys: Sequence[str] = DEVICE) -> DataFrame:
     """Per series and export-clock minute: sums, counts and maxima of the metrics.
 
+    ``readings`` and ``ids`` count the rows and sum up which ones they were.
     Every export report except transitions is derivable from this frame.
     """
     d = _local(processed).withColumn("_minute", F.date_trunc("minute", "_local"))
@@ -84,6 +85,8 @@ def minute_grain(processed: DataFrame, keys: Sequence[str] = DEVICE) -> DataFram
         F.max("temperature").alias("max_temperature"),
         F.sum("compressor_status").alias("sum_status"),
         F.count("compressor_status").alias("n_status"),
+        F.count(F.lit(1)).alias("readings"),
+        F.bit_xor(F.xxhash64("id")).alias("ids"),
     ]
     return d.groupBy(*keys, "_minute").agg(*aggs)
 
@@ -92,6 +95,16 @@ def _ratio(s: str, n: str):
     return F.try_divide(F.sum(s), F.sum(n)).cast("double")
 
 
+def daily_reports(minutes: DataFrame, keys: Sequence[str] = DEVICE) -> DataFrame:
+    """The daily means, maxima and duty cycles of ``minute_grain`` rows in one table."""
+    values = {
+        "humidity": _ratio("sum_humidity", "n_humidity"),
+        "temperature": F.max("max_temperature"),
+        "compressor_status": _ratio("sum_status", "n_status"),
+    }
+    return rollup(minutes, {"day": F.to_date("_minute")}, values, keys)
+
+
 def reports_from_minutes(minutes: DataFrame, keys: Sequence[str] = DEVICE) -> dict[str, DataFrame]:
     """The eight aggregate reports derived from ``minute_grain``."""
     keys = list(keys)

@@ -18,6 +18,7 @@ from fleetpulse.functions import timeparts as tp
 from fleetpulse.functions.rules import METRICS
 from fleetpulse.operators import anomaly_log, detector, enrich, exports
 from fleetpulse.operators.ordering import dense_position, global_position
+from fleetpulse.plans.totals import refresh_minute_totals
 from fleetpulse.session import ensure_utc, stored
 from fleetpulse.sources import csv_import, sinks
 from fleetpulse.sources.tables import (
@@ -233,8 +234,8 @@ def dedupe_log(spark: SparkSession, root: str) -> int:
 def export_reports(spark: SparkSession, root: str, out_dir: str, parallel: int = 9) -> dict[str, int]:
     """Overwrite the nine summary CSVs from all processed readings.
 
-    The processed table is scanned once into a per-minute aggregate that is
-    persisted and feeds eight reports; transitions read the rows once more.
+    Eight reports come from per-minute totals, which are kept below ``out_dir`` and
+    computed again only for dates whose readings changed; transitions read all rows.
     The nine writes are small jobs and are submitted ``parallel`` at a time.
     Returns the rows written per report.
     """
@@ -242,24 +243,20 @@ def export_reports(spark: SparkSession, root: str, out_dir: str, parallel: int =
 
     ensure_utc(spark)
     processed = read_table(spark, root, "processed_logs")
-    minutes = exports.minute_grain(processed).persist()
-    try:
-        minutes.count()
-        reports = exports.reports_from_minutes(minutes)
-        reports["compressor_transitions_by_day"] = exports.compressor_transitions_by_day_export(
-            processed
-        ).withColumnRenamed("status_change", "Status Change")
-
-        def write(item):
-            name, df = item
-            keys = ["device_id", *exports.REPORT_ORDER[name]]
-            return name, sinks.write_csv(df.orderBy(*keys), f"{out_dir.rstrip('/')}/{name}.csv")
-
-        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            written = dict(pool.map(write, reports.items()))
-    finally:
-        minutes.unpersist()
-    return written
+    totals = f"{out_dir.rstrip('/')}/minute_totals.parquet"
+    refresh_minute_totals(spark, processed, totals)
+    reports = exports.reports_from_minutes(spark.read.parquet(totals))
+    reports["compressor_transitions_by_day"] = exports.compressor_transitions_by_day_export(
+        processed
+    ).withColumnRenamed("status_change", "Status Change")
+
+    def write(item):
+        name, df = item
+        keys = ["device_id", *exports.REPORT_ORDER[name]]
+        return name, sinks.write_csv(df.orderBy(*keys), f"{out_dir.rstrip('/')}/{name}.csv")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return dict(pool.map(write, reports.items()))
 
 
 def export_anomaly_log(spark: SparkSession, root: str, out_path: str) -> bool:

@@ -35,11 +35,17 @@ def _conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def append_table(df: DataFrame, root: str, name: str) -> int:
-    """Append rows to a table; returns the number of rows written."""
+    """Append rows to a table; returns the number of rows written.
+
+    Rows of a partitioned table are gathered by partition first, so that each
+    partition gets few files; Spark splits the large ones over several tasks.
+    """
     obs = Observation(f"append_{name}")
-    d = _conform(df, name).observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = d.write.mode("append")
+    d = _conform(df, name)
     parts = PARTITION_COLUMNS.get(name)
+    if parts:
+        d = d.hint("rebalance", *parts)
+    writer = d.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(table_path(root, name))

@@ -4,6 +4,7 @@ Each test works on its own copy of the smallest sample tables.
 """
 
 import datetime as dt
+import glob
 import itertools
 import os
 import random
@@ -12,10 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.rules import METRICS
-from fleetpulse.operators import enrich
-from fleetpulse.plans import jobs, pipeline
+from fleetpulse.operators import enrich, exports
+from fleetpulse.plans import jobs, pipeline, totals
 from fleetpulse.sources import csv_import, sinks
 from fleetpulse.sources.tables import PARTITION_COLUMNS, RAW_SCHEMA, create_tables, read_table, table_path
+from tests.conftest import assert_same_rows
 
 
 @pytest.fixture()
@@ -95,6 +97,51 @@ def test_export_reports(spark, root, tmp_path):
     assert all(abs(mins[k] - direct[k]) < 1e-9 for k in mins)
 
 
+def _files(folder):
+    return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{folder}/**/*.parquet", recursive=True)}
+
+
+def test_reports_compute_only_changed_dates(spark, root, tmp_path):
+    processed = read_table(spark, root, "processed_logs")
+    path = str(tmp_path / "totals")
+    dates = totals.refresh_minute_totals(spark, processed, path)
+    assert dates == sorted(r[0] for r in processed.select("event_date").distinct().collect())
+    before = _files(path)
+    assert totals.refresh_minute_totals(spark, processed, path) == [] and _files(path) == before
+    late = processed.where(F.col("event_date") == dates[3]).limit(2).withColumn("id", F.col("id") + 10**9)
+    more = processed.unionByName(late)
+    assert totals.refresh_minute_totals(spark, more, path) == [dates[3]]
+    assert {f.split("event_date=")[1][:10] for f, _ in _files(path).items() ^ before.items()} == {str(dates[3])}
+    columns = [c for c in spark.read.parquet(path).columns if c != "event_date"]
+    assert_same_rows(spark.read.parquet(path).select(columns).collect(), exports.minute_grain(more).select(columns).collect())
+    fewer = processed.where(F.col("event_date") != dates[0])
+    totals.refresh_minute_totals(spark, fewer, path)
+    assert spark.read.parquet(path).agg(F.sum("readings")).first()[0] == fewer.count()
+
+
+def test_daily_reports_are_refreshed_once(spark, root, tmp_path):
+    out = str(tmp_path / "reports")
+    first = totals.refresh_daily_reports(spark, root, out)
+    assert first.count() > 0
+    files = _files(out)
+    assert totals.refresh_daily_reports(spark, root, out).count() == 0 and _files(out) == files
+    # Rows that were appended by other means are found all the same.
+    processed = read_table(spark, root, "processed_logs")
+    day = exports.max_temperature_by_day_export(processed).orderBy("day", "device_id").first()
+    hot = processed.where(F.col("device_id") == day.device_id).orderBy("timestamp").limit(1)
+    sinks.append_table(hot.withColumns({"id": F.col("id") + 10**9, "temperature": F.lit(1e6)}), root, "processed_logs")
+    totals.refresh_daily_reports(spark, root, out)
+    stored = spark.read.parquet(f"{out}/daily_reports.parquet").select("device_id", "day", "temperature")
+    assert_same_rows(stored.collect(), exports.max_temperature_by_day_export(read_table(spark, root, "processed_logs")).collect())
+
+
+def test_appends_write_few_files_per_date(spark, root):
+    before = set(_files(table_path(root, "processed_logs")))
+    pipeline.enrich_new(spark, root)
+    added = [f.split("event_date=")[1][:10] for f in set(_files(table_path(root, "processed_logs"))) - before]
+    assert added and len(added) == len(set(added))
+
+
 def test_export_anomaly_log(spark, root, tmp_path):
     assert pipeline.export_anomaly_log(spark, str(tmp_path / "missing"), str(tmp_path / "x")) is False
     out = str(tmp_path / "anoms")
