@@ -12,20 +12,23 @@ earliest line behind a key is the candidate that the later ones are compared
 with.  Keys carry only ids and positions; a key shared by any number of lines is
 reduced to its minimum before the shuffle.  A line with an alike partner shares
 its first or its last half with it, so lines whose halves are all unique, the
-great majority, emit no variants.
+great majority, emit no variants, and others only those that change the half
+that isn't shared.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.common import TEXT_KEY, corpus_table, flattened, stored
 
 #: Shorter lines go only when they repeat an earlier one exactly; one edit can make another word of them.
 MIN_CHARS = 20
+#: Rows of deletion variants after which a frame is handed on.
+FRAME_ROWS = 200_000
 
 # Odd multiplier of the polynomial hash, and its inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
@@ -57,8 +60,9 @@ def line_keys(docs: DataFrame) -> DataFrame:
     """Per line that is not blank: its place, its digest and, from ``MIN_CHARS`` on, the hashes of its halves."""
     text, size = F.col("line"), F.length("line")
     low, high = F.floor(size / 2).cast("int"), F.ceil(size / 2).cast("int")
-    heads = [F.xxhash64(F.lit(1), F.left(text, n)) for n in (low, high)]
-    tails = [F.xxhash64(F.lit(2), F.right(text, n)) for n in (low, high)]
+    # The lowest bit of a half's hash tells heads (0) from tails (1).
+    heads = [F.xxhash64(F.left(text, n)).bitwiseAND(F.lit(-2)) for n in (low, high)]
+    tails = [F.xxhash64(F.right(text, n)).bitwiseOR(F.lit(1)) for n in (low, high)]
     return (
         docs.select("id", TEXT_KEY, F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .filter(text.rlike(r"\S"))
@@ -73,21 +77,24 @@ def line_keys(docs: DataFrame) -> DataFrame:
 
 
 def _variant_keys(batches):
-    """Rows (key, place, shorter) for a line and each of its one-character deletions.
+    """Rows (key, place) for a line, at place -1, and for its one-character deletions.
 
-    A place of -1 stands for any place: there whole lines (``shorter``) meet
-    longer ones that lack a character.
+    Lines that share their head differ behind it, so only characters there are
+    left out, and likewise for tails.
     """
-    names = ["number", "key", "place", "shorter"]
+    names = ["number", "key", "place"]
     for batch in batches:
-        rows = []
-        for number, text in batch.itertuples(index=False):
+        rows, size = [], 0
+        for number, text, head, tail in batch.itertuples(index=False):
             whole, without = deletion_variants(text)
-            anywhere = np.unique(without)
-            keys = np.concatenate([[whole], without, anywhere])
-            places = np.concatenate([[-1], np.arange(len(without)), np.full(len(anywhere), -1)])
-            rows.append((number, keys, places, np.arange(len(keys)) == 0))
-        yield flattened(rows, names)
+            places = np.arange(0 if tail else len(text) // 2, len(text) if head else -(-len(text) // 2))
+            rows.append((number, np.append(without[places], whole), np.append(places, -1)))
+            size += len(places)
+            if size > FRAME_ROWS:
+                yield flattened(rows, names)
+                rows, size = [], 0
+        if rows:
+            yield flattened(rows, names)
 
 
 def _texts_at(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -105,6 +112,16 @@ def _texts_at(docs: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def one_edit_at(place: Column, a: Column, b: Column) -> Column:
+    """Whether the texts are equal but for a character at ``place``, which the shorter one may lack."""
+
+    def rest(text: Column, other: Column) -> Column:
+        longer = (F.length(text) >= F.length(other)).cast("int")
+        return F.substr(text, place + 1 + longer)
+
+    return (F.left(a, place) == F.left(b, place)) & (rest(a, b) == rest(b, a))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(id, text key, at) of every line that equals, or is alike, an earlier one."""
     place = F.struct("id", TEXT_KEY, "at")
@@ -113,34 +130,31 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = stored(firsts, "distinct-lines")
     halves = firsts.select("first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
-    maybe = halves.join(shared, "half", "left_semi").select("first").distinct()
-    texts = stored(_texts_at(docs, maybe), "lines-with-shared-halves")
+    is_tail = F.col("half") % 2 != 0
+    maybe = halves.join(shared, "half", "left_semi").groupBy("first").agg(
+        F.bool_or(~is_tail).alias("head"), F.bool_or(is_tail).alias("tail")
+    )
+    maybe = stored(maybe, "shared-halves")
+    texts = stored(_texts_at(docs, maybe.select("first")).join(maybe, "first"), "lines-with-shared-halves")
 
     # A line becomes hundreds of rows, so even a small table of lines is spread over all tasks.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = texts.select("number", "text").repartition(tasks, "number").mapInPandas(
-        _variant_keys, "number long, key long, place int, shorter boolean"
-    )
-    variants = stored(variants, "line-variants")
-    earliest = variants.groupBy("key", "place").agg(
-        F.min(F.when(F.col("shorter"), F.col("number"))).alias("whole"),
-        F.min(F.when(~F.col("shorter"), F.col("number"))).alias("cut"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    earliest = earliest.filter("n > 1 AND (place >= 0 OR whole IS NOT NULL)").drop("n")
-    partner = F.when((F.col("place") >= 0) | F.col("shorter"), F.col("cut")).otherwise(F.col("whole"))
-    pairs = (
-        variants.join(earliest, ["key", "place"])
-        .select("number", partner.alias("partner"))
-        .filter("partner < number")
-        .distinct()
+    variants = texts.select("number", "text", "head", "tail").repartition(tasks, "number")
+    variants = stored(variants.mapInPandas(_variant_keys, "number long, key long, place int"), "line-variants")
+    cut = variants.filter("place >= 0")
+    earliest = cut.groupBy("key", "place").agg(F.min("number").alias("partner"), F.count(F.lit(1)).alias("n"))
+    replaced = cut.join(earliest.filter("n > 1"), ["key", "place"]).select("number", "partner", "place")
+    whole = variants.filter("place < 0").select("key", F.col("number").alias("other"))
+    added = cut.join(whole, "key").select(
+        F.greatest("number", "other").alias("number"), F.least("number", "other").alias("partner"), "place"
     )
+    pairs = replaced.union(added).filter("partner < number").groupBy("number", "partner").agg(F.min("place").alias("place"))
     mine = texts.select("number", "first", F.col("text").alias("mine"))
     theirs = texts.select(F.col("number").alias("partner"), F.col("text").alias("theirs"))
     alike = (
         pairs.join(mine, "number")
         .join(theirs, "partner")
-        .filter(F.levenshtein("mine", "theirs", 1) >= 0)
+        .filter(one_edit_at(F.col("place"), F.col("mine"), F.col("theirs")))
         .select("first", F.lit(True).alias("alike"))
         .distinct()
     )
@@ -166,14 +180,18 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), F.xxhash64("text").alias(TEXT_KEY), "text"
     )
     gone = repeated_lines(texts).groupBy("id", TEXT_KEY).agg(F.collect_set("at").alias("gone"))
-    gone = stored(gone, "repeated-lines").withColumnsRenamed({"id": "_id", TEXT_KEY: "_key"})
-    lines = F.split("text", "\n")
+    gone = stored(gone, "repeated-lines")
+    # The document travels as one column, so its own columns may have any names.
+    rows = docs.select(
+        F.struct(*docs.columns).alias("doc"),
+        F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"),
+        F.xxhash64("text").alias(TEXT_KEY),
+    )
+    lines = F.split("doc.text", "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
     text = F.array_join(F.transform(left, lambda at: F.get(lines, at)), "\n")
-    here = F.coalesce(docs["doc_id"], F.lit(-(1 << 63)))
-    joined = docs.join(gone, (here == gone["_id"]) & (F.xxhash64(docs["text"]) == gone["_key"]), "left")
-    cleaned = F.when(F.col("gone").isNull(), F.col("text")).otherwise(text)
-    out = joined.withColumn("text", cleaned).select(docs.columns)
+    cleaned = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(text)
+    out = rows.join(gone, ["id", TEXT_KEY], "left").select(F.col("doc").withField("text", cleaned).alias("doc")).select("doc.*")
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out

@@ -63,3 +63,14 @@ def test_short_lines_go_as_exact_repeats_only(spark):
     docs = spark.createDataFrame([(1, "Contents\n\n \nx"), (2, "Contents\n\n \nContent\ny")], "doc_id long, text string")
     got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
     assert got == {1: "Contents\n\n \nx", 2: "\n \nContent\ny"}
+
+
+def test_clashing_columns_and_a_line_of_a_million_characters(spark):
+    line = "abcdefghij" * 100_000
+    texts = [line, line[:600_000] + "X" + line[600_000:], line[:-1] + "Y", "kept\n" + line, line.replace("c", "d")]
+    names = ["gone", "_id", "_key", "_text_key", "id", "first", "doc", "line"]
+    rows = [(i, t, *range(8)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} int" for n in names))
+    got = {r.doc_id: r for r in drop_repeated_lines(docs).collect()}
+    assert [got[i].text for i in range(5)] == [line, "", "", "kept", texts[4]]
+    assert all(tuple(r)[2:] == tuple(range(8)) for r in got.values())
