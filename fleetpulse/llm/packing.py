@@ -30,12 +30,14 @@ from fleetpulse.llm.common import corpus_table, stored
 SEQUENCE_TOKENS = 1024
 SEPARATOR_ID = 2
 GROUP_PIECES = 100_000
-#: Distinct words whose ids a worker remembers.
-REMEMBERED_WORDS = 1_000_000
+#: Characters of distinct words whose ids a worker remembers.
+REMEMBERED_CHARS = 10_000_000
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Text that has a token of its own wherever it stands.
+SPECIAL_TEXT, SPECIAL_ID = "<|endoftext|>", 50256
 # A token never spans the place before a space that a visible character follows.
 WORD_BREAK = re.compile(r" (?=\S)")
 
@@ -58,6 +60,7 @@ class WordTokens:
         for token, i in ranks.items():
             self.widths[i] = len(token)
         self.known: dict[str, bytes] = {}
+        self.known_chars = 0
 
     def encode(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
@@ -72,16 +75,24 @@ class WordTokens:
             start = end
 
     def __call__(self, text: str) -> bytes:
+        if SPECIAL_TEXT not in text:
+            return self.ordinary(text)
+        special = np.array([SPECIAL_ID], "<u4").tobytes()
+        return special.join(self.ordinary(part) for part in text.split(SPECIAL_TEXT))
+
+    def ordinary(self, text: str) -> bytes:
         first, *words = text.split(" ")
         try:
             rest = b"".join(map(self.known.__getitem__, words))
         except KeyError:  # new words, or runs of white space, which are never known
-            if len(self.known) > REMEMBERED_WORDS:
+            if self.known_chars > REMEMBERED_CHARS:
                 self.known.clear()
+                self.known_chars = 0
             first, *words = WORD_BREAK.split(text)
             new = [w for w in set(words) if w not in self.known]
             if new:
                 self.learn(new)
+                self.known_chars += sum(map(len, new))
             rest = b"".join(map(self.known.__getitem__, words))
         return self.encode(first) + rest
 

@@ -11,7 +11,6 @@ from fleetpulse.llm.packing import pack, pack_documents
 def test_pieces_and_places(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rng = random.Random(2)
     vocabulary = ["the", "thereof", "Ünder", "a.\nB", "", " ", "x\x1c", "<|endoftext|>", "it's", "12,5"]
     texts = [" ".join(rng.choice(vocabulary) for _ in range(rng.choice([3, 40, 400, 3000]))) for _ in range(60)]
