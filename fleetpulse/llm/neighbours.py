@@ -27,6 +27,8 @@ TABLES = 12
 PROBES = 6
 PROBED_VECTORS = 250
 BLOCK_VECTORS = 8_192
+#: Queries compared with a block at once; their products with all of it may tie.
+QUERIES_AT_ONCE = 64
 SEED = 20
 
 
@@ -156,21 +158,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
         if not len(found) or not len(asking):
             return pd.DataFrame({"query": [], "node": [], "score": []})
         x, q = np.stack(found["vector"].to_numpy()), np.stack(asking["vector"].to_numpy())
-        top = min(k + 1, len(x))
-        rows, columns = [], []
-        for start in range(0, len(q), 256):
-            products = q[start : start + 256] @ x.T
-            best = np.argpartition(-products, top - 1, axis=1)[:, :top]
-            rows.append(np.repeat(np.arange(start, start + len(best)), top))
-            columns.append(best.ravel())
-        rows, columns = np.concatenate(rows), np.concatenate(columns)
-        return pd.DataFrame(
-            {
-                "query": asking["node"].to_numpy()[rows],
-                "node": found["node"].to_numpy()[columns],
-                "score": (q[rows] * x[columns]).sum(axis=1),  # the same for a pair in every table
-            }
-        )
+        top, longest = min(k + 1, len(x)), np.linalg.norm(x, axis=1).max()
+        node, frames = found["node"].to_numpy(), []
+        for start in range(0, len(q), QUERIES_AT_ONCE):
+            asked = q[start : start + QUERIES_AT_ONCE]
+            products = asked @ x.T
+            least = np.partition(products, -top, axis=1)[:, -top]
+            # Products are rounded otherwise than scores, so near ties are all scored.
+            slack = 1e-12 * np.linalg.norm(asked, axis=1) * longest
+            row, column = np.nonzero(products >= (least - slack)[:, None])
+            score = (asked[row] * x[column]).sum(axis=1)  # the same for a pair in every table
+            order = np.lexsort((node[column], -score, row))
+            firsts = np.searchsorted(row[order], row[order])
+            order = order[np.arange(len(order)) - firsts < top]
+            query = asking["node"].to_numpy()[start + row[order]]
+            frames.append(pd.DataFrame({"query": query, "node": node[column[order]], "score": score[order]}))
+        return pd.concat(frames)
 
     keys = [*GROUP, "part", "share"]
     found = (

@@ -43,3 +43,12 @@ def test_small_tables_are_searched_in_full(spark, monkeypatch):
         assert [got[i][n + 1] for n in range(6)] == brute(good, (i, v), 6)
     assert nearest_neighbours(table.limit(0), queries, 6).count() == 0
     assert nearest_neighbours(table, queries.limit(0), 6).count() == 0
+
+
+def test_ties_between_different_vectors(spark):
+    # The second component differs, but not the product with the query.
+    rows = [(i, [1.0, i / 1000, 0.0]) for i in reversed(range(300))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    queries = spark.createDataFrame([(-1, [1.0, 0.0, 0.0])], "query_id long, embedding array<double>")
+    got = nearest_neighbours(vectors, queries, 5).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(i, 1.0) for i in range(5)]
