@@ -106,11 +106,14 @@ def score(text: bytes, pulls: np.ndarray) -> float:
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """``text`` and ``quality`` of at most ``limit`` labelled documents, chosen by a hash of the id."""
+    """``text`` and ``quality`` of at most ``limit`` labelled documents, chosen by a hash of the id.
+
+    Rows that repeat an id count each, so then documents are fewer.
+    """
     known = labels.filter("quality IN (0, 1) AND doc_id IS NOT NULL")
     chosen = known.groupBy("doc_id").agg(F.max("quality").alias("quality"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality").limit(limit)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> np.ndarray:

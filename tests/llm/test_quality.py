@@ -3,7 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.common import corpus_table
-from fleetpulse.llm.quality import document_quality, drop_poor_quality, score_quality
+from fleetpulse.llm.quality import document_quality, drop_poor_quality, score_quality, training_sample
 
 
 def test_held_out_accuracy(spark, data_dir):
@@ -27,3 +27,9 @@ def test_odd_rows(spark):
         assert len({r.score for r in got if r.doc_id in (3, 4)}) == 1
     assert drop_poor_quality(docs, labels.limit(0)).exceptAll(docs).count() == 0
     assert score_quality(docs.filter(F.lit(False)), labels).count() == 0
+
+
+def test_repeated_rows_keep_the_training_sample_bounded(spark):
+    docs = spark.createDataFrame([(1, "text")] * 50, "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    assert training_sample(docs, labels, limit=3).count() == 3
