@@ -244,11 +244,12 @@ def drop_near_duplicates(
     row = ["doc_id", TEXT_KEY]
     groups = _with_first(docs, shingle_words, max_bits).filter("doc_id IS NOT NULL")
     extra = stored(groups.filter(F.struct(*row) != F.col("first")).select(row).distinct(), "near-copies")
-    kept = docs.withColumn(TEXT_KEY, F.xxhash64("text")).join(extra, row, "left_anti")
+    # The document travels as one column, so its own columns may have any names.
+    kept = keyed(docs, F.struct(*docs.columns).alias("doc")).join(extra, row, "left_anti")
     rows = keyed(docs.filter("doc_id IS NOT NULL"))
     if rows.count() > rows.distinct().count():
         kept = kept.filter("doc_id IS NOT NULL").dropDuplicates(row).union(kept.filter("doc_id IS NULL"))
-    return kept.select(docs.columns)
+    return kept.select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -85,3 +85,9 @@ def test_different_texts_that_share_an_id_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = simhash.drop_near_duplicates(docs).collect()
     assert sorted((r.doc_id, r.text) for r in kept) == [(1, one), (1, two), (2, three)]
+
+
+def test_documents_keep_columns_of_any_name(spark):
+    rows = [(1, "one two three four", 5, "a"), (2, "one two three four", 6, "b"), (3, "quite another text here", 7, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _text_key int, doc string")
+    assert sorted(tuple(r) for r in simhash.drop_near_duplicates(docs).collect()) == [rows[0], rows[2]]
