@@ -38,8 +38,33 @@ PASSAGES = [
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", "subject to the terms of the mozilla public license"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "distribute this software for any purpose with or without fee"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", "licensed under a creative commons attribution"),
+    ("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation", "the terms of the gnu affero general public license"),
+    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4 0"),
+    ("cc-by", "this work is licensed under a creative commons attribution 3 0 unported license", "creative commons attribution 3 0"),
+    ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license", "creative commons attribution sharealike"),
+    ("cc-by-nd", "this work is licensed under a creative commons attribution noderivatives 4 0 international license", "creative commons attribution noderivatives"),
+    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license", "creative commons attribution noncommercial 4 0"),
+    ("cc-by-nc-sa", "this work is licensed under a creative commons attribution noncommercial sharealike 4 0 international license", "creative commons attribution noncommercial sharealike"),
+    ("cc-by-nc-nd", "this work is licensed under a creative commons attribution noncommercial noderivatives 4 0 international license", "creative commons attribution noncommercial noderivatives"),
 ]
+#: Names after "SPDX-License-Identifier:", as words.
+IDENTIFIERS = {
+    "mit": "mit",
+    "apache 2 0": "apache-2",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "gpl 2 0": "gpl",
+    "gpl 3 0": "gpl",
+    "lgpl 2 1": "lgpl",
+    "lgpl 3 0": "lgpl",
+    "agpl 3 0": "agpl",
+    "mpl 2 0": "mpl-2",
+    "isc": "isc",
+    "unlicense": "unlicense",
+    "cc by 4 0": "cc-by",
+    "cc by sa 4 0": "cc-by-sa",
+}
+PASSAGES += [(label, text := f"spdx license identifier {name}", text) for name, label in IDENTIFIERS.items()]
 #: Words of a template that are indexed, rarest first, and the share that must agree on a place.
 RARE_WORDS = 6
 AGREEING = 0.5

@@ -29,3 +29,17 @@ def test_passages_with_changed_words_are_found(spark):
     plain = spark.createDataFrame([(1, "a license to use this software free of charge"), (1, None)], "doc_id long, text string")
     assert [r.labels for r in scan_licenses(plain).collect()] == ["", ""]
     assert scan_licenses(plain.limit(0)).count() == 0
+
+
+def test_notices_of_one_family_are_told_apart(spark):
+    begin = "This work is licensed under a Creative Commons "
+    notices = {
+        begin + "Attribution-NonCommercial-ShareAlike 4.0 International License.": "cc-by-nc-sa",
+        begin + "Attribution-NoDerivatives 4.0 International License.": "cc-by-nd",
+        begin + "Attribution 4.0 International License.": "cc-by",
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation": "agpl",
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: GPL-3.0-or-later": "gpl",
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == dict(enumerate(notices.values()))
