@@ -33,6 +33,9 @@ PRESSURE_LOW = 100.0
 PRESSURE_HIGH = 180.0
 FLOW_MINIMUM = 50.0
 
+# What sensors report when they fail.
+SENSOR_ERRORS = (-999.0, 9999.9)
+
 # Physical ranges of cleaned readings (None: unbounded) and recorded precision.
 CLAMP_BOUNDS = {
     "pressure": (0.0, 250.0),

@@ -8,9 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import timeparts as tp
-from fleetpulse.functions.rules import METRICS, nan_to_null
+from fleetpulse.functions.rules import CLAMP_BOUNDS, METRICS, SENSOR_ERRORS, nan_to_null
 from fleetpulse.operators.enrich import with_parsed_time
-from fleetpulse.operators.ordering import ID_BLOCK_WIDTH, id_block, last_known, running_max_before, time_block
+from fleetpulse.operators.ordering import (
+    ID_BLOCK_WIDTH,
+    id_block,
+    join_null_safe,
+    last_known,
+    running_max_before,
+    time_block,
+)
 from fleetpulse.operators.rollups import DEVICE
 
 
@@ -120,3 +127,40 @@ def duplicate_readings(raw: DataFrame, keys: Sequence[str] = DEVICE) -> DataFram
         F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.max("id").alias("last_id")
     )
     return g.where(F.col("copies") >= 2).select("first_id", *keys, "timestamp", "copies", "last_id")
+
+
+def _out_of_range(metric: str) -> Column:
+    """True for sensor error values and values that can't be; null for missing ones."""
+    value, (low, high) = nan_to_null(metric), CLAMP_BOUNDS[metric]
+    wrong = value.isin(*SENSOR_ERRORS)
+    if low is not None:
+        wrong = wrong | (value < low)
+    if high is not None:
+        wrong = wrong | (value > high)
+    return wrong
+
+
+def with_faults(raw: DataFrame, first_day: str = "2025-01-01", end_day: str = "2026-01-01") -> DataFrame:
+    """Raw readings with ``reasons``: what is wrong with each, null if nothing is.
+
+    ``time``: no valid time.  ``clock``: a time before ``first_day`` or from
+    ``end_day`` on (UTC).  ``value``: a sensor error value, an impossible one or an
+    unknown compressor state.  ``repeat``: a reading with a lower id equals it in
+    everything but id.  Only readings that have repeats are grouped into the join.
+    """
+    content = [c for c in raw.columns if c != "id"]
+    repeated = raw.groupBy(*content).agg(F.min("id").alias("original"), F.count(F.lit(1)).alias("copies"))
+    rows = join_null_safe(raw, repeated.where("copies > 1").drop("copies"), content, "left")
+    rows = rows.select("*", tp.parse_timestamp("timestamp").alias("parsed"))
+    day = lambda text: F.lit(f"{text} 00:00:00+00:00").cast("timestamp")
+    wrong = ~F.col("compressor_status").isin(0, 1)
+    for metric in METRICS:
+        wrong = F.coalesce(wrong, F.lit(False)) | _out_of_range(metric)
+    reasons = F.concat_ws(
+        ",",
+        F.when(F.col("parsed").isNull(), "time"),
+        F.when((F.col("parsed") < day(first_day)) | (F.col("parsed") >= day(end_day)), "clock"),
+        F.when(wrong, "value"),
+        F.when(F.col("original") < F.col("id"), "repeat"),
+    )
+    return rows.select("id", *content, F.nullif(reasons, F.lit("")).alias("reasons")).select(*raw.columns, "reasons")

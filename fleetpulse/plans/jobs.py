@@ -19,10 +19,12 @@ from fleetpulse.operators import (
     detector,
     enrich,
     exports,
+    periods,
     quality,
     rollups,
     states,
     timefeatures,
+    trends,
 )
 from fleetpulse.operators.enrich import with_parsed_time
 from fleetpulse.session import ensure_utc
@@ -310,6 +312,40 @@ def device_uptime_by_day(spark, root):
     return states.uptime_by_day(_processed(spark, root))
 
 
+def alert_incidents(spark, root):
+    return periods.alert_incidents(_processed(spark, root))
+
+
+def control_faults(spark, root):
+    return periods.control_faults(_processed(spark, root))
+
+
+def running_periods(spark, root):
+    return periods.running_periods(_processed(spark, root))
+
+
+def resample_readings(spark, root):
+    return trends.resample_readings(_processed(spark, root))
+
+
+def anomaly_context(spark, root):
+    return trends.anomaly_context(_anomalies(spark, root), _processed(spark, root))
+
+
+def alert_forecast(spark, root):
+    return trends.alert_forecast(_processed(spark, root), DASHBOARD_AS_OF)
+
+
+def quarantine_readings(spark, root):
+    """Split the raw table into clean and faulty readings below the checkpoint root; return the faulty ones."""
+    from fleetpulse.plans import pipeline
+    from fleetpulse.session import scratch_path
+
+    faulty = scratch_path(spark, "quarantine")
+    pipeline.quarantine_readings(spark, root, scratch_path(spark, "clean-readings"), faulty)
+    return spark.read.parquet(faulty).select("id", "device_id", "reasons")
+
+
 def stale_devices(spark, root, instant="2025-11-28 00:00:00", max_age_seconds=300):
     """Devices silent for over five minutes at the end of the raw readings, whichever table has their newest."""
     raw = with_parsed_time(read_table(spark, root, "sensor_logs", ["device_id", "timestamp"]))

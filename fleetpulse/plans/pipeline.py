@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import timeparts as tp
 from fleetpulse.functions.rules import METRICS
-from fleetpulse.operators import anomaly_log, detector, enrich, exports
+from fleetpulse.operators import anomaly_log, detector, enrich, exports, quality
 from fleetpulse.operators.ordering import dense_position, global_position
 from fleetpulse.plans.totals import refresh_minute_totals
 from fleetpulse.session import ensure_utc, stored
@@ -37,6 +37,7 @@ __all__ = [
     "append_readings",
     "missed_readings",
     "backfill_missed",
+    "quarantine_readings",
     "enrich_new",
     "import_backups",
     "replace_from_backups",
@@ -55,6 +56,18 @@ def _ts_literal(t: dt.datetime):
     return F.to_timestamp(F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f") + "+00:00"), "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
 
 
+def quarantine_readings(spark: SparkSession, root: str, clean_path: str, quarantine_path: str) -> None:
+    """Split the raw table: readings that would distort reports, with their reasons, and all others.
+
+    Both go to new Parquet tables with the rows as stored; the raw table stays.
+    The check runs once and its result is stored, so each reading goes to
+    exactly one of them.
+    """
+    checked = stored(quality.with_faults(spread(read_table(ensure_utc(spark), root, "sensor_logs"))), "checked-readings")
+    checked.where("reasons IS NULL").drop("reasons").write.parquet(clean_path)
+    checked.where("reasons IS NOT NULL").write.parquet(quarantine_path)
+
+
 def enrich_new(spark: SparkSession, root: str, limit: int | None = None) -> int:
     """Enrich raw readings above the processed high-water mark and append them.
 

@@ -540,6 +540,129 @@ WITH held AS (
 SELECT device_id, day, on_seconds, known_seconds, on_seconds / known_seconds AS uptime FROM sums WHERE known_seconds > 0
 """
 
+# ---------------------------------------------------------------- periods and trends
+
+_LONG = "UNION ALL ".join(
+    f"SELECT id, device_id, timestamp, '{m}' AS sensor, {_nn(m)} AS v, {_nn(m)} {_ALERT[m][0]} AS hit FROM processed_logs "
+    for m in _METRICS
+)
+
+ALERT_INCIDENTS = f"""WITH long AS ({_LONG}), runs AS (
+  SELECT *, count(*) FILTER (NOT hit) OVER (PARTITION BY device_id, sensor ORDER BY timestamp, id ROWS UNBOUNDED PRECEDING) AS run
+  FROM long WHERE v IS NOT NULL
+)
+SELECT arg_min(id, (timestamp, id)) AS first_id, device_id, sensor, min(timestamp) AS started_at, max(timestamp) AS ended_at,
+       count(*) AS readings, CASE WHEN sensor = 'flow_rate' THEN min(v) ELSE max(v) END AS peak
+FROM runs WHERE hit GROUP BY device_id, sensor, run"""
+
+CONTROL_FAULTS = f"""WITH called AS (
+  SELECT *, coalesce(last_value(CASE WHEN {_nn('pressure')} < 100 THEN 1 WHEN {_nn('pressure')} > 180 THEN 0 END IGNORE NULLS)
+              OVER (PARTITION BY device_id ORDER BY timestamp, id ROWS UNBOUNDED PRECEDING), 1) AS expected
+  FROM processed_logs
+), runs AS (
+  SELECT *, count(*) FILTER (compressor_status = expected)
+            OVER (PARTITION BY device_id ORDER BY timestamp, id ROWS UNBOUNDED PRECEDING) AS run
+  FROM called WHERE compressor_status IN (0, 1)
+)
+SELECT arg_min(id, (timestamp, id)) AS first_id, device_id, min(timestamp) AS started_at, max(timestamp) AS ended_at, count(*) AS readings
+FROM runs WHERE compressor_status <> expected GROUP BY device_id, run"""
+
+RUNNING_PERIODS = """WITH r AS (
+  SELECT id, device_id, timestamp AS t, compressor_status AS s,
+         lag(timestamp) OVER w AS before, lag(compressor_status) OVER w AS state_before
+  FROM processed_logs WHERE compressor_status IN (0, 1) WINDOW w AS (PARTITION BY device_id ORDER BY timestamp, id)
+), marked AS (
+  SELECT *, coalesce(t - before <= INTERVAL 24 HOUR, false) AS follows FROM r
+), runs AS (
+  SELECT *, count(*) FILTER (NOT follows OR s <> state_before)
+            OVER (PARTITION BY device_id ORDER BY t, id ROWS UNBOUNDED PRECEDING) AS run
+  FROM marked
+), grouped AS (
+  SELECT device_id, run, min(s) AS s, arg_min(id, (t, id)) AS first_id, min(t) AS started_at, count(*) AS readings,
+         arg_min(follows, (t, id)) AS follows
+  FROM runs GROUP BY device_id, run
+), ahead AS (
+  SELECT *, lead(CASE WHEN follows THEN started_at END) OVER w AS stopped_at,
+         CASE WHEN lead(follows) OVER w THEN lead(CASE WHEN follows THEN started_at END, 2) OVER w END AS next_start
+  FROM grouped WINDOW w AS (PARTITION BY device_id ORDER BY run)
+)
+SELECT first_id, device_id, started_at, stopped_at, readings,
+       CASE WHEN follows THEN (epoch_us(stopped_at) - epoch_us(started_at)) / 1e6 END AS run_seconds,
+       (epoch_us(next_start) - epoch_us(stopped_at)) / 1e6 AS rest_seconds
+FROM ahead WHERE s = 1"""
+
+
+def _resampled(m: str) -> str:
+    """A metric at every grid time, from the readings with a value on either side of it."""
+    return f"""SELECT g.device_id, g.g, CASE WHEN a.t = g.g THEN a.v WHEN b.t - a.t <= 10800000000
+           THEN a.v + (b.v - a.v) * (g.g - a.t) / (b.t - a.t) END AS v, '{m}' AS sensor
+    FROM g ASOF JOIN {m}_at a ON g.device_id = a.device_id AND g.g >= a.t
+           ASOF LEFT JOIN {m}_at b ON g.device_id = b.device_id AND g.g <= b.t"""
+
+
+# Grid times that a reading lies within three hours after or on.
+RESAMPLE_READINGS = (
+    """WITH g AS (
+  SELECT DISTINCT device_id, unnest(range(epoch_us(timestamp) // 900000000 - 12, epoch_us(timestamp) // 900000000 + 1)) * 900000000 AS g
+  FROM processed_logs
+), status_at AS (SELECT device_id, epoch_us(timestamp) AS t, arg_max_null(compressor_status, id) AS s FROM processed_logs GROUP BY ALL), """
+    + ", ".join(
+        f"{m}_at AS (SELECT device_id, epoch_us(timestamp) AS t, arg_max({m}, id) AS v FROM processed_logs "
+        f"WHERE {_nn(m)} IS NOT NULL GROUP BY ALL)"
+        for m in _METRICS
+    )
+    + ", long AS ("
+    + " UNION ALL ".join(map(_resampled, _METRICS))
+    + "), wide AS (SELECT device_id, g, "
+    + ", ".join(f"max(v) FILTER (sensor = '{m}') AS {m}" for m in _METRICS)
+    + """ FROM long WHERE v IS NOT NULL GROUP BY ALL)
+SELECT w.device_id, make_timestamptz(w.g) AS grid_time, pressure, temperature, flow_rate, vibration, humidity, s.s AS compressor_status
+FROM wide w ASOF LEFT JOIN status_at s ON w.device_id = s.device_id AND w.g >= s.t"""
+)
+
+_NAMED = "CASE a.sensor " + " ".join(f"WHEN '{m}' THEN {_nn('p.' + m)}" for m in _METRICS) + " END"
+
+ANOMALY_CONTEXT = f"""WITH a AS (
+  SELECT a.id, a.sensor, r.device_id, r.timestamp AS t FROM anomalies a LEFT JOIN processed_logs r ON r.id = a.reading_id
+), v AS (
+  SELECT a.id, p.timestamp < a.t AS early, {_NAMED} AS v
+  FROM a JOIN processed_logs p ON p.device_id = a.device_id AND p.timestamp >= a.t - INTERVAL 6 HOUR
+       AND p.timestamp <= a.t + INTERVAL 6 HOUR AND p.timestamp <> a.t
+), s AS (
+  SELECT id, count(v) FILTER (early) AS nb, avg(v) FILTER (early) AS mb, count(v) FILTER (NOT early) AS na, avg(v) FILTER (NOT early) AS ma
+  FROM v GROUP BY id
+)
+SELECT a.id, sensor, device_id, t AS reading_time, coalesce(nb, 0) AS readings_before, mb AS mean_before,
+       coalesce(na, 0) AS readings_after, ma AS mean_after
+FROM a LEFT JOIN s ON s.id = a.id"""
+
+ALERT_FORECAST = f"""WITH long AS ({_LONG}), lines AS (
+  SELECT device_id, sensor, regr_intercept(v, d) AS level, regr_slope(v, d) AS slope,
+         CASE sensor WHEN 'pressure' THEN 200 WHEN 'temperature' THEN 55 WHEN 'vibration' THEN 10 WHEN 'humidity' THEN 70 ELSE 30 END AS lim
+  FROM (SELECT *, (epoch_us(timestamp) - epoch_us(TIMESTAMPTZ '2025-10-31 00:00:00+00')) / 86400e6 AS d FROM long)
+  WHERE d BETWEEN -14 AND 0 AND v IS NOT NULL AND v NOT IN (-999, 9999.9)
+  GROUP BY device_id, sensor HAVING min(d) < max(d)
+)
+SELECT device_id, sensor, level, slope AS slope_per_day,
+       CASE WHEN CASE WHEN sensor = 'flow_rate' THEN level <= lim ELSE level >= lim END THEN 0.0
+            WHEN (lim - level) / nullif(slope, 0) BETWEEN 0 AND 30 THEN (lim - level) / slope END AS days_left
+FROM lines"""
+
+QUARANTINE_READINGS = f"""WITH m AS (
+  SELECT *, {_parse('timestamp')} AS ts, min(id) OVER (PARTITION BY device_id, timestamp, pressure, temperature, flow_rate,
+         vibration, humidity, compressor_status) AS original
+  FROM (SELECT id, device_id, timestamp, compressor_status, pressure, temperature, flow_rate, vibration, humidity FROM sensor_logs)
+), r AS (
+  SELECT id, device_id, concat_ws(',', CASE WHEN ts IS NULL THEN 'time' END,
+         CASE WHEN ts < TIMESTAMP '2025-01-01' OR ts >= TIMESTAMP '2026-01-01' THEN 'clock' END,
+         CASE WHEN list_has_any([pressure, temperature, flow_rate, vibration, humidity], [-999.0::DOUBLE, 9999.9::DOUBLE])
+                OR {_nn('pressure')} NOT BETWEEN 0 AND 250 OR {_nn('humidity')} NOT BETWEEN 0 AND 100 OR {_nn('flow_rate')} < 0
+                OR compressor_status NOT IN (0, 1) THEN 'value' END,
+         CASE WHEN original < id THEN 'repeat' END) AS reasons
+  FROM m
+)
+SELECT * FROM r WHERE reasons <> ''"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "avg_pressure_by_hour_of_day": AVG_PRESSURE_BY_HOUR_OF_DAY,
@@ -572,6 +695,13 @@ BY_QUERY = {
     "export_anomalies_csv": EXPORT_ANOMALIES_CSV,
     "metric_gaps": METRIC_GAPS,
     "device_uptime_by_day": DEVICE_UPTIME_BY_DAY,
+    "alert_incidents": ALERT_INCIDENTS,
+    "control_faults": CONTROL_FAULTS,
+    "running_periods": RUNNING_PERIODS,
+    "resample_readings": RESAMPLE_READINGS,
+    "anomaly_context": ANOMALY_CONTEXT,
+    "alert_forecast": ALERT_FORECAST,
+    "quarantine_readings": QUARANTINE_READINGS,
     "live_status": LIVE_STATUS,
     "latest_rows": LATEST_ROWS,
     "earliest_rows": EARLIEST_ROWS,
