@@ -27,7 +27,8 @@ from fleetpulse.operators import (
     trends,
 )
 from fleetpulse.operators.enrich import with_parsed_time
-from fleetpulse.session import ensure_utc
+from fleetpulse.session import ensure_utc, scratch_path
+from fleetpulse.sources import sinks
 from fleetpulse.sources.tables import read_table, read_table_or_empty, spread, table_path
 
 DASHBOARD_AS_OF = dt.datetime(2025, 10, 31, 0, 0, 0)
@@ -136,42 +137,52 @@ def counts_by_day(spark, root):
 # ---------------------------------------------------------------- export clock reports
 
 
+def _exported(spark, report, header=None):
+    """Write a sorted report as a headed CSV below the checkpoint root and return what the file holds.
+
+    ``header`` maps columns to other names in the file.
+    """
+    path = scratch_path(spark, "report")
+    sinks.write_csv(report.withColumnsRenamed(header or {}), path)
+    return spark.read.schema(report.schema).options(**sinks.CSV_OPTIONS).option("header", True).csv(path)
+
+
 def export_avg_temperature_by_hour(spark, root):
-    return exports.avg_by_hour_export(_processed(spark, root), "temperature").orderBy("device_id", "hour_block")
+    return _exported(spark, exports.avg_by_hour_export(_processed(spark, root), "temperature").orderBy("device_id", "hour_block"))
 
 
 def export_avg_pressure_by_hour(spark, root):
-    return exports.avg_by_hour_export(_processed(spark, root), "pressure").orderBy("device_id", "hour_block")
+    return _exported(spark, exports.avg_by_hour_export(_processed(spark, root), "pressure").orderBy("device_id", "hour_block"))
 
 
 def export_avg_flow_rate_by_hour(spark, root):
-    return exports.avg_by_hour_export(_processed(spark, root), "flow_rate").orderBy("device_id", "hour_block")
+    return _exported(spark, exports.avg_by_hour_export(_processed(spark, root), "flow_rate").orderBy("device_id", "hour_block"))
 
 
 def export_avg_pressure_by_minute(spark, root):
-    return exports.avg_pressure_by_minute_export(_processed(spark, root)).orderBy("device_id", "minute_block")
+    return _exported(spark, exports.avg_pressure_by_minute_export(_processed(spark, root)).orderBy("device_id", "minute_block"))
 
 
 def export_avg_humidity_by_day(spark, root):
-    return exports.avg_humidity_by_day_export(_processed(spark, root)).orderBy("device_id", "day")
+    return _exported(spark, exports.avg_humidity_by_day_export(_processed(spark, root)).orderBy("device_id", "day"))
 
 
 def export_max_temperature_by_day(spark, root):
-    return exports.max_temperature_by_day_export(_processed(spark, root)).orderBy("device_id", "day")
+    return _exported(spark, exports.max_temperature_by_day_export(_processed(spark, root)).orderBy("device_id", "day"))
 
 
 def export_compressor_status_by_day(spark, root):
-    return exports.compressor_status_by_day_export(_processed(spark, root)).orderBy("device_id", "day")
+    return _exported(spark, exports.compressor_status_by_day_export(_processed(spark, root)).orderBy("device_id", "day"))
 
 
 def export_avg_vibration_by_weekday(spark, root):
     d = exports.avg_vibration_by_weekday_export(_processed(spark, root))
-    return d.select("device_id", "weekday", "weekday_num", "vibration").orderBy("device_id", "weekday_num")
+    return _exported(spark, d.select("device_id", "weekday", "weekday_num", "vibration").orderBy("device_id", "weekday_num"))
 
 
 def export_compressor_transitions_by_day(spark, root):
     d = states.compressor_transitions_by_day_export(_processed(spark, root))
-    return d.orderBy("device_id", "day", "status_change")
+    return _exported(spark, d.orderBy("device_id", "day", "status_change"), {"status_change": "Status Change"})
 
 
 # ---------------------------------------------------------------- dashboard
@@ -339,7 +350,6 @@ def alert_forecast(spark, root):
 def quarantine_readings(spark, root):
     """Split the raw table into clean and faulty readings below the checkpoint root; return the faulty ones."""
     from fleetpulse.plans import pipeline
-    from fleetpulse.session import scratch_path
 
     faulty = scratch_path(spark, "quarantine")
     pipeline.quarantine_readings(spark, root, scratch_path(spark, "clean-readings"), faulty)
@@ -398,13 +408,16 @@ def dedupe_anomaly_log(spark, root):
 
 
 def export_anomalies_csv(spark, root):
-    """The anomaly export's rows: ids in order, times on the export clock."""
-    from fleetpulse.functions import timeparts as tp
-
-    a = _anomalies(spark, root)
-    return a.select("id", tp.offset_text("timestamp").alias("timestamp"), "sensor", "value", "z_score").orderBy("id")
+    """Export the anomaly log to a headed CSV below the checkpoint root; return what the file holds.
 
+    Without a readable log nothing is exported.
+    """
+    from fleetpulse.plans import pipeline
 
+    path, schema = scratch_path(spark, "anomalies"), "id long, timestamp string, sensor string, value double, z_score double"
+    if not pipeline.export_anomaly_log(spark, root, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).options(**sinks.CSV_OPTIONS).option("header", True).csv(path)
 
 
 # ---------------------------------------------------------------- CSV import
@@ -458,7 +471,6 @@ def export_summary_reports(spark, root):
     read back from the CSV files.
     """
     from fleetpulse.plans.pipeline import export_reports
-    from fleetpulse.session import scratch_path
 
     out = scratch_path(spark, "reports")
     written = export_reports(spark, root, out)
@@ -472,7 +484,6 @@ def create_tables(spark, root):
     Returns one row per table: whether it was created, its column count and
     whether its schema reads the tables under ``root`` (their row counts).
     """
-    from fleetpulse.session import scratch_path
     from fleetpulse.sources.tables import OWNED_TABLES, SCHEMAS, create_tables as create
 
     target = scratch_path(spark, "tables")
@@ -490,8 +501,7 @@ def backup_readings_csv(spark, root):
     Returns the backup's readings as the import reads them (line order is
     id order), which equal the raw rows with NaN as NULL.
     """
-    from fleetpulse.session import scratch_path
-    from fleetpulse.sources import csv_import, sinks
+    from fleetpulse.sources import csv_import
 
     path = scratch_path(spark, "backup")
     sinks.backup_readings_csv(_raw(spark, root), path)
