@@ -19,6 +19,7 @@ from fleetpulse.operators import (
     detector,
     enrich,
     exports,
+    forest,
     periods,
     quality,
     rollups,
@@ -347,6 +348,10 @@ def alert_forecast(spark, root):
     return trends.alert_forecast(_processed(spark, root), DASHBOARD_AS_OF)
 
 
+def score_unusual_readings(spark, root):
+    return forest.score_unusual_readings(_processed(spark, root))
+
+
 def quarantine_readings(spark, root):
     """Split the raw table into clean and faulty readings below the checkpoint root; return the faulty ones."""
     from fleetpulse.plans import pipeline
