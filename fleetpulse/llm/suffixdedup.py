@@ -7,9 +7,11 @@ Which strings can be equal is narrowed down first.  Each string of that length
 belongs to an anchor, its ``GRAM_BYTES`` bytes with the smallest hash, and equal
 strings have equal anchors.  A stretch of neighbouring strings with one anchor,
 with all their bytes, is a context.  Anchors that occur once are dropped without
-moving text.  The distinct contexts of the others go into run-length indexes,
-some megabytes of text each and all contexts of an anchor in the same, and the
-match lengths there tell which strings occur again.
+moving text.  All strings of a context that occurs more than once do so too.  The
+distinct contexts of anchors that have several go into run-length indexes, some
+megabytes of text each and all contexts of an anchor in the same, and the match
+lengths there tell which strings occur again.  From there on, neighbouring strings
+that occur again are kept as one range.
 
 An anchor with more than ``ANCHOR_CONTEXTS`` distinct contexts, as at the edge of
 a passage that very many documents quote, would make an index too large.  Its
@@ -92,13 +94,23 @@ def repeated_starts(contexts: list[bytes], counts: list[int]) -> list[np.ndarray
     return [np.flatnonzero(long[a : a + n]) for a, n in zip(begins.tolist(), counts, strict=False)]
 
 
+def ranges(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last number of each run of consecutive numbers; ``starts`` rises."""
+    if not len(starts):
+        return starts, starts
+    ends = np.flatnonzero(np.diff(starts) > 1)
+    return starts[np.concatenate([[0], ends + 1])], starts[np.concatenate([ends, [len(starts) - 1]])]
+
+
 def _index_contexts(batches):
     """Contexts come sorted by anchor; an index ends where an anchor does."""
 
     def marked(rows: pd.DataFrame) -> pd.DataFrame:
         found = repeated_starts(rows["bytes"].tolist(), rows["count"].tolist())
-        whole = [np.arange(n) if c > 1 else f for n, c, f in zip(rows["count"], rows["copies"], found, strict=True)]
-        return pd.DataFrame({"anchor": rows["anchor"], "context": rows["context"], "starts": whole})
+        every = lambda n: (np.zeros(1, np.int64), np.full(1, n - 1))
+        marks = [every(n) if c > 1 else ranges(f) for n, c, f in zip(rows["count"], rows["copies"], found, strict=True)]
+        firsts, lasts = zip(*marks, strict=True)
+        return pd.DataFrame({"anchor": rows["anchor"], "context": rows["context"], "firsts": firsts, "lasts": lasts})
 
     waiting = None
     for batch in batches:
@@ -130,8 +142,9 @@ def _single_strings(batches):
 
 
 def repeated_spans(docs: DataFrame, anchor_contexts: int = ANCHOR_CONTEXTS) -> DataFrame:
-    """(id, text key, lows): where in each document strings start that also start elsewhere.
+    """(id, text key, firsts, lasts): where in each document strings start that also start elsewhere.
 
+    Neighbouring strings are given by the place of the first and the last one.
     ``docs`` has ``id``, the text key and the text as bytes in ``text``.
     """
     places = docs.mapInPandas(
@@ -144,9 +157,14 @@ def repeated_spans(docs: DataFrame, anchor_contexts: int = ANCHOR_CONTEXTS) -> D
         F.count_distinct("id", TEXT_KEY, "start").alias("copies"), F.min(F.struct("id", TEXT_KEY, "start", "count")).alias("at")
     )
     distinct = stored(distinct, "distinct-contexts")
-    crowded = distinct.groupBy("anchor").agg((F.count(F.lit(1)) > anchor_contexts).alias("crowded"))
+    several = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("contexts")).filter("contexts > 1")
+    several = several.select("anchor", (F.col("contexts") > anchor_contexts).alias("crowded"))
+    several = stored(several, "anchors-with-several-contexts")
+    alone = distinct.filter("copies > 1").join(several, "anchor", "left_anti").select(
+        "anchor", "context", F.array(F.lit(0).cast("long")).alias("firsts"), F.array(F.col("at.count") - 1).alias("lasts")
+    )
 
-    wanted = distinct.groupBy("at.id", f"at.{TEXT_KEY}").agg(
+    wanted = distinct.join(several, "anchor", "left_semi").groupBy("at.id", f"at.{TEXT_KEY}").agg(
         F.collect_list(F.struct("anchor", "context", "copies", "at.start", "at.count")).alias("wanted")
     )
     cut = F.transform(
@@ -160,7 +178,7 @@ def repeated_spans(docs: DataFrame, anchor_contexts: int = ANCHOR_CONTEXTS) -> D
         ),
     )
     texts = docs.join(wanted, ["id", TEXT_KEY]).select(F.explode_outer(cut).alias("c")).select("c.*")
-    texts = stored(texts.dropDuplicates(["anchor", "context"]).join(crowded, "anchor"), "context-bytes")
+    texts = stored(texts.dropDuplicates(["anchor", "context"]).join(several, "anchor"), "context-bytes")
 
     columns = ["anchor", "context", "count", "copies", "bytes"]
     indexed = (
@@ -168,7 +186,7 @@ def repeated_spans(docs: DataFrame, anchor_contexts: int = ANCHOR_CONTEXTS) -> D
         .select(columns)
         .repartition("anchor")
         .sortWithinPartitions("anchor", "context")
-        .mapInPandas(_index_contexts, "anchor long, context binary, starts array<long>")
+        .mapInPandas(_index_contexts, "anchor long, context binary, firsts array<long>, lasts array<long>")
     )
     strings = texts.filter("crowded").select(columns).mapInPandas(
         _single_strings, "anchor long, context binary, start long, copies long, string binary"
@@ -176,26 +194,29 @@ def repeated_spans(docs: DataFrame, anchor_contexts: int = ANCHOR_CONTEXTS) -> D
     strings = stored(strings, "crowded-strings")
     again = strings.groupBy("string").agg(F.sum("copies").alias("n")).filter("n > 1").select("string")
     single = strings.join(again, "string", "left_semi").groupBy("anchor", "context").agg(
-        F.collect_list("start").alias("starts")
+        F.collect_list("start").alias("firsts")
     )
-    marks = stored(indexed.union(single).filter(F.size("starts") > 0), "repeated-strings")
-    lows = F.array_sort(F.collect_set("low"))
+    single = single.withColumn("lasts", F.col("firsts"))
+    marks = stored(indexed.union(single).filter(F.size("firsts") > 0).union(alone), "repeated-strings")
     return (
         places.join(marks, ["anchor", "context"])
-        .select("id", TEXT_KEY, F.explode(F.transform("starts", lambda s: s + F.col("start"))).alias("low"))
+        .select("id", TEXT_KEY, "start", F.inline(F.arrays_zip("firsts", "lasts")))
+        .select("id", TEXT_KEY, (F.col("start") + F.col("firsts")).alias("first"), (F.col("start") + F.col("lasts")).alias("last"))
         .groupBy("id", TEXT_KEY)
-        .agg(lows.alias("lows"))
+        .agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+        .select("id", TEXT_KEY, F.col("spans.first").alias("firsts"), F.col("spans.last").alias("lasts"))
     )
 
 
-def kept_bytes(text: bytes, lows) -> tuple[bytes, int]:
-    """The text without the strings that start at ``lows`` (sorted), and the number of gaps."""
-    if lows is None or not len(lows):
+def kept_bytes(text: bytes, firsts, lasts) -> tuple[bytes, int]:
+    """The text without the strings that start from each first to its last place, and the number of gaps."""
+    if firsts is None or not len(firsts):
         return text, 0
-    lows = np.asarray(lows)
-    breaks = np.flatnonzero(np.diff(lows) > PASSAGE_BYTES) + 1
-    starts = lows[np.concatenate([[0], breaks])].tolist()
-    ends = (lows[np.concatenate([breaks - 1, [len(lows) - 1]])] + PASSAGE_BYTES).tolist()
+    order = np.argsort(firsts)
+    starts, ends = np.asarray(firsts)[order], np.maximum.accumulate(np.asarray(lasts)[order] + PASSAGE_BYTES)
+    breaks = np.flatnonzero(starts[1:] > ends[:-1])
+    starts = starts[np.concatenate([[0], breaks + 1])].tolist()
+    ends = ends[np.concatenate([breaks, [len(ends) - 1]])].tolist()
     kept = [text[a:b] for a, b in zip([0, *ends], [*starts, len(text)], strict=True)]
     return b"".join(kept), len(starts)
 
@@ -216,13 +237,13 @@ def remove_repeated_passages(docs: DataFrame, anchor_contexts: int = ANCHOR_CONT
     )
     spans = stored(repeated_spans(texts.select("id", TEXT_KEY, "text"), anchor_contexts), "repeated-spans")
 
-    def cut(data: pd.Series, lows: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([kept_bytes(t, s) for t, s in zip(data, lows, strict=True)], columns=["kept", "n_spans"])
+    def cut(data: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(kept_bytes, data, firsts, lasts), columns=["kept", "n_spans"])
 
     cut = F.pandas_udf(cut, "kept binary, n_spans long")
     return (
         texts.join(spans, ["id", TEXT_KEY], "left")
-        .select("doc_id", F.length("text").cast("long").alias("n_bytes"), cut("text", "lows").alias("c"))
+        .select("doc_id", F.length("text").cast("long").alias("n_bytes"), cut("text", "firsts", "lasts").alias("c"))
         .select("doc_id", "n_bytes", "c.n_spans", "c.kept")
     )
 
