@@ -24,7 +24,7 @@ from fleetpulse.operators.states import state_transitions, transition_matrix
 DEFAULT_AS_OF = dt.datetime(2025, 10, 31, 0, 0, 0)
 
 
-def _as_of_literal(as_of: dt.datetime):
+def as_of_literal(as_of: dt.datetime):
     """``as_of`` (naive means UTC) as a timestamp literal independent of the session zone."""
     if as_of.tzinfo is not None:
         as_of = as_of.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -43,7 +43,7 @@ def trailing_days(processed: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days
     d = processed
     if "event_date" in processed.columns:
         d = d.where(F.col("event_date") >= F.lit(start.date()))
-    return d.where(F.col("timestamp") >= _as_of_literal(start))
+    return d.where(F.col("timestamp") >= as_of_literal(start))
 
 
 def dashboard_view(processed: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 14) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import rules
 from fleetpulse.functions.rules import METRICS, nan_to_null
-from fleetpulse.operators.dashboard import DEFAULT_AS_OF, _as_of_literal, trailing_days
+from fleetpulse.operators.dashboard import DEFAULT_AS_OF, as_of_literal, trailing_days
 from fleetpulse.operators.ordering import TIME_BLOCK_SECONDS, join_null_safe, previous_value, time_block
 from fleetpulse.operators.rollups import DEVICE
 
@@ -135,7 +135,7 @@ def alert_forecast(
     error values.  ``days_left`` is 0 at or past the limit and null if the line
     doesn't meet it within ``horizon`` days.
     """
-    now = _as_of_literal(as_of)
+    now = as_of_literal(as_of)
     window = trailing_days(processed, as_of, days).where(F.col("timestamp") <= now)
     day = (F.unix_micros("timestamp") - F.unix_micros(now)) / F.lit(86_400_000_000.0)
     metrics = [
