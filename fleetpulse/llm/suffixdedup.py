@@ -152,6 +152,7 @@ def repeated_spans(docs: DataFrame, anchor_contexts: int = ANCHOR_CONTEXTS) -> D
     )
     places = stored(places, "anchored-contexts")
     shared = places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
+    shared = stored(shared, "anchors-in-several-places")  # a join of stored sides is split where an anchor is frequent
     places = stored(places.join(shared, "anchor", "left_semi"), "shared-anchors")
     distinct = places.groupBy("anchor", "context").agg(
         F.count_distinct("id", TEXT_KEY, "start").alias("copies"), F.min(F.struct("id", TEXT_KEY, "start", "count")).alias("at")
