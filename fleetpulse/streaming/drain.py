@@ -19,13 +19,15 @@ from fleetpulse.streaming.sources import stream_table
 from fleetpulse.streaming.upserts import read_upserts
 
 DRAIN = {"availableNow": True}
+#: Bytes of files per batch. Every batch has a fixed cost, so their number follows the data, not its files.
+BATCH_BYTES = 512 << 20
 
 
-def _run(spark: SparkSession, root: str, table: str, name: str, start, max_files: int | None = 1):
+def _run(spark: SparkSession, root: str, table: str, name: str, start):
     ensure_utc(spark)
     base = scratch_path(spark, name)
     sink, checkpoint = f"{base}/out", f"{base}/checkpoint"
-    query = start(stream_table(spark, root, table, max_files), sink, checkpoint, DRAIN)
+    query = start(stream_table(spark, root, table, max_bytes_per_trigger=BATCH_BYTES), sink, checkpoint, DRAIN)
     query.awaitTermination()
     return sink
 

@@ -249,3 +249,13 @@ def test_running_stream_compacts_its_report(spark, tmp_path, processed):
     got = read_upserts(spark, sink, ["device_id", "hour_block"])
     assert got.agg(F.sum("readings")).first()[0] == processed.count()
     assert got.count() == got.select("device_id", "hour_block").distinct().count()
+
+
+@pytest.mark.parametrize("stream", ["stream_rollups"])
+def test_a_backlog_of_small_files_takes_one_batch(spark, tmp_path, monkeypatch, raw, processed, stream):
+    root, work = str(tmp_path / "root"), tmp_path / "work"
+    raw.limit(60).repartition(6).write.parquet(table_path(root, "sensor_logs"))
+    processed.limit(60).repartition(6).write.parquet(table_path(root, "processed_logs"))
+    monkeypatch.setattr(drain, "scratch_path", lambda *_: str(work))
+    getattr(drain, stream)(spark, root)
+    assert [p.name for p in (work / "checkpoint" / "commits").glob("[0-9]*")] == ["0"]
