@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import rules
@@ -64,11 +64,6 @@ def resample_readings(
     return wide.where(known).select(*keys, "grid_time", *METRICS, F.col(STATUS).cast("int"))
 
 
-def _named_metric(sensor: str) -> Column:
-    """The value of the metric that a column names; null for other names."""
-    return F.coalesce(*[F.when(F.col(sensor) == m, nan_to_null(m)) for m in METRICS])
-
-
 def anomaly_context(
     anomalies: DataFrame, processed: DataFrame, keys: Sequence[str] = DEVICE, hours: int = 6
 ) -> DataFrame:
@@ -78,8 +73,9 @@ def anomaly_context(
     neither side.  Each scored reading is looked at once, however often it was
     logged.  Anomalies whose reading is unknown stay, with counts of 0.
 
-    Readings meet anomalies of their series in the same or a neighbouring
-    stretch of ``hours``, so the join is one of equal keys.
+    Time is cut into stretches of ``hours``, so what lies before a reading is the
+    end of one stretch and the beginning of the next.  Both come from running
+    totals, so each reading counts once, however many anomalies are near it.
     """
     keys = list(keys)
     micros = hours * 3_600_000_000
@@ -90,24 +86,47 @@ def anomaly_context(
     )
     log = log.join(scored, "reading_id", "left")
 
-    stretch = F.floor(F.unix_micros("reading_time") / F.lit(micros))
+    at, stretch = F.unix_micros("reading_time"), F.floor(F.unix_micros("reading_time") / F.lit(micros))
+    # Where running totals are read: the stretch, the place in it, the side, and whether from there to its end.
+    places = [
+        (stretch - 1, at - micros, "before", True),
+        (stretch, at - 1, "before", False),
+        (stretch, at + 1, "after", True),
+        (stretch + 1, at + micros, "after", False),
+    ]
+    places = [
+        F.struct(s.alias("stretch"), p.alias("place"), F.lit(side).alias("side"), F.lit(to_end).alias("to_end"))
+        for s, p, side, to_end in places
+    ]
     asked = log.where(F.col("reading_time").isNotNull()).select(*keys, "sensor", "reading_time").distinct()
-    asked = asked.select("*", F.explode(F.sequence(stretch - 1, stretch + 1)).alias("stretch"))
-    readings = processed.select(
-        *keys, "timestamp", *METRICS, F.floor(F.unix_micros("timestamp") / F.lit(micros)).alias("stretch")
-    )
-    apart = F.unix_micros("timestamp") - F.unix_micros("reading_time")
-    around = join_null_safe(readings, asked, [*keys, "stretch"]).select(
-        *keys, "sensor", "reading_time", apart.alias("apart"), _named_metric("sensor").alias("value")
+    asked = asked.select("*", F.inline(F.array(*places)))
+    time = F.unix_micros("timestamp")
+    readings = processed.where(F.col("timestamp").isNotNull()).select(
+        *keys, *METRICS, F.floor(time / F.lit(micros)).alias("stretch"), time.alias("place")
     )
-    before = F.when(F.col("apart").between(-micros, -1), F.col("value"))
-    after = F.when(F.col("apart").between(1, micros), F.col("value"))
-    around = around.groupBy(*keys, "sensor", "reading_time").agg(
-        F.count(before).alias("readings_before"),
-        F.avg(before).alias("mean_before"),
-        F.count(after).alias("readings_after"),
-        F.avg(after).alias("mean_after"),
+    series = Window.partitionBy(*keys, "stretch")
+    up_to, since = series.orderBy("place"), series.orderBy(F.desc("place"))
+    totals = {}
+    for m in METRICS:
+        for name, total in (("count", F.count(nan_to_null(m))), ("sum", F.sum(nan_to_null(m)))):
+            totals |= {f"_{name}_to_{m}": total.over(up_to), f"_{name}_since_{m}": total.over(since)}
+    read = readings.unionByName(asked, allowMissingColumns=True).withColumns(totals).where("side IS NOT NULL")
+
+    def chosen(name: str) -> Column:
+        either = [F.when(F.col("to_end"), F.col(f"_{name}_since_{m}")).otherwise(F.col(f"_{name}_to_{m}")) for m in METRICS]
+        return F.coalesce(*[F.when(F.col("sensor") == m, value) for m, value in zip(METRICS, either, strict=True)])
+
+    read = read.select(*keys, "sensor", "reading_time", "side", chosen("count").alias("n"), chosen("sum").alias("total"))
+    sides = {side: F.col("side") == side for side in ("before", "after")}
+    around = read.groupBy(*keys, "sensor", "reading_time").agg(
+        *[F.sum(F.when(here, F.col("n"))).alias(f"readings_{side}") for side, here in sides.items()],
+        *[F.sum(F.when(here, F.col("total"))).alias(f"total_{side}") for side, here in sides.items()],
     )
+    means = {
+        f"mean_{side}": F.when(F.col(f"readings_{side}") > 0, F.col(f"total_{side}") / F.col(f"readings_{side}"))
+        for side in sides
+    }
+    around = around.withColumns(means)
     found = join_null_safe(log, around, [*keys, "sensor", "reading_time"], "left")
     return found.select(
         "id",

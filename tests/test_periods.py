@@ -74,6 +74,22 @@ def test_context_of_unknown_readings_is_empty(spark):
     assert got == [(1, *known), (2, *known), (3, *nothing), (4, *nothing)]
 
 
+def test_context_counts_each_reading_once_at_the_edges_of_stretches(spark):
+    minutes = [0, 1, 359, 360, 361, 719, 720, 721, 1080, 1081]
+    df = readings(spark, [(i, None, m, 1, float(m)) for i, m in enumerate(minutes)])
+    log = spark.createDataFrame([(i, "pressure", i) for i in range(len(minutes))], "id long, sensor string, reading_id long")
+    context = trends.anomaly_context(log, df)
+    for row in context.collect():
+        t = minutes[row.id]
+        before, after = [m for m in minutes if 0 < t - m <= 360], [m for m in minutes if 0 < m - t <= 360]
+        assert (row.readings_before, row.readings_after) == (len(before), len(after))
+        assert row.mean_before == (sum(before) / len(before) if before else None)
+        assert row.mean_after == (sum(after) / len(after) if after else None)
+    # Readings that meet every anomaly nearby would grow with the square of a busy series.
+    joins = [line for line in context._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert joins and not any("stretch" in line for line in joins)
+
+
 def test_quarantine_splits_all_rows_and_finds_nothing_twice(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.001"
     clean, faulty, again = (str(tmp_path / name) for name in ("sensor_logs.parquet", "faulty", "again"))
