@@ -11,7 +11,7 @@ their file's header, no Python per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.rules import METRICS
@@ -213,12 +213,13 @@ def join_records(lines: DataFrame) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str, with_line_id: bool = True) -> DataFrame:
     """Read CSV text files as ``(line_id, file_name, line_no, line)`` rows, one per record.
 
-    Files are split across tasks as usual; a line's number is its rank within
-    its split plus the lines of the file's earlier splits, which come from a
-    one-row-per-split count.  A record whose quoted fields hold line breaks is one
-    row with the number of its first line.  ``line_id`` numbers all rows in file and line
+    Files are split across tasks as usual, and their lines are stored once with
+    their places.  A line's number is its place in its split plus the lines of the
+    file's earlier splits; one row per split is sent to the tasks, and the lines
+    aren't sorted.  A record whose quoted fields hold line breaks is one row with the
+    number of its first line.  ``line_id`` numbers all rows in file and line
     order; the import does not need it, so ``with_line_id=False`` skips that
-    second numbering and returns ``(file_name, line_no, line)``.
+    numbering and returns ``(file_name, line_no, line)``.
     """
     d = spark.read.text(path, lineSep="\n").select(
         F.col("value").alias("line"),
@@ -226,7 +227,12 @@ def read_text_lines(spark: SparkSession, path: str, with_line_id: bool = True) -
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_seq"),
     )
-    d = dense_position(d, ["file_name"], ["_start", "_seq"], F.col("_start"), out="line_no")
+    d = stored(d, "text-lines")
+    splits = d.groupBy("file_name", "_start").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    offsets = splits.select("file_name", "_start", (before - F.col("_first") + 1).alias("_offset"))
+    d = d.join(F.broadcast(offsets), ["file_name", "_start"]).withColumn("line_no", F.col("_seq") + F.col("_offset"))
     d = join_records(d.select("file_name", F.col("line_no").cast("int"), "line"))
     d = d.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
     if not with_line_id:

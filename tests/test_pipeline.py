@@ -183,6 +183,18 @@ def test_backup_round_trip(spark, tmp_path):
         assert got.compressor_status == src[8]
 
 
+def test_lines_are_numbered_without_sorting_them(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("".join(f"{i}\n" for i in range(1, 20_001)))
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        lines = csv_import.read_text_lines(spark, str(tmp_path), with_line_id=False)
+        assert "row_number" not in lines._jdf.queryExecution().optimizedPlan().toString()
+        assert lines.where("line_no = int(line)").count() == lines.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_size)
+
+
 def test_read_text_lines_numbers_lines(spark, tmp_path):
     d = tmp_path / "files"
     d.mkdir()
