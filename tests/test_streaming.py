@@ -251,7 +251,7 @@ def test_running_stream_compacts_its_report(spark, tmp_path, processed):
     assert got.count() == got.select("device_id", "hour_block").distinct().count()
 
 
-@pytest.mark.parametrize("stream", ["stream_rollups", "stream_live_status", "stream_anomalies", "stream_hysteresis"])
+@pytest.mark.parametrize("stream", ["stream_rollups", "stream_live_status", "stream_anomalies", "stream_hysteresis", "stream_enrich"])
 def test_a_backlog_of_small_files_takes_one_batch(spark, tmp_path, monkeypatch, raw, processed, stream):
     root, work = str(tmp_path / "root"), tmp_path / "work"
     raw.limit(60).repartition(6).write.parquet(table_path(root, "sensor_logs"))
