@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # A full ISO-8601 date and time: date, 'T' or one space, time, an optional
 # fraction of up to six digits and an optional 'Z' or +HH:MM / -HH:MM offset.
 ISO_TIMESTAMP_REGEX = (
-    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 # Zones the reports use: the export clock is a fixed offset with no daylight
@@ -43,19 +43,25 @@ def strip_space(c) -> Column:
     return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
+def _instant(text: Column) -> Column:
+    has_offset = (F.substring(text, -1, 1) == "Z") | F.substring(text, -6, 1).isin("+", "-")
+    return F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
+
+
 def parse_timestamp(c) -> Column:
     """Text to a UTC instant, null unless the text is a full ISO-8601 timestamp.
 
     Each row is parsed on its own.  The regular expression decides the
     layout (so a time alone or a year alone never picks up today's or
-    January's date); the parser then rejects impossible dates and times.
+    January's date); the cast then rejects impossible dates and times.
     Text without an offset gets 'Z', so the result never depends on the
-    session time zone.
+    session time zone.  White space is removed only from text that doesn't
+    match as it is, since that costs more than the parse.
     """
-    t = strip_space(c)
-    has_offset = (F.substring(t, -1, 1) == "Z") | F.substring(t, -6, 1).isin("+", "-")
-    text = F.translate(F.when(has_offset, t).otherwise(F.concat(t, F.lit("Z"))), "T", " ")
-    return F.when(t.rlike(ISO_TIMESTAMP_REGEX), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX")))
+    given, stripped = _col(c), strip_space(c)
+    return F.when(given.rlike(ISO_TIMESTAMP_REGEX), _instant(given)).when(
+        stripped.rlike(ISO_TIMESTAMP_REGEX), _instant(stripped)
+    )
 
 
 def parse_timestamp_strict(c) -> Column:

@@ -51,6 +51,14 @@ def test_parse_timestamps(spark):
     assert all(got[i] is None for i in range(4, len(texts)))
 
 
+def test_times_are_cast_rather_than_matched_with_a_pattern(spark):
+    df = raw_rows(spark, [(1, 1, "\u00a02025-03-01 23:59:59.5-18:00\n", 1.0, 1.0, 1.0, 1.0, 1.0, 1)])
+    parsed = enrich.enrich_readings(df)
+    assert [r.timestamp for r in parsed.select("timestamp").collect()] == [dt.datetime(2025, 3, 2, 17, 59, 59, 500000)]
+    # A parse by pattern takes several times as long as all the rest of the enrichment.
+    assert "gettimestamp" not in parsed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_strict_parse_fails(spark):
     df = raw_rows(spark, [(1, 1, "2025-03-01T10:00:00", 1.0, 1.0, 1.0, 1.0, 1.0, 1), (2, 1, "2025", 1.0, 1.0, 1.0, 1.0, 1.0, 1)])
     with pytest.raises(Exception):
