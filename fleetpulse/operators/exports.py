@@ -71,13 +71,17 @@ def avg_vibration_by_weekday_export(processed: DataFrame, keys=DEVICE) -> DataFr
     )
 
 
-def minute_grain(processed: DataFrame, keys: Sequence[str] = DEVICE) -> DataFrame:
+def minute_grain(processed: DataFrame, keys: Sequence[str] = DEVICE, tasks: int | None = None) -> DataFrame:
     """Per series and export-clock minute: sums, counts and maxima of the metrics.
 
     ``readings`` and ``ids`` count the rows and sum up which ones they were.
-    Every export report except transitions is derivable from this frame.
+    Every export report except transitions is derivable from this frame.  With
+    ``tasks`` the minutes are dealt to so many tasks before anything is summed up:
+    few readings share a minute, so a task holds almost as many sums as it reads rows.
     """
     d = _local(processed).withColumn("_minute", F.date_trunc("minute", "_local"))
+    if tasks:
+        d = d.select(*keys, "_minute", "id", *METRICS, "compressor_status").repartition(tasks, *keys, "_minute")
     aggs = []
     for m in METRICS:
         aggs += [F.sum(m).alias(f"sum_{m}"), F.count(m).alias(f"n_{m}")]

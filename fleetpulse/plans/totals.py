@@ -22,6 +22,10 @@ from fleetpulse.session import ensure_utc, stored
 from fleetpulse.sources import sinks
 from fleetpulse.sources.tables import create_tables, read_table, spread
 
+#: Readings that one task sums up by minute; this bounds its memory, however many readings there are.
+TASK_READINGS = 500_000
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -55,7 +59,8 @@ def refresh_minute_totals(spark: SparkSession, processed: DataFrame, path: str)
     whole = totals is None or bool(held.keys() - given.keys())
     if changed or whole:
         rows = processed if whole else processed.where(F.col("event_date").isin(changed))
-        minutes = exports.minute_grain(rows)
+        readings = sum(given[date][0] for date in (given if whole else changed))
+        minutes = exports.minute_grain(rows, tasks=1 + readings // TASK_READINGS)
         utc = F.col("_minute") - F.make_dt_interval(hours=F.lit(tp.EXPORT_OFFSET_HOURS))
         _replace(minutes.withColumn("event_date", F.to_date(utc)), path, "event_date", whole)
     return sorted(given) if whole else changed

@@ -119,6 +119,19 @@ def test_reports_compute_only_changed_dates(spark, root, tmp_path):
     assert spark.read.parquet(path).agg(F.sum("readings")).first()[0] == fewer.count()
 
 
+def test_minutes_are_dealt_to_tasks_before_they_are_summed_up(spark, root, tmp_path, monkeypatch):
+    processed = read_table(spark, root, "processed_logs")
+    dealt = exports.minute_grain(processed, tasks=5)
+    assert dealt.rdd.getNumPartitions() == 5
+    assert_same_rows(dealt.collect(), exports.minute_grain(processed).collect())
+    asked = []
+    grain = exports.minute_grain
+    monkeypatch.setattr(exports, "minute_grain", lambda rows, tasks: asked.append(tasks) or grain(rows, tasks=tasks))
+    monkeypatch.setattr(totals, "TASK_READINGS", 100)
+    totals.refresh_minute_totals(spark, processed, str(tmp_path / "totals"))
+    assert asked == [1 + processed.count() // 100]
+
+
 def test_daily_reports_are_refreshed_once(spark, root, tmp_path):
     out = str(tmp_path / "reports")
     first = totals.refresh_daily_reports(spark, root, out)
