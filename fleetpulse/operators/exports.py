@@ -95,6 +95,13 @@ def minute_grain(processed: DataFrame, keys: Sequence[str] = DEVICE, tasks: int
     return d.groupBy(*keys, "_minute").agg(*aggs)
 
 
+def hour_grain(minutes: DataFrame, keys: Sequence[str] = DEVICE) -> DataFrame:
+    """``minute_grain`` rows summed up by hour, each hour standing as its first minute."""
+    hour = F.date_trunc("hour", "_minute").alias("_minute")
+    sums = [F.sum(c).alias(c) for c in minutes.columns if c.startswith(("sum_", "n_"))]
+    return minutes.groupBy(*keys, hour).agg(*sums, F.max("max_temperature").alias("max_temperature"))
+
+
 def _ratio(s: str, n: str):
     return F.try_divide(F.sum(s), F.sum(n)).cast("double")
 
@@ -109,25 +116,34 @@ def daily_reports(minutes: DataFrame, keys: Sequence[str] = DEVICE) -> DataFrame
     return rollup(minutes, {"day": F.to_date("_minute")}, values, keys)
 
 
-def reports_from_minutes(minutes: DataFrame, keys: Sequence[str] = DEVICE) -> dict[str, DataFrame]:
-    """The eight aggregate reports derived from ``minute_grain``."""
+def reports_from_minutes(
+    minutes: DataFrame, keys: Sequence[str] = DEVICE, hours: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The eight aggregate reports derived from ``minute_grain``.
+
+    ``hours``, the same rows by ``hour_grain``, saves the seven reports on longer spans
+    from reading every minute.
+    """
     keys = list(keys)
+    hours = minutes if hours is None else hours
     hour = F.date_format("_minute", "yyyy-MM-dd HH:00:00")
     day = F.to_date("_minute")
     out = {}
     for name, m in HOURLY_MEANS.items():
-        out[name] = rollup(minutes, {"hour_block": hour}, {m: _ratio(f"sum_{m}", f"n_{m}")}, keys)
-    out["avg_pressure_by_minute"] = rollup(
-        minutes, {"minute_block": F.date_format("_minute", "yyyy-MM-dd HH:mm")},
-        {"pressure": _ratio("sum_pressure", "n_pressure")}, keys,
+        out[name] = rollup(hours, {"hour_block": hour}, {m: _ratio(f"sum_{m}", f"n_{m}")}, keys)
+    # Each series has one row a minute, so there is nothing left to group.
+    out["avg_pressure_by_minute"] = minutes.where(F.col("_minute").isNotNull()).select(
+        *keys,
+        F.date_format("_minute", "yyyy-MM-dd HH:mm").alias("minute_block"),
+        F.try_divide("sum_pressure", "n_pressure").cast("double").alias("pressure"),
     )
-    out["avg_humidity_by_day"] = rollup(minutes, {"day": day}, {"humidity": _ratio("sum_humidity", "n_humidity")}, keys)
-    out["max_temperature_by_day"] = rollup(minutes, {"day": day}, {"temperature": F.max("max_temperature")}, keys)
+    out["avg_humidity_by_day"] = rollup(hours, {"day": day}, {"humidity": _ratio("sum_humidity", "n_humidity")}, keys)
+    out["max_temperature_by_day"] = rollup(hours, {"day": day}, {"temperature": F.max("max_temperature")}, keys)
     out["compressor_status_by_day"] = rollup(
-        minutes, {"day": day}, {"compressor_status": _ratio("sum_status", "n_status")}, keys
+        hours, {"day": day}, {"compressor_status": _ratio("sum_status", "n_status")}, keys
     )
     out["avg_vibration_by_weekday"] = rollup(
-        minutes,
+        hours,
         {"weekday": tp.weekday_name("_minute"), "weekday_num": tp.weekday_num("_minute")},
         {"vibration": _ratio("sum_vibration", "n_vibration")},
         keys,

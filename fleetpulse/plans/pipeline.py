@@ -258,7 +258,8 @@ def export_reports(spark: SparkSession, root: str, out_dir: str, parallel: int =
     processed = read_table(spark, root, "processed_logs")
     totals = f"{out_dir.rstrip('/')}/minute_totals.parquet"
     refresh_minute_totals(spark, processed, totals)
-    reports = exports.reports_from_minutes(spark.read.parquet(totals))
+    minutes = spark.read.parquet(totals)
+    reports = exports.reports_from_minutes(minutes, hours=stored(exports.hour_grain(minutes), "hour-totals"))
     reports["compressor_transitions_by_day"] = exports.compressor_transitions_by_day_export(
         processed
     ).withColumnRenamed("status_change", "Status Change")

@@ -132,6 +132,17 @@ def test_minutes_are_dealt_to_tasks_before_they_are_summed_up(spark, root, tmp_p
     assert asked == [1 + processed.count() // 100]
 
 
+def test_reports_on_longer_spans_come_from_hours(spark, root):
+    processed = read_table(spark, root, "processed_logs")
+    later = processed.withColumn("timestamp", F.col("timestamp") + F.expr("INTERVAL 1 MINUTE"))
+    minutes = exports.minute_grain(processed.unionByName(later))
+    hours = exports.hour_grain(minutes)
+    assert hours.count() < minutes.count()
+    reports = exports.reports_from_minutes(minutes, hours=hours)
+    for name, want in exports.reports_from_minutes(minutes).items():
+        assert_same_rows(reports[name].collect(), want.collect())
+
+
 def test_daily_reports_are_refreshed_once(spark, root, tmp_path):
     out = str(tmp_path / "reports")
     first = totals.refresh_daily_reports(spark, root, out)
