@@ -7,18 +7,23 @@ key finds the zeros that enclose its upper part and searches the few keys betwee
 
 from __future__ import annotations
 
+from math import ceil
+
 import numpy as np
 
 WORD = 64
 HEADER = 6
-#: Keys looked up at once; each takes about a kilobyte meanwhile.
+#: Keys looked up at once, so that what is computed on the way stays in the processor's cache.
 LOOKED_UP = 1 << 14
+#: Types of values, by their place in this list.
+KINDS = ["<u1", "<u2", "<u4", "<u8", "<i8", "<f4"]
 
 
 def encode(keys: np.ndarray, values: np.ndarray, universe_bits: int) -> bytes:
     """Serialise rising ``uint64`` keys below ``2**universe_bits`` and their values."""
     count = len(keys)
-    low_bytes = max(0, round((universe_bits - np.log2(count)) / 8))
+    # Up to four times as many upper parts as keys take less room than another byte for each key.
+    low_bytes = max(0, ceil((universe_bits - np.log2(count) - 2) / 8))
     upper = (keys >> np.uint64(8 * low_bytes)).astype(np.int64) if low_bytes < 8 else np.zeros(count, np.int64)
     places = upper - upper[0] + np.arange(count)
     bits = np.zeros(-(-(int(places[-1]) + 2) // WORD) * WORD, np.uint8)
@@ -27,7 +32,7 @@ def encode(keys: np.ndarray, values: np.ndarray, universe_bits: int) -> bytes:
     zeros = np.concatenate([[0], zeros[:-1]]).astype("<i8")
     lower = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :low_bytes]
     parts = [zeros.tobytes(), np.packbits(bits, bitorder="little").tobytes(), lower.tobytes(), values.tobytes()]
-    kind = np.dtype(values.dtype).itemsize
+    kind = KINDS.index(np.dtype(values.dtype).newbyteorder("<").str.replace("|", "<"))
     body = b"".join(parts)
     head = np.array([HEADER * 8 + len(body), count, low_bytes, int(upper[0]), len(zeros), kind], "<i8")
     return head.tobytes() + body
@@ -38,18 +43,23 @@ class Level:
 
     def __init__(self, buffer: np.ndarray):
         _, self.count, self.low_bytes, self.first, words, kind = np.frombuffer(buffer[: HEADER * 8].tobytes(), "<i8").tolist()
-        cuts = np.cumsum([HEADER * 8, 8 * words, 8 * words, self.count * self.low_bytes, self.count * kind])
+        width = np.dtype(KINDS[kind]).itemsize
+        cuts = np.cumsum([HEADER * 8, 8 * words, 8 * words, self.count * self.low_bytes, self.count * width])
         zeros, bits, lower, values = (buffer[a:b] for a, b in zip(cuts, cuts[1:], strict=False))
         self.zeros, self.bits = _typed(zeros, "<i8"), _typed(bits, "<u8")
         self.lower = lower.reshape(self.count, self.low_bytes)
-        self.values = _typed(values, {1: "<u1", 4: "<f4", 8: "<i8"}[kind])
+        self.values = _typed(values, KINDS[kind])
 
     def _keys_before_zero(self, nth: np.ndarray) -> np.ndarray:
         """How many keys stand before the ``nth`` zero, from 0; all beyond the last zero."""
         word = np.searchsorted(self.zeros, nth, side="right") - 1
-        unset = (~self.bits[word][:, None] >> np.arange(WORD, dtype=np.uint64)) & np.uint64(1)
-        inside = (np.cumsum(unset, axis=1, dtype=np.int64) <= (nth - self.zeros[word])[:, None]).sum(axis=1)
-        return np.minimum(word * WORD + inside - nth, self.count)
+        unset, skipped, inside = ~self.bits[word], nth - self.zeros[word], np.zeros(len(nth), np.int64)
+        for step in (32, 16, 8, 4, 2, 1, 1):  # passes over as many bits where the zero lies behind them
+            zeros = np.bitwise_count(unset & np.uint64((1 << step) - 1)).astype(np.int64)
+            beyond = zeros <= skipped
+            skipped, inside = skipped - zeros * beyond, inside + step * beyond
+            unset = unset >> (step * beyond).astype(np.uint64)
+        return np.where(inside < WORD, word * WORD + inside - nth, self.count)
 
     def first_key(self) -> int:
         upper = self.first << (8 * self.low_bytes) if self.low_bytes < 8 else 0

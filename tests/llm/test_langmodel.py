@@ -6,8 +6,10 @@ from collections import Counter
 
 import numpy as np
 
+from fleetpulse.llm import langmodel
 from fleetpulse.llm.eliasfano import Level, encode
 from fleetpulse.llm.langmodel import document_scores, score_texts
+from fleetpulse.session import checkpoint_root
 
 
 def test_levels_find_exactly_their_keys():
@@ -61,3 +63,40 @@ def test_pairs_seen_once_count(spark):
     # A seen successor has the discounted count of 1 - 0.75; all successors share the rest by their words' frequency.
     rest = 0.75 * 2 / 9
     assert np.allclose(got, [4 * math.log10(rest), 4 * math.log10(0.25 + rest)])
+
+
+def expected_score(counts, pairs, text):
+    w, total = words(text), 0.0
+    for first, second in zip([w[-1], *w], w, strict=False):
+        successors = {b: 0.25 * 10 ** (math.floor(math.log10((n - 0.75) / 0.25) * 24) / 24) for (a, b), n in pairs.items() if a == first}
+        left = 1 - sum(successors.values()) / counts[first] if counts[first] else 1
+        single = (counts[second] + 1) / (sum(counts.values()) + len(counts) + 1)
+        total += math.log10(successors.get(second, 0) / max(counts[first], 1) + left * single)
+    return total
+
+
+def test_blocks_of_any_size_give_the_same_model(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    # Every other word is the same, so that its successors are spread over blocks.
+    texts = [(i, " ".join(f"the w{j}" for j in rng.zipf(1.3, 40) % 300)) for i in range(60)]
+    learned = [words(t) for i, t in texts if zlib.crc32(str(i).encode()) % 7 != 2]
+    counts = Counter(w for t in learned for w in t)
+    pairs = Counter(p for t in learned for p in zip([t[-1], *t], t, strict=False))
+    want = [expected_score(counts, pairs, t) for _, t in texts]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(5)
+    for size in (1 << 24, 500):
+        monkeypatch.setattr(langmodel, "BLOCK_TEXT", size)
+        monkeypatch.setattr(langmodel, "READ_TEXT", size)
+        rows = score_texts(docs).collect()
+        check_base(rows, texts)
+        assert np.allclose([r.score for r in sorted(rows, key=lambda r: r.doc_id)], want, rtol=1e-6)
+
+
+def test_only_the_levels_are_written(spark):
+    rng = np.random.default_rng(2)
+    texts = [(i, " ".join(map(str, rng.integers(0, 20_000, 5_000)))) for i in range(60)]
+    folder = checkpoint_root(spark).removeprefix("file:")
+    written = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files)
+    before = written()
+    score_texts(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert written() - before < sum(len(t) for _, t in texts)
