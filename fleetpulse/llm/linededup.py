@@ -190,7 +190,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
     text = F.array_join(F.transform(left, lambda at: F.get(lines, at)), "\n")
     cleaned = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(text)
-    out = rows.join(gone, ["id", TEXT_KEY], "left").select(F.col("doc").withField("text", cleaned).alias("doc")).select("doc.*")
+    # The list of repeated lines grows with the documents, so it is dealt out with them and never copied to every executor.
+    out = rows.join(gone.hint("merge"), ["id", TEXT_KEY], "left").select(F.col("doc").withField("text", cleaned).alias("doc")).select("doc.*")
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out
