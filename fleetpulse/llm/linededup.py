@@ -28,6 +28,8 @@ from fleetpulse.llm.common import TEXT_KEY, corpus_table, flattened, stored
 MIN_CHARS = 20
 #: Rows of deletion variants after which a frame is handed on.
 FRAME_ROWS = 200_000
+#: Cells of the bitmap of wanted lines, 64 to a row.
+BITMAP_CELLS = 1 << 24
 
 # Odd multiplier of the polynomial hash, and its inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
@@ -97,17 +99,25 @@ def _variant_keys(batches):
 
 
 def _texts_at(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The texts of the lines at ``first`` = (id, text key, at), numbered in that order."""
-    places = lines.groupBy("first.id", f"first.{TEXT_KEY}").agg(F.collect_list("first.at").alias("places"))
-    found = F.transform("places", lambda at: F.struct(at.alias("at"), F.get("lines", at).alias("text")))
+    """The lines, placed at ``first`` = (id, text key, at), with their texts.
+
+    Every task gets a bitmap of the places, so that hardly any other texts are
+    shuffled.  Its size is bounded; more lines than it can tell apart only let
+    more texts pass to the join, which is exact.
+    """
+    cell = F.pmod(F.xxhash64("first"), F.lit(BITMAP_CELLS))
+    word, bit = F.shiftright(cell, 6), cell % 64
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
+    bitmap = lines.groupBy(word.alias("word")).agg(F.bit_or(mark).alias("bits"))
     return (
-        docs.join(places, ["id", TEXT_KEY])
-        .withColumn("lines", F.split("text", "\n"))
-        .select("id", TEXT_KEY, F.explode(found).alias("found"))
-        .select(F.struct("id", TEXT_KEY, "found.at").alias("first"), "found.text")
+        docs.select("id", TEXT_KEY, F.posexplode(F.split("text", "\n")).alias("at", "text"))
+        .select(F.struct("id", TEXT_KEY, "at").alias("first"), "text")
+        .withColumn("word", word)
+        .join(F.broadcast(bitmap), "word")
+        .filter(F.getbit("bits", bit) == 1)
+        .select("first", "text")
+        .join(lines, "first")
         .distinct()
-        .orderBy("first")
-        .withColumn("number", F.monotonically_increasing_id())
     )
 
 
@@ -133,8 +143,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     maybe = halves.join(shared, "half", "left_semi").groupBy("first").agg(
         F.bool_or(~is_tail).alias("head"), F.bool_or(is_tail).alias("tail")
     )
+    maybe = maybe.orderBy("first").withColumn("number", F.monotonically_increasing_id())
     maybe = stored(maybe, "shared-halves")
-    texts = stored(_texts_at(docs, maybe.select("first")).join(maybe, "first"), "lines-with-shared-halves")
+    texts = stored(_texts_at(docs, maybe), "lines-with-shared-halves")
 
     # A line becomes hundreds of rows, so even a small table of lines is spread over all tasks.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -74,3 +74,39 @@ def test_clashing_columns_and_a_line_of_a_million_characters(spark):
     got = {r.doc_id: r for r in drop_repeated_lines(docs).collect()}
     assert [got[i].text for i in range(5)] == [line, "", "", "kept", texts[4]]
     assert all(tuple(r)[2:] == tuple(range(8)) for r in got.values())
+
+
+def shuffled_bytes(plan):
+    """Bytes that the exchanges of a plan took in when it ran."""
+    own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+    children = plan.children()
+    return own + sum(shuffled_bytes(children.apply(i)) for i in range(children.size()))
+
+
+def test_looking_up_a_few_lines_does_not_shuffle_all_texts(spark):
+    texts = {i: [f"{n} " * 100 + str(i) for n in range(5)] for i in range(2000)}
+    docs = spark.createDataFrame([(i, i, "\n".join(t)) for i, t in texts.items()], "id long, _text_key long, text string")
+    few = range(0, 2000, 100)
+    wanted = spark.createDataFrame([((i, i, 3),) for i in few], "first struct<id: long, _text_key: long, at: int>")
+    # Without broadcasts of its own choice Spark joins as it does on large tables; a fixed plan keeps its metrics.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = linededup._texts_at(docs, wanted)
+        got = {r.first.id: r.text for r in found.collect()}
+        size = shuffled_bytes(found._jdf.queryExecution().executedPlan())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert got == {i: texts[i][3] for i in few}
+    assert 0 < size < sum(len(line) for t in texts.values() for line in t) / 10
+
+
+def test_a_full_bitmap_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(linededup, "BITMAP_CELLS", 64)
+    rows = [(i, f"a line long enough to count, number {i:04d}\nanother one {i * 7919:09d} of its own") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.text) for r in drop_repeated_lines(docs).collect())
+    assert got == expected(rows)
